@@ -71,7 +71,9 @@ def silver_orders(bronze: DataFrame, statuses: DataFrame) -> DataFrame:
     versions = silver_order_versions(bronze, statuses)
     latest = deduplicate_latest(versions, ["order_id"], newest_first(
         "updated_at", F.col("landed_at").desc_nulls_last(), F.col("_amount_text").asc_nulls_last(),
-        F.col("_status_text").asc_nulls_last()))
+        F.col("_status_text").asc_nulls_last(),
+        # Rows equal in all of the above: prefer a readable business date.
+        F.col("order_date").asc_nulls_last()))
     return latest.select(
         "order_id", "customer_id", "order_date", F.col("amount_dec").alias("amount"),
         "status_code", "status_label", "updated_at", "_loaded_at", "_run_id",

@@ -1,0 +1,98 @@
+"""Reference SQL (DuckDB dialect) for the layer models, used to test the Spark plans.
+
+Each constant is a self-contained query over the raw tables registered as
+views under their own names (raw_orders, raw_customers, order_statuses,
+legacy_fact_orders, legacy_kpi_sales). Run stamps (_loaded_at, _run_id) are
+left out since they belong to a run, not to the data.
+
+Half-up rounding is written in integer arithmetic, as in the Spark plans:
+round(s / n, 2) = sign(s) * ((2 * |s| * 100 + n) // (2 * n)) / 100.
+"""
+
+# Newest clean version per order.
+SILVER_ORDERS_SQL = r"""
+SELECT order_id, customer_id, order_date, amount, c.status_code,
+       coalesce(s.status_label, c.status) AS status_label, updated_at,
+       CAST(year(updated_at) AS INTEGER) AS year, CAST(month(updated_at) AS INTEGER) AS month,
+       CAST(day(updated_at) AS INTEGER) AS day
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST,
+            landed_at DESC NULLS LAST, amount_text ASC NULLS LAST, status ASC NULLS LAST,
+            order_date ASC NULLS LAST) AS rn
+  FROM (
+    SELECT order_id, customer_id,
+           CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS order_date,
+           CASE WHEN regexp_full_match(trim(amount, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                THEN TRY_CAST(trim(amount, ' ') AS DECIMAL(18,2)) END AS amount,
+           amount AS amount_text, upper(trim(status, ' ')) AS status_code, status,
+           updated_at, landed_at
+    FROM raw_orders WHERE customer_id IS NOT NULL AND amount IS NOT NULL) x) c
+LEFT JOIN order_statuses s ON s.status_code = c.status_code
+WHERE rn = 1
+"""
+
+# Newest clean version per customer; DuckDB's upper() keeps the capital sharp s,
+# Unicode full case mapping (and Spark) gives 'SS'.
+SILVER_CUSTOMERS_SQL = r"""
+SELECT customer_id, name, email,
+       CASE WHEN instr(email, '@') > 0
+            THEN md5(split_part(email, '@', 1)) || '@' || split_part(email, '@', 2) END
+         AS email_masked,
+       country, updated_at,
+       CAST(year(updated_at) AS INTEGER) AS year, CAST(month(updated_at) AS INTEGER) AS month,
+       CAST(day(updated_at) AS INTEGER) AS day
+FROM (
+  SELECT customer_id, replace(upper(trim(name, ' ')), 'ẞ', 'SS') AS name,
+         lower(trim(email, ' ')) AS email, replace(upper(trim(country, ' ')), 'ẞ', 'SS') AS country,
+         updated_at,
+         row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST,
+            landed_at DESC NULLS LAST, email ASC NULLS LAST, name ASC NULLS LAST,
+            country ASC NULLS LAST) AS rn
+  FROM raw_customers WHERE customer_id IS NOT NULL) c
+WHERE rn = 1
+"""
+
+
+def half_up(num: str, den: str, scale: int) -> str:
+    """SQL for round_half_up(num / den, scale) with integer num and den."""
+    f = 10 ** scale
+    return (f"CASE WHEN ({den}) <> 0 THEN CAST(sign({num}) * sign({den}) * "
+            f"((2 * abs(CAST({num} AS HUGEINT)) * {f} + abs(CAST({den} AS HUGEINT))) "
+            f"// (2 * abs(CAST({den} AS HUGEINT)))) AS DECIMAL(38,0)) / {f}::DECIMAL(38,{scale}) END")
+
+
+def mean_cents(amount: str = "amount") -> str:
+    return half_up(f"sum({amount}) * 100", f"count({amount}) * 100", 2)
+
+
+DAILY_MEASURES = f"""
+  count(*) AS order_count, count(DISTINCT customer_id) AS customer_count,
+  CAST(sum(amount) AS DECIMAL(28,2)) AS revenue,
+  CAST({mean_cents()} AS DECIMAL(22,2)) AS avg_basket,
+  CAST(coalesce(sum(CASE WHEN status_code = 'VALIDE' THEN amount END), 0) AS DECIMAL(28,2))
+    AS validated_revenue,
+  count(*) FILTER (WHERE status_code = 'ANNULE') AS cancelled_count,
+  CAST({half_up("count(*) FILTER (WHERE status_code = 'ANNULE') * 100", "count(*)", 2)}
+       AS DECIMAL(5,2)) AS cancellation_pct"""
+
+GOLD_DAILY_SALES_SQL = f"""
+WITH silver_orders AS ({SILVER_ORDERS_SQL})
+SELECT order_date, {DAILY_MEASURES},
+       CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month
+FROM silver_orders GROUP BY order_date
+"""
+
+GOLD_CUSTOMER_MONTHLY_SQL = f"""
+WITH silver_orders AS ({SILVER_ORDERS_SQL}), silver_customers AS ({SILVER_CUSTOMERS_SQL})
+SELECT o.customer_id, c.name AS customer_name, c.country,
+       CAST(date_trunc('month', o.order_date) AS DATE) AS month_start,
+       count(*) AS order_count, CAST(sum(o.amount) AS DECIMAL(28,2)) AS revenue,
+       CAST({mean_cents("o.amount")} AS DECIMAL(22,2)) AS avg_basket,
+       min(o.order_date) AS first_order_date, max(o.order_date) AS last_order_date,
+       count(*) FILTER (WHERE o.status_code = 'ANNULE') AS cancelled_count,
+       CAST(year(CAST(date_trunc('month', o.order_date) AS DATE)) AS INTEGER) AS year,
+       CAST(month(CAST(date_trunc('month', o.order_date) AS DATE)) AS INTEGER) AS month
+FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id
+GROUP BY o.customer_id, c.name, c.country, CAST(date_trunc('month', o.order_date) AS DATE)
+"""
