@@ -83,8 +83,7 @@ SELECT order_date, {DAILY_MEASURES},
 FROM silver_orders GROUP BY order_date
 """
 
-GOLD_CUSTOMER_MONTHLY_SQL = f"""
-WITH silver_orders AS ({SILVER_ORDERS_SQL}), silver_customers AS ({SILVER_CUSTOMERS_SQL})
+GOLD_CUSTOMER_MONTHLY_SELECT = f"""
 SELECT o.customer_id, c.name AS customer_name, c.country,
        CAST(date_trunc('month', o.order_date) AS DATE) AS month_start,
        count(*) AS order_count, CAST(sum(o.amount) AS DECIMAL(28,2)) AS revenue,
@@ -96,3 +95,418 @@ SELECT o.customer_id, c.name AS customer_name, c.country,
 FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id
 GROUP BY o.customer_id, c.name, c.country, CAST(date_trunc('month', o.order_date) AS DATE)
 """
+
+GOLD_CUSTOMER_MONTHLY_SQL = (f"WITH silver_orders AS ({SILVER_ORDERS_SQL}), "
+                             f"silver_customers AS ({SILVER_CUSTOMERS_SQL})\n"
+                             + GOLD_CUSTOMER_MONTHLY_SELECT)
+
+
+def _with(**ctes: str) -> str:
+    return "WITH " + ",\n".join(f"{k} AS ({v})" for k, v in ctes.items())
+
+
+_BASE = dict(silver_orders=SILVER_ORDERS_SQL)
+_GOLD = dict(silver_orders=SILVER_ORDERS_SQL,
+             gold_daily_sales="SELECT order_date, " + DAILY_MEASURES +
+             " FROM silver_orders GROUP BY order_date")
+_BOTH = dict(silver_orders=SILVER_ORDERS_SQL, silver_customers=SILVER_CUSTOMERS_SQL,
+             gold_customer_monthly=GOLD_CUSTOMER_MONTHLY_SELECT)
+_RAW_COLS = "order_id, customer_id, order_date, amount, status, updated_at, landed_at"
+_ISO_DATE = ("CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+             "THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END")
+_STATUS = "upper(trim(status, ' '))"
+
+CHECK_NOT_NULL_SQL = f"SELECT {_RAW_COLS} FROM raw_orders WHERE customer_id IS NULL"
+
+CHECK_UNIQUE_SQL = """
+SELECT customer_id, count(*) AS occurrences FROM raw_customers
+WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1"""
+
+CHECK_ORPHAN_KEYS_SQL = f"""
+SELECT {_RAW_COLS} FROM raw_orders o
+WHERE o.customer_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM raw_customers c WHERE c.customer_id = o.customer_id)"""
+
+CHECK_AGGREGATE_COVERAGE_SQL = _with(**_GOLD) + """
+SELECT order_date, order_count FROM gold_daily_sales g
+WHERE order_date IS NULL OR NOT EXISTS (
+  SELECT 1 FROM silver_orders s WHERE s.order_date = g.order_date)"""
+
+CHECK_REJECTION_RATE_SQL = _with(**_BASE) + """
+SELECT n_source, n_target,
+       CAST(round((n_source - n_target) * 100.0 / n_source, 2) AS DOUBLE) AS rejection_pct,
+       5 AS threshold_pct
+FROM (SELECT (SELECT count(DISTINCT order_id) FROM raw_orders) AS n_source,
+             (SELECT count(DISTINCT order_id) FROM silver_orders) AS n_target)
+WHERE n_source > 0 AND (n_source - n_target) * 100 > 5 * n_source"""
+
+CHECK_PARTITION_NOT_EMPTY_SQL = _with(**_GOLD) + """
+SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month,
+       count(g.order_count) AS row_count,
+       count(g.order_count) = 0 AS failed
+FROM (SELECT unnest(generate_series(DATE '2021-12-01', DATE '2025-01-01', INTERVAL 1 MONTH)) AS m) months
+LEFT JOIN gold_daily_sales g ON date_trunc('month', g.order_date) = m
+GROUP BY m"""
+
+RECENT_LOAD_AUDIT_SQL = """
+SELECT CAST(year(updated_at) AS INTEGER) AS year, CAST(month(updated_at) AS INTEGER) AS month,
+       CAST(day(updated_at) AS INTEGER) AS day, count(*) AS row_count,
+       max(landed_at) AS last_loaded_at
+FROM raw_orders WHERE landed_at >= TIMESTAMP '2025-03-31 00:00:00'
+GROUP BY 1, 2, 3"""
+
+LAYER_KEY_DELTA_SQL = """
+WITH b AS (SELECT DISTINCT CAST(updated_at AS DATE) AS day, order_id FROM raw_orders
+           WHERE updated_at >= TIMESTAMP '2024-12-01' AND updated_at < TIMESTAMP '2025-01-01'
+             AND order_id IS NOT NULL),
+     s AS (SELECT DISTINCT order_id FROM raw_orders
+           WHERE customer_id IS NOT NULL AND amount IS NOT NULL)
+SELECT day, count(*) AS bronze_keys, count(s.order_id) AS silver_keys,
+       count(*) - count(s.order_id) AS missing_keys
+FROM b LEFT JOIN s USING (order_id) GROUP BY day"""
+
+REVENUE_TREND_SQL = _with(**_GOLD) + """
+SELECT order_date, order_count, revenue, avg_basket, cancellation_pct FROM gold_daily_sales
+WHERE order_date >= DATE '2024-12-01'"""
+
+VOLUME_RECONCILIATION_SQL = _with(**_BASE) + """
+SELECT 'legacy' AS source, count(*) AS row_count, count(DISTINCT order_id) AS distinct_keys
+FROM legacy_fact_orders WHERE date_partition = DATE '2024-12-02'
+UNION ALL
+SELECT 'silver', count(*), count(DISTINCT order_id) FROM silver_orders
+WHERE CAST(updated_at AS DATE) = DATE '2024-12-02'"""
+
+_GAP_PCT = half_up("abs(o.revenue_old - g.revenue) * 10000", "o.revenue_old * 100", 4)
+
+AGGREGATE_RECONCILIATION_SQL = _with(**_GOLD) + f"""
+, o AS (SELECT date_ref, sum(revenue) AS revenue_old FROM legacy_kpi_sales GROUP BY date_ref)
+SELECT * FROM (
+  SELECT o.date_ref, CAST(o.revenue_old AS DECIMAL(28,2)) AS revenue_old,
+         g.revenue AS revenue_new,
+         CAST(abs(o.revenue_old - g.revenue) AS DECIMAL(28,2)) AS absolute_gap,
+         CAST({_GAP_PCT} AS DECIMAL(38,4)) AS gap_pct
+  FROM o JOIN gold_daily_sales g ON g.order_date = o.date_ref)
+WHERE gap_pct > 0.01"""
+
+MIGRATION_ACCEPTANCE_SQL = _with(**_GOLD) + """
+, o AS (SELECT date_ref, sum(revenue) AS revenue_old FROM legacy_kpi_sales GROUP BY date_ref)
+, v AS (
+  SELECT 'bronze_volume' AS indicator, (SELECT count(*) FROM legacy_fact_orders) AS old_value,
+         (SELECT count(*) FROM raw_orders) AS new_value, 'block' AS rule, NULL AS thr
+  UNION ALL SELECT 'silver_volume', (SELECT count(*) FROM legacy_fact_orders),
+         (SELECT count(*) FROM silver_orders), 'investigate', 0.5
+  UNION ALL SELECT 'daily_revenue', (SELECT sum(o.revenue_old) FROM o JOIN gold_daily_sales g
+                                     ON g.order_date = o.date_ref),
+         (SELECT sum(g.revenue) FROM o JOIN gold_daily_sales g ON g.order_date = o.date_ref),
+         'investigate', 0.01
+  UNION ALL SELECT 'distinct_customers',
+         (SELECT count(DISTINCT customer_id) FROM legacy_fact_orders),
+         (SELECT count(DISTINCT customer_id) FROM silver_orders), 'block', NULL)
+SELECT indicator, CAST(old_value AS DECIMAL(38,2)) AS old_value,
+       CAST(new_value AS DECIMAL(38,2)) AS new_value,
+       CASE WHEN old_value <> 0 THEN CAST(abs(new_value - old_value) AS DOUBLE)
+            / CAST(old_value AS DOUBLE) * 100 END AS gap_pct,
+       CASE WHEN rule = 'block' THEN CASE WHEN new_value <> old_value THEN 'block' ELSE 'pass' END
+            WHEN old_value = 0 THEN CASE WHEN new_value <> old_value THEN 'investigate' ELSE 'pass' END
+            WHEN CAST(abs(new_value - old_value) AS DOUBLE) / CAST(old_value AS DOUBLE) * 100 >= thr
+            THEN 'investigate' ELSE 'pass' END AS verdict
+FROM v"""
+
+LEGACY_FACT_DIFF_SQL = _with(**_BASE) + """
+, l AS (SELECT order_id, count(*) AS legacy_rows, min(amount) AS legacy_amount,
+               min(customer_id) AS c, min(order_date) AS d, min(status_code) AS s
+        FROM legacy_fact_orders GROUP BY order_id)
+SELECT * FROM (
+  SELECT coalesce(l.order_id, n.order_id) AS order_id,
+         CASE WHEN l.order_id IS NULL THEN 'missing_in_legacy'
+              WHEN n.order_id IS NULL THEN 'missing_in_new'
+              WHEN l.legacy_rows > 1 THEN 'duplicate_in_legacy'
+              WHEN l.legacy_amount IS DISTINCT FROM n.amount OR l.c IS DISTINCT FROM n.customer_id
+                OR l.d IS DISTINCT FROM n.order_date OR l.s IS DISTINCT FROM n.status_code
+              THEN 'changed' END AS kind,
+         coalesce(l.legacy_rows, 0) AS legacy_rows, l.legacy_amount, n.amount AS new_amount
+  FROM l FULL OUTER JOIN silver_orders n ON l.order_id = n.order_id)
+WHERE kind IS NOT NULL"""
+
+HIGH_WATER_MARK_SQL = """
+SELECT m AS max_updated_at, c AS cutoff, CAST(CAST(c AS DATE) AS TIMESTAMP) AS floored_cutoff
+FROM (SELECT max(updated_at) AS m,
+             coalesce(max(updated_at), TIMESTAMP '1900-01-01') - INTERVAL 3 DAY AS c
+      FROM raw_orders WHERE landed_at < TIMESTAMP '2024-07-01')"""
+
+INCREMENTAL_FILTER_SQL = f"""
+SELECT {_RAW_COLS} FROM raw_orders
+WHERE updated_at >= (SELECT CAST(CAST(coalesce(max(updated_at), TIMESTAMP '1900-01-01')
+                             - INTERVAL 3 DAY AS DATE) AS TIMESTAMP)
+                     FROM raw_orders WHERE landed_at < TIMESTAMP '2024-07-01')"""
+
+AFFECTED_PARTITION_RELOAD_SQL = f"""
+WITH r AS (SELECT *, {_ISO_DATE} AS business_date FROM raw_orders)
+SELECT order_id, customer_id, business_date, amount, status, updated_at, landed_at FROM r
+WHERE business_date IN (SELECT business_date FROM r WHERE updated_at >= TIMESTAMP '2024-12-29')
+   OR (business_date IS NULL AND EXISTS (SELECT 1 FROM r WHERE business_date IS NULL
+                                         AND updated_at >= TIMESTAMP '2024-12-29'))"""
+
+_CHANGED = f"""
+SELECT order_id, CAST(date_trunc('month', {_ISO_DATE}) AS DATE) AS month_start FROM raw_orders
+WHERE landed_at >= TIMESTAMP '2024-07-01'
+  AND updated_at >= (SELECT coalesce(max(updated_at), TIMESTAMP '1900-01-01') - INTERVAL 3 DAY
+                     FROM raw_orders WHERE landed_at < TIMESTAMP '2024-07-01'
+                       AND customer_id IS NOT NULL AND amount IS NOT NULL)"""
+_WINDOW = f"""
+SELECT DISTINCT CAST(date_trunc('month', {_ISO_DATE}) AS DATE) AS month_start FROM raw_orders
+WHERE customer_id IS NOT NULL AND amount IS NOT NULL
+  AND {_ISO_DATE} >= (SELECT CAST(date_trunc('month', max({_ISO_DATE}) - INTERVAL 3 DAY) AS DATE)
+                      FROM raw_orders WHERE landed_at < TIMESTAMP '2024-07-01'
+                        AND customer_id IS NOT NULL AND amount IS NOT NULL)"""
+
+MONTH_RECOMPUTE_WINDOW_SQL = f"""
+SELECT DISTINCT 'changed' AS mode, month_start FROM ({_CHANGED})
+UNION ALL SELECT 'window', month_start FROM ({_WINDOW})"""
+
+STALE_GOLD_MONTHS_SQL = f"""
+SELECT month_start, count(DISTINCT order_id) AS changed_orders FROM ({_CHANGED}) c
+WHERE NOT EXISTS (SELECT 1 FROM ({_WINDOW}) w WHERE w.month_start IS NOT DISTINCT FROM c.month_start)
+GROUP BY month_start"""
+
+LATE_ROW_AUDIT_SQL = """
+SELECT 'raw_orders' AS table_name, order_id AS key, updated_at, landed_at,
+       epoch_us(landed_at - updated_at) / 3600e6 AS lateness_hours
+FROM raw_orders WHERE updated_at IS NOT NULL AND landed_at - updated_at > INTERVAL 3 DAY
+UNION ALL
+SELECT 'raw_customers', customer_id, updated_at, landed_at,
+       epoch_us(landed_at - updated_at) / 3600e6
+FROM raw_customers WHERE updated_at IS NOT NULL AND landed_at - updated_at > INTERVAL 3 DAY"""
+
+BOUNDARY_DAY_LOSS_AUDIT_SQL = """
+WITH t AS (SELECT * FROM raw_orders WHERE landed_at < TIMESTAMP '2024-07-01'),
+     c AS (SELECT max(updated_at) - INTERVAL 3 DAY AS cutoff FROM t)
+SELECT CAST(c.cutoff AS DATE) AS boundary_day,
+       count(t.order_id) FILTER (WHERE CAST(t.updated_at AS DATE) = CAST(c.cutoff AS DATE))
+         AS rows_on_day,
+       count(t.order_id) FILTER (WHERE CAST(t.updated_at AS DATE) = CAST(c.cutoff AS DATE)
+                                  AND t.updated_at < c.cutoff) AS rows_lost
+FROM c, t GROUP BY c.cutoff"""
+
+FIRST_SEEN_DATE_SQL = """
+SELECT order_id, CAST(min(updated_at) AS DATE) AS first_seen_date,
+       count(DISTINCT updated_at) AS versions
+FROM raw_orders GROUP BY order_id"""
+
+CHANGE_AGE_PROFILE_SQL = f"""
+WITH r AS (SELECT order_id, {_ISO_DATE} AS d, updated_at,
+                  min(updated_at) OVER (PARTITION BY order_id) AS first_ts FROM raw_orders),
+     a AS (SELECT d, CAST(updated_at AS DATE) - d AS age FROM r
+           WHERE d IS NOT NULL AND updated_at IS NOT NULL AND updated_at > first_ts)
+SELECT CAST(date_trunc('month', d) AS DATE) AS month_start,
+       CASE WHEN age <= 3 THEN '0-3' WHEN age <= 30 THEN '4-30' WHEN age <= 365 THEN '31-365'
+            ELSE '366+' END AS age_band, count(*) AS changes
+FROM a GROUP BY 1, 2"""
+
+
+def _run_marks(table: str) -> str:
+    """Rows seen by daily runs, with the mark each meets (greatest earlier change time)."""
+    return f"""
+SELECT t.*, CASE WHEN CAST(t.landed_at AS DATE) >= DATE '2022-01-02' THEN (
+         SELECT max(p.updated_at) FROM {table} p
+         WHERE p.landed_at < CAST(CAST(t.landed_at AS DATE) AS TIMESTAMP)) END AS run_mark
+FROM {table} t WHERE t.landed_at < TIMESTAMP '2026-03-01'"""
+
+
+LOOKBACK_SIZING_SQL = f"""
+SELECT 'raw_orders' AS table_name,
+       CAST(coalesce(max(CASE WHEN run_mark > updated_at
+            THEN ceil(epoch_us(run_mark - updated_at) / 86400e6) ELSE 0 END), 0) AS INTEGER)
+         AS min_lookback_days,
+       count(*) FILTER (WHERE updated_at < run_mark - INTERVAL 3 DAY) AS missed_at_3
+FROM ({_run_marks('raw_orders')}) WHERE updated_at IS NOT NULL
+UNION ALL
+SELECT 'raw_customers',
+       CAST(coalesce(max(CASE WHEN run_mark > updated_at
+            THEN ceil(epoch_us(run_mark - updated_at) / 86400e6) ELSE 0 END), 0) AS INTEGER),
+       count(*) FILTER (WHERE updated_at < run_mark - INTERVAL 3 DAY)
+FROM ({_run_marks('raw_customers')}) WHERE updated_at IS NOT NULL"""
+
+_REPLAY_LOADED = f"""
+SELECT {_RAW_COLS} FROM ({_run_marks('raw_orders')})
+WHERE updated_at IS NOT NULL AND (run_mark IS NULL
+      OR updated_at >= CAST(CAST(run_mark - INTERVAL 3 DAY AS DATE) AS TIMESTAMP))"""
+
+DAILY_BACKFILL_REPLAY_SQL = _with(
+    loaded=_REPLAY_LOADED,
+    silver_orders=SILVER_ORDERS_SQL.replace("FROM raw_orders", "FROM loaded")) + """
+SELECT order_date, count(*) AS order_count, count(DISTINCT customer_id) AS customer_count,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS revenue,
+       CAST(coalesce(sum(CASE WHEN status_code = 'VALIDE' THEN amount END), 0) AS DECIMAL(28,2))
+         AS validated_revenue,
+       count(*) FILTER (WHERE status_code = 'ANNULE') AS cancelled_count
+FROM silver_orders GROUP BY order_date"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = _with(silver_orders=SILVER_ORDERS_SQL,
+                                      silver_customers=SILVER_CUSTOMERS_SQL) + """
+SELECT o.customer_id, c.name AS customer_name, c.country, count(*) AS order_count,
+       CAST(sum(o.amount) AS DECIMAL(28,2)) AS revenue,
+       count(*) FILTER (WHERE o.status_code = 'ANNULE') AS cancelled_count,
+       min(o.order_date) AS first_order_date, max(o.order_date) AS last_order_date
+FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id
+GROUP BY o.customer_id, c.name, c.country"""
+
+COUNTRY_MONTHLY_REVENUE_SQL = _with(**_BOTH) + f"""
+SELECT country, month_start, sum(order_count) AS order_count,
+       count(DISTINCT customer_id) AS customer_count,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, sum(cancelled_count) AS cancelled_count,
+       CAST({half_up("sum(cancelled_count) * 100", "sum(order_count)", 2)} AS DECIMAL(5,2))
+         AS cancellation_pct
+FROM gold_customer_monthly GROUP BY country, month_start"""
+
+_VERSIONS = f"""
+SELECT r.order_id, r.updated_at, {_STATUS} AS status_code, s.is_terminal, s.sort_order
+FROM raw_orders r LEFT JOIN order_statuses s ON s.status_code = {_STATUS}
+WHERE r.updated_at IS NOT NULL"""
+
+ORDER_LIFECYCLE_DURATIONS_SQL = f"""
+WITH v AS ({_VERSIONS}),
+     t AS (SELECT order_id, updated_at AS terminal_at, status_code AS terminal_status,
+                  row_number() OVER (PARTITION BY order_id ORDER BY updated_at, sort_order) AS rn
+           FROM v WHERE is_terminal)
+SELECT f.order_id, f.first_seen, t.terminal_at, t.terminal_status,
+       epoch_us(t.terminal_at - f.first_seen) / 3600e6 AS hours_to_terminal
+FROM (SELECT order_id, min(updated_at) AS first_seen FROM v GROUP BY order_id) f
+LEFT JOIN t ON t.order_id = f.order_id AND t.rn = 1"""
+
+INVALID_STATUS_TRANSITIONS_SQL = f"""
+WITH v AS (SELECT DISTINCT order_id, updated_at, status_code, is_terminal, sort_order
+           FROM ({_VERSIONS}) WHERE sort_order IS NOT NULL),
+     p AS (SELECT order_id, status_code AS to_status, updated_at AS to_at, sort_order AS to_order,
+                  lag(status_code) OVER w AS from_status, lag(updated_at) OVER w AS from_at,
+                  lag(sort_order) OVER w AS from_order, lag(is_terminal) OVER w AS from_terminal
+           FROM v WINDOW w AS (PARTITION BY order_id ORDER BY updated_at, sort_order))
+SELECT order_id, from_status, to_status, from_at, to_at,
+       CASE WHEN from_terminal THEN 'from_terminal' ELSE 'backwards' END AS kind
+FROM p WHERE from_status IS NOT NULL AND from_status <> to_status
+  AND (from_terminal OR to_order < from_order)"""
+
+INACTIVE_CUSTOMERS_SQL = _with(silver_orders=SILVER_ORDERS_SQL,
+                               silver_customers=SILVER_CUSTOMERS_SQL) + """
+SELECT * FROM (
+  SELECT c.customer_id, c.name AS customer_name, c.country,
+         (SELECT max(o.order_date) FROM silver_orders o WHERE o.customer_id = c.customer_id)
+           AS last_order_date
+  FROM silver_customers c)
+WHERE last_order_date IS NULL OR last_order_date < DATE '2024-01-01'"""
+
+_HISTORY = """
+SELECT customer_id, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to,
+       name, email, email_masked, country
+FROM (
+  SELECT customer_id, replace(upper(trim(name, ' ')), 'ẞ', 'SS') AS name,
+         lower(trim(email, ' ')) AS email,
+         CASE WHEN instr(lower(trim(email, ' ')), '@') > 0
+              THEN md5(split_part(lower(trim(email, ' ')), '@', 1)) || '@'
+                   || split_part(lower(trim(email, ' ')), '@', 2) END AS email_masked,
+         replace(upper(trim(country, ' ')), 'ẞ', 'SS') AS country, updated_at,
+         row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY landed_at DESC NULLS LAST,
+           email ASC NULLS LAST, name ASC NULLS LAST, country ASC NULLS LAST) AS rn
+  FROM raw_customers WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL)
+WHERE rn = 1"""
+
+CUSTOMER_HISTORY_SNAPSHOT_SQL = f"""
+SELECT customer_id, valid_from, valid_to, valid_to IS NULL AS is_current, name, email,
+       email_masked, country FROM ({_HISTORY})"""
+
+ORDERS_WITH_CUSTOMER_AS_OF_SQL = _with(silver_orders=SILVER_ORDERS_SQL, h=_HISTORY) + """
+SELECT o.order_id, o.customer_id, o.updated_at, h.name AS customer_name, h.country
+FROM silver_orders o LEFT JOIN h ON h.customer_id = o.customer_id
+  AND h.valid_from <= o.updated_at AND (h.valid_to IS NULL OR o.updated_at < h.valid_to)"""
+
+TOP_CUSTOMERS_MONTHLY_SQL = _with(**_BOTH) + """
+SELECT month_start, CAST(rank AS INTEGER) AS rank, customer_id, revenue,
+       CAST(revenue AS DOUBLE) / CAST(total AS DOUBLE) AS revenue_share
+FROM (SELECT month_start, customer_id, revenue,
+             row_number() OVER (PARTITION BY month_start ORDER BY revenue DESC NULLS LAST,
+                                customer_id) AS rank,
+             sum(revenue) OVER (PARTITION BY month_start) AS total
+      FROM gold_customer_monthly WHERE month_start IS NOT NULL)
+WHERE rank <= 10"""
+
+UNKNOWN_STATUS_CODES_SQL = f"""
+SELECT {_STATUS} AS status_code, count(*) AS row_count, count(DISTINCT order_id) AS order_count
+FROM raw_orders WHERE {_STATUS} IS NULL
+   OR {_STATUS} NOT IN (SELECT status_code FROM order_statuses)
+GROUP BY 1"""
+
+SILVER_REJECTS_SQL = f"""
+SELECT {_RAW_COLS}, CASE WHEN customer_id IS NULL THEN 'null_customer' ELSE 'null_amount' END
+  AS reason
+FROM raw_orders WHERE customer_id IS NULL OR amount IS NULL"""
+
+_RUN2_LOADED = f"""
+SELECT {_RAW_COLS} FROM raw_orders WHERE landed_at < TIMESTAMP '2024-07-01'
+UNION ALL
+SELECT {_RAW_COLS} FROM raw_orders WHERE landed_at >= TIMESTAMP '2024-07-01'
+  AND updated_at >= (SELECT CAST(CAST(max(updated_at) - INTERVAL 3 DAY AS DATE) AS TIMESTAMP)
+                     FROM raw_orders WHERE landed_at < TIMESTAMP '2024-07-01')"""
+
+INCREMENTAL_REFRESH_RUN_SQL = _with(
+    loaded=_RUN2_LOADED,
+    silver_orders=SILVER_ORDERS_SQL.replace("FROM raw_orders", "FROM loaded")) + f"""
+SELECT order_date, {DAILY_MEASURES} FROM silver_orders GROUP BY order_date"""
+
+# Landing batches split at each 1st of month from 2022-02-01 to 2025-04-01, then the rest.
+_MONTHLY_LOADED = f"""
+WITH b AS (SELECT *, CASE WHEN landed_at < TIMESTAMP '2022-02-01' THEN NULL
+                          WHEN landed_at >= TIMESTAMP '2025-04-01' THEN TIMESTAMP '2025-04-01'
+                          ELSE date_trunc('month', landed_at) END AS batch_start
+           FROM raw_orders)
+SELECT {_RAW_COLS} FROM b WHERE batch_start IS NULL OR updated_at >= CAST(CAST((
+  SELECT max(p.updated_at) FROM raw_orders p WHERE p.landed_at < b.batch_start)
+  - INTERVAL 3 DAY AS DATE) AS TIMESTAMP)"""
+
+REFRESH_CONSISTENCY_CHECK_SQL = _with(
+    loaded=_MONTHLY_LOADED,
+    inc_silver=SILVER_ORDERS_SQL.replace("FROM raw_orders", "FROM loaded"),
+    silver_orders=SILVER_ORDERS_SQL) + f"""
+, i AS (SELECT order_date, {DAILY_MEASURES} FROM inc_silver GROUP BY order_date)
+, f AS (SELECT order_date, {DAILY_MEASURES} FROM silver_orders GROUP BY order_date)
+SELECT coalesce(i.order_date, f.order_date) AS order_date,
+       CASE WHEN i.order_count IS NOT NULL AND f.order_count IS NOT NULL THEN 'both'
+            WHEN i.order_count IS NOT NULL THEN 'incremental_only' ELSE 'full_only' END AS side,
+       i.revenue AS revenue_incremental, f.revenue AS revenue_full
+FROM i FULL OUTER JOIN f ON i.order_date IS NOT DISTINCT FROM f.order_date
+WHERE i.order_count IS NULL OR f.order_count IS NULL
+   OR (i.order_count, i.customer_count, i.revenue, i.avg_basket, i.validated_revenue,
+       i.cancelled_count, i.cancellation_pct) IS DISTINCT FROM
+      (f.order_count, f.customer_count, f.revenue, f.avg_basket, f.validated_revenue,
+       f.cancelled_count, f.cancellation_pct)"""
+
+BUSINESS_DATE_UPSERT_SQL = f"""
+SELECT order_id, customer_id, order_date, amount, status_code, status_label, updated_at,
+       CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(day(order_date) AS INTEGER) AS day
+FROM ({SILVER_ORDERS_SQL})"""
+
+STREAMING_LATEST_ORDER_STATE_SQL = f"""
+SELECT order_id, customer_id, order_date, amount, status_code, status_label, updated_at
+FROM ({SILVER_ORDERS_SQL})"""
+
+STREAMING_DAILY_SALES_SQL = _with(**_BASE) + f"""
+SELECT order_date, {DAILY_MEASURES} FROM silver_orders GROUP BY order_date"""
+
+STREAMING_STATUS_COUNTS_SQL = f"""
+SELECT CAST(landed_at AS DATE) AS landed_day, {_STATUS} AS status_code, count(*) AS row_count
+FROM raw_orders GROUP BY 1, 2"""
+
+STREAMING_LATE_QUARANTINE_SQL = f"""
+WITH k AS (SELECT landed_at, max(updated_at) AS m FROM raw_orders GROUP BY landed_at),
+     p AS (SELECT landed_at, max(m) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING
+                                          AND 1 PRECEDING) AS prev FROM k)
+SELECT {_RAW_COLS} FROM raw_orders r JOIN p USING (landed_at)
+WHERE r.updated_at IS NULL OR r.updated_at < least(p.prev, r.landed_at) - INTERVAL 3 DAY"""
+
+ORDERS_STREAM_INGEST_SQL = f"""
+SELECT order_id, customer_id, {_ISO_DATE} AS order_date, amount, status, updated_at, landed_at
+FROM raw_orders"""
+
+CUSTOMERS_STREAM_INGEST_SQL = """
+SELECT customer_id, name, email, country, updated_at, landed_at FROM raw_customers"""
