@@ -29,7 +29,7 @@ from lakelayers.context import RunContext
 from lakelayers.functions.dates import month_start
 from lakelayers.operators.incremental import high_water_mark, incremental_filter, mark_values
 from lakelayers.plans import layers as L
-from lakelayers.plans.builds import input_marks, read_marks, write_marks
+from lakelayers.plans.builds import MARKS_DIR, read_marks, write_marks
 from lakelayers.sources import schemas as S
 from lakelayers.sources.readers import read_layer
 from lakelayers.sources.sinks import partition_stats, table_exists, write_partitioned
@@ -82,13 +82,47 @@ class ChecksFailed(RuntimeError):
     """A layer's checks failed and the run was asked to stop."""
 
 
+SELF_MARK = "self"
+
+
+def _stored_self_mark(wh: Warehouse, table: str) -> tuple[bool, dt.datetime | None]:
+    """The table's own high-water mark stored beside it, if any."""
+    if not table_exists(wh.spark, f"{wh.path(table)}/{MARKS_DIR}"):
+        return False, None
+    marks = _stored_marks(wh, table)
+    return SELF_MARK in marks, marks.get(SELF_MARK)
+
+
 def _cutoff(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) -> dt.datetime | None:
-    """Floored cutoff of an existing target, or None for a full load."""
+    """Floored cutoff of an existing target, or None for a full load.
+
+    The mark is read from beside the table (one small file) rather than
+    computed by scanning every partition.
+    """
     full = ctx.full_refresh and not guarded
     if full or not wh.exists(table):
         return None
-    marks = mark_values(high_water_mark(wh.read(table), "updated_at", ctx.lookback_days))
-    return marks["floored_cutoff"]
+    found, mark = _stored_self_mark(wh, table)
+    if not found:
+        mark = mark_values(high_water_mark(wh.read(table), "updated_at"))["max_updated_at"]
+    return _since(mark, ctx.lookback_days)
+
+
+def _store_self_mark(wh: Warehouse, table: str, cutoff: dt.datetime | None) -> None:
+    """Record the table's new mark after a write.
+
+    The maximum can only lie in the partitions just rewritten (those at or
+    after the cutoff) or be the previous mark, so only those are read.
+    """
+    df = wh.read(table)
+    _, previous = _stored_self_mark(wh, table)
+    if cutoff is not None:
+        df = df.where(F.make_date("year", "month", "day") >= F.lit(cutoff.date()))
+    new = df.agg(F.max("updated_at")).first()[0]
+    mark = max([m for m in (new, previous if cutoff is not None else None) if m is not None],
+               default=None)
+    write_marks(wh.spark, wh.path(table), wh.spark.createDataFrame(
+        [(SELF_MARK, mark)], "input_name string, max_updated_at timestamp_ntz"))
 
 
 def _refresh_bronze(wh: Warehouse, table: str, raw: DataFrame, ctx: RunContext,
@@ -97,6 +131,7 @@ def _refresh_bronze(wh: Warehouse, table: str, raw: DataFrame, ctx: RunContext,
     rows = incremental_filter(raw, cutoff, full_refresh=cutoff is None)
     model = L.bronze_orders if table == "bronze_orders" else L.bronze_customers
     wh.write(table, model(rows, ctx), dynamic=cutoff is not None)
+    _store_self_mark(wh, table, cutoff)
 
 
 def _refresh_silver(wh: Warehouse, table: str, statuses: DataFrame, ctx: RunContext,
@@ -107,6 +142,7 @@ def _refresh_silver(wh: Warehouse, table: str, statuses: DataFrame, ctx: RunCont
                               day_partitioned=True)
     df = L.silver_orders(rows, statuses) if table == "silver_orders" else L.silver_customers(rows)
     wh.write(table, df, dynamic=cutoff is not None)
+    _store_self_mark(wh, table, cutoff)
 
 
 def _stored_marks(wh: Warehouse, table: str) -> dict:
@@ -148,13 +184,12 @@ def _refresh_gold(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) ->
         orders = _restrict_to_months(orders, months)
     if table == "gold_daily_sales":
         df = L.gold_daily_sales(orders, ctx)
-        new_marks = input_marks(silver_orders=wh.read("silver_orders"))
+        sources = ["silver_orders"]
     else:
         df = L.gold_customer_monthly(orders, customers, ctx)
-        new_marks = input_marks(silver_orders=wh.read("silver_orders"),
-                                silver_customers=wh.read("silver_customers"))
-    # Marks are taken before the write: a rerun recomputes from the same point.
-    marks_rows = new_marks.collect()
+        sources = ["silver_orders", "silver_customers"]
+    # The inputs' marks are taken before the write: a rerun recomputes from the same point.
+    marks_rows = [(name, _stored_self_mark(wh, name)[1]) for name in sources]
     wh.write(table, df, dynamic=incremental)
     write_marks(wh.spark, wh.path(table), wh.spark.createDataFrame(
         marks_rows, "input_name string, max_updated_at timestamp_ntz"))
