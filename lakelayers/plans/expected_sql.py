@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the layer models, used to test the Spark plans.
+"""Expected results as SQL (DuckDB dialect), used to test the Spark plans.
 
 Each constant is a self-contained query over the raw tables registered as
 views under their own names (raw_orders, raw_customers, order_statuses,

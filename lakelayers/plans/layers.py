@@ -17,7 +17,6 @@ from lakelayers.functions import (
 )
 from lakelayers.operators.dedup import deduplicate_latest, newest_first
 from lakelayers.operators.joins import lookup_with_fallback
-from lakelayers.sources import schemas as S
 
 # Status codes with a meaning in the marts.
 VALIDATED_STATUS = "VALIDE"
@@ -185,6 +184,3 @@ def gold_customer_monthly(silver_orders_df: DataFrame, silver_customers_df: Data
         "*", ctx.loaded_at_col().alias("_loaded_at"),
         *[c.alias(n) for n, c in month_partition_columns("month_start").items()])
 
-
-def contract_columns(df: DataFrame, schema) -> DataFrame:
-    return df.select(*S.columns(schema))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.context import RunContext
 from lakelayers.functions import (
-    date_literal, day_partition_columns, parse_iso_date, ratio_pct_half_up, to_units, ts_literal,
+    date_literal, day_partition_columns, parse_iso_date, ratio_pct_half_up, ts_literal,
 )
 from lakelayers.plans import builds
 from lakelayers.plans import layers as L

@@ -9,7 +9,6 @@ neither loses nor repeats rows, and no batch ever rewrites a whole day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakelayers.functions import day_partition_columns, parse_iso_date

@@ -1,10 +1,10 @@
-"""The six layer models against reference SQL, at sf0.01 and on the odd rows."""
+"""The six layer models against expected-result SQL, at sf0.01 and on the odd rows."""
 
 import pytest
 
 from lakelayers.context import RunContext
 from lakelayers.plans import builds
-from lakelayers.plans import reference_sql as R
+from lakelayers.plans import expected_sql as R
 from lakelayers.sources.readers import Sources
 from oracle import assert_same
 

@@ -1,9 +1,9 @@
-"""Each query against its reference SQL at sf0.01 (DuckDB over the same Parquet files)."""
+"""Each query against its expected-result SQL at sf0.01 (DuckDB over the same Parquet files)."""
 
 import pytest
 
 from lakelayers.plans import analytics, audits, checks, reports, runs, upsert
-from lakelayers.plans import reference_sql as R
+from lakelayers.plans import expected_sql as R
 from oracle import assert_same
 
 CASES = {
