@@ -52,9 +52,10 @@ def layer_key_delta(spark: SparkSession, base_dir: str, month: str = "2024-12")
               .select(F.to_date("updated_at").alias("day"), "order_id").distinct())
     keys = silver_order_keys(raw).withColumnRenamed("order_id", "_silver_id")
     joined = bronze.join(keys, bronze["order_id"] == keys["_silver_id"], "left")
+    # (day, order_id) pairs are already distinct, so plain counts suffice.
     return (joined.groupBy("day").agg(
-        F.count_distinct("order_id").alias("bronze_keys"),
-        F.count_distinct("_silver_id").alias("silver_keys"))
+        F.count(F.lit(1)).alias("bronze_keys"),
+        F.count("_silver_id").alias("silver_keys"))
         .withColumn("missing_keys", F.col("bronze_keys") - F.col("silver_keys"))
         .orderBy("day"))
 
