@@ -22,7 +22,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.context import RunContext
@@ -69,9 +69,21 @@ class Warehouse:
         schema, _ = S.LAYER_TABLES[table]
         return read_layer(self.spark, self.path(table), schema)
 
-    def write(self, table: str, df: DataFrame, dynamic: bool) -> None:
+    def write(self, table: str, df: DataFrame, dynamic: bool) -> dict:
+        """Write ``df`` and return metrics observed during the write itself.
+
+        ``rows`` is the number of rows written and, for tables with change
+        times, ``max_updated_at`` their greatest change time; no second pass
+        over the data is needed.
+        """
         schema, parts = S.LAYER_TABLES[table]
-        write_partitioned(df.select(*S.columns(schema)), self.path(table), parts, dynamic=dynamic)
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if "updated_at" in S.columns(schema):
+            metrics.append(F.max("updated_at").alias("max_updated_at"))
+        obs = Observation(f"write_{table}")
+        observed = df.select(*S.columns(schema)).observe(obs, *metrics)
+        write_partitioned(observed, self.path(table), parts, dynamic=dynamic)
+        return obs.get
 
     def stats(self, table: str, since: dt.datetime | None = None) -> DataFrame:
         schema, parts = S.LAYER_TABLES[table]
@@ -108,17 +120,15 @@ def _cutoff(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) -> dt.dat
     return _since(mark, ctx.lookback_days)
 
 
-def _store_self_mark(wh: Warehouse, table: str, cutoff: dt.datetime | None) -> None:
+def _store_self_mark(wh: Warehouse, table: str, cutoff: dt.datetime | None,
+                     written: dict) -> None:
     """Record the table's new mark after a write.
 
-    The maximum can only lie in the partitions just rewritten (those at or
-    after the cutoff) or be the previous mark, so only those are read.
+    Partitions older than the cutoff were not rewritten, so the new mark is
+    the greater of the previous mark and the greatest change time written.
     """
-    df = wh.read(table)
     _, previous = _stored_self_mark(wh, table)
-    if cutoff is not None:
-        df = df.where(F.make_date("year", "month", "day") >= F.lit(cutoff.date()))
-    new = df.agg(F.max("updated_at")).first()[0]
+    new = written.get("max_updated_at")
     mark = max([m for m in (new, previous if cutoff is not None else None) if m is not None],
                default=None)
     write_marks(wh.spark, wh.path(table), wh.spark.createDataFrame(
@@ -130,8 +140,8 @@ def _refresh_bronze(wh: Warehouse, table: str, raw: DataFrame, ctx: RunContext,
     cutoff = _cutoff(wh, table, ctx, guarded)
     rows = incremental_filter(raw, cutoff, full_refresh=cutoff is None)
     model = L.bronze_orders if table == "bronze_orders" else L.bronze_customers
-    wh.write(table, model(rows, ctx), dynamic=cutoff is not None)
-    _store_self_mark(wh, table, cutoff)
+    written = wh.write(table, model(rows, ctx), dynamic=cutoff is not None)
+    _store_self_mark(wh, table, cutoff, written)
 
 
 def _refresh_silver(wh: Warehouse, table: str, statuses: DataFrame, ctx: RunContext,
@@ -141,8 +151,8 @@ def _refresh_silver(wh: Warehouse, table: str, statuses: DataFrame, ctx: RunCont
     rows = incremental_filter(wh.read(source), cutoff, full_refresh=cutoff is None,
                               day_partitioned=True)
     df = L.silver_orders(rows, statuses) if table == "silver_orders" else L.silver_customers(rows)
-    wh.write(table, df, dynamic=cutoff is not None)
-    _store_self_mark(wh, table, cutoff)
+    written = wh.write(table, df, dynamic=cutoff is not None)
+    _store_self_mark(wh, table, cutoff, written)
 
 
 def _stored_marks(wh: Warehouse, table: str) -> dict:
