@@ -22,6 +22,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,7 +84,12 @@ class Warehouse:
         obs = Observation(f"write_{table}")
         observed = df.select(*S.columns(schema)).observe(obs, *metrics)
         write_partitioned(observed, self.path(table), parts, dynamic=dynamic)
-        return obs.get
+        try:
+            return obs.get
+        except Py4JJavaError:
+            # No metrics are reported when nothing was written; the previous
+            # mark then stays, which only makes the next cutoff earlier.
+            return {"rows": 0, "max_updated_at": None}
 
     def stats(self, table: str, since: dt.datetime | None = None) -> DataFrame:
         schema, parts = S.LAYER_TABLES[table]

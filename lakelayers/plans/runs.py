@@ -7,6 +7,7 @@ root, run one or more refreshes, and return what the refresh produced.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,55 @@ def month_splits(first: dt.date, last: dt.date) -> list[dt.datetime]:
     return out
 
 
+def daily_run_times(first: dt.date, last: dt.date) -> list[dt.datetime]:
+    """Midnight of every day from ``first`` to ``last``."""
+    return [dt.datetime.combine(first + dt.timedelta(days=i), dt.time())
+            for i in range((last - first).days + 1)]
+
+
+PROGRESS_DIR = "_replay_progress"
+
+
+def _run_key(t: dt.datetime | None) -> str:
+    return "all" if t is None else t.isoformat()
+
+
+def completed_runs(spark: SparkSession, root: str) -> set[str]:
+    from lakelayers.sources.sinks import table_exists
+    path = f"{root}/{PROGRESS_DIR}"
+    if not table_exists(spark, path):
+        return set()
+    return {r["run"] for r in spark.read.parquet(path).select("run").collect()}
+
+
+def replay_landing_history(spark: SparkSession, inputs_at: Callable[[dt.datetime | None], Inputs],
+                           root: str, run_times: list[dt.datetime | None],
+                           lookback_days: int = 3, tables: tuple[str, ...] = ORDER_TABLES,
+                           max_runs: int | None = None) -> Warehouse:
+    """Replay incremental refreshes in order, one per run time, over what had landed by then.
+
+    ``inputs_at(t)`` gives the inputs as they stood at ``t`` (``None``: all).
+    Each completed run is recorded beside the warehouse, so calling again
+    after a stop resumes after the last completed run; a run interrupted
+    midway is simply rerun, since every refresh is idempotent. ``max_runs``
+    stops after that many runs (to bound one call).
+    """
+    done = completed_runs(spark, root)
+    ctx = RunContext(full_refresh=False, lookback_days=lookback_days)
+    ran = 0
+    for t in run_times:
+        key = _run_key(t)
+        if key in done:
+            continue
+        if max_runs is not None and ran >= max_runs:
+            break
+        refresh(spark, inputs_at(t), root, ctx, tables=tables)
+        spark.createDataFrame([(key,)], "run string").write.mode("append").parquet(
+            f"{root}/{PROGRESS_DIR}")
+        ran += 1
+    return Warehouse(spark, root)
+
+
 def refresh_consistency_check(spark: SparkSession, base_dir: str,
                               first_split: dt.date = dt.date(2022, 2, 1),
                               last_split: dt.date = dt.date(2025, 4, 1),
@@ -91,9 +141,8 @@ def refresh_consistency_check(spark: SparkSession, base_dir: str,
     """
     src = Sources(spark, base_dir)
     root = new_work_dir(spark, "warehouse")
-    ctx = RunContext(full_refresh=False, lookback_days=lookback_days)
-    for split in month_splits(first_split, last_split) + [None]:
-        refresh(spark, inputs_landed_before(src, split), root, ctx, tables=ORDER_TABLES)
+    replay_landing_history(spark, lambda t: inputs_landed_before(src, t), root,
+                           month_splits(first_split, last_split) + [None], lookback_days)
     from lakelayers.plans.builds import gold_daily_sales_frame
     incremental = Warehouse(spark, root).read("gold_daily_sales")
     full = gold_daily_sales_frame(src, RunContext())

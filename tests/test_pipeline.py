@@ -93,3 +93,29 @@ def test_partition_profile_rows(spark, sf0001):
     src = Sources(spark, sf0001)
     assert per_table["bronze_orders"] == src.raw_orders().count()
     assert prof.where(F.col("bytes") <= 0).count() == 0
+
+
+def test_daily_replay_resumes_and_matches_set_wise_replay(spark, sf0001):
+    from lakelayers.plans import audits
+    from lakelayers.plans import layers as L
+    src = Sources(spark, sf0001)
+    first, last = dt.date(2022, 1, 2), dt.date(2022, 1, 16)
+    raw = src.raw_orders().where(F.col("updated_at").isNotNull())
+
+    def inputs_at(t):
+        return Inputs(raw.where(F.col("landed_at") < ts_literal(t)), src.raw_customers(),
+                      src.order_statuses())
+
+    root = new_work_dir(spark, "test-replay")
+    times = runs.daily_run_times(first, last)
+    runs.replay_landing_history(spark, inputs_at, root, times, max_runs=6)  # stopped early
+    assert len(runs.completed_runs(spark, root)) == 6
+    wh = runs.replay_landing_history(spark, inputs_at, root, times)  # resumed
+    assert len(runs.completed_runs(spark, root)) == len(times)
+    loaded = audits.loaded_by_daily_runs(raw, first, last + dt.timedelta(days=1))
+    ctx = RunContext()
+    expected = L.daily_sales_measures(L.silver_orders(L.bronze_orders(loaded, ctx),
+                                                      src.order_statuses()))
+    got = wh.read("gold_daily_sales").select(*BUSINESS_GOLD)
+    assert sorted(got.collect(), key=str) == sorted(expected.select(*BUSINESS_GOLD).collect(),
+                                                    key=str)
