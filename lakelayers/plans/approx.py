@@ -1,9 +1,11 @@
 """Approximate statistics with bounded memory, for dashboards and profiling.
 
 All use mergeable sketches that Spark aggregates partially on each
-executor before the shuffle (HyperLogLog++ for distinct counts, a
+executor before the shuffle (HyperLogLog sketches for distinct counts, a
 quantile summary for percentiles), so a single hot key never concentrates
-raw rows on one task.
+raw rows on one task. Distinct counts use the DataSketches HLL aggregate,
+whose compact binary buffer keeps whole-stage code generation on even when
+many columns are sketched in one pass.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from lakelayers.functions import month_start
 from lakelayers.plans import builds
 from lakelayers.sources.readers import Sources
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count: 2^14 registers, about 0.8 % standard error.
+HLL_LG_K = 14
 # Rank accuracy of the quantile summary: rank error is at most count / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -25,8 +27,8 @@ QUANTILE_ACCURACY = 10_000
 def approx_daily_customer_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct customers per order date over current order versions."""
     silver = builds.silver_orders_frame(Sources(spark, base_dir), RunContext())
-    return silver.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("approx_customers"))
+    return silver.groupBy("order_date").agg(approx_distinct("customer_id", "bigint")
+                                            .alias("approx_customers"))
 
 
 def approx_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,13 +64,32 @@ def approx_top_customers(spark: SparkSession, base_dir: str, min_share: float =
     return heavy_hitters(Sources(spark, base_dir).raw_orders(), "customer_id", min_share)
 
 
+def _sketch_input(c: str, type_name: str):
+    """The column in a form the HLL sketch accepts (int, bigint, string or binary)."""
+    col = F.col(c)
+    if type_name in ("int", "bigint", "string", "binary"):
+        return col
+    if type_name.startswith("timestamp"):
+        return F.unix_micros(col.cast("timestamp"))
+    if type_name == "date":
+        return F.unix_date(col)
+    return col.cast("string")
+
+
+def approx_distinct(c: str, type_name: str):
+    """Approximate count of distinct non-null values (null when all are null)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(c, type_name),
+                                                             HLL_LG_K)), F.lit(0))
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Exact row and null counts and approximate distinct counts for every column, in one pass."""
     cols = df.columns
+    types = dict(df.dtypes)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(c, DISTINCT_RSD).alias(f"_d{i}"))
+        aggs.append(approx_distinct(c, types[c]).alias(f"_d{i}"))
     row = df.agg(*aggs)
     stack = ", ".join(f"'{c}', `_n{i}`, `_d{i}`" for i, c in enumerate(cols))
     return row.selectExpr(
