@@ -69,8 +69,11 @@ def _sketch_input(c: str, type_name: str):
     col = F.col(c)
     if type_name in ("int", "bigint", "string", "binary"):
         return col
-    if type_name.startswith("timestamp"):
-        return F.unix_micros(col.cast("timestamp"))
+    if type_name == "timestamp_ntz":
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_diff("MICROSECOND", epoch, col)
+    if type_name == "timestamp":
+        return F.unix_micros(col)
     if type_name == "date":
         return F.unix_date(col)
     return col.cast("string")

@@ -240,13 +240,16 @@ def run_status_counts(spark: SparkSession, landing_dir: str, root: str,
                       watermark: str = "1 day") -> tuple[StreamingQuery, StatusCounts]:
     sc = StatusCounts(spark, root)
     stream = landed_stream(spark, landing_dir, S.RAW_ORDERS, max_files_per_trigger)
-    agg = (stream.select(F.col("landed_at").cast("timestamp").alias("_landed_ts"),
+    # Event time as an instant whose UTC wall clock is the landing time, so
+    # day windows line up with landing days whatever the session time zone.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    landed_ts = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("landed_at")))
+    agg = (stream.select(landed_ts.alias("_landed_ts"), F.to_date("landed_at").alias("landed_day"),
                          normalize_string("status").alias("status_code"))
            .withWatermark("_landed_ts", watermark)
-           .groupBy(F.window("_landed_ts", "1 day"), "status_code")
+           .groupBy(F.window("_landed_ts", "1 day"), "landed_day", "status_code")
            .agg(F.count(F.lit(1)).alias("row_count"))
-           .select(F.to_date(F.col("window.start")).alias("landed_day"), "status_code",
-                   "row_count"))
+           .select("landed_day", "status_code", "row_count"))
     w = (agg.writeStream.outputMode("update").foreachBatch(sc.merge_batch)
          .option("checkpointLocation", f"{root}/_checkpoint"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
