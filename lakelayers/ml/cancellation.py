@@ -99,7 +99,7 @@ def train_and_score(features: DataFrame, labels: DataFrame, train_before: dt.dat
     train = data.where(F.col("order_date") < F.lit(train_before))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4,
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4,
                       stepSize=0.1, seed=seed)])
     model = pipeline.fit(train)
     scored = model.transform(data)

@@ -18,12 +18,12 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> Data
 
 def lookup_with_fallback(df: DataFrame, lookup: DataFrame, code_col: str, lookup_code: str,
                          lookup_label: str, out_label: str) -> DataFrame:
-    """Left-join a code lookup; an unknown code keeps its raw text as label.
+    """Left-join a code lookup; an unknown code keeps the text already in ``out_label``.
 
-    ``code_col`` must already hold the normalised code. The fallback is the
-    raw text in ``fallback_col`` given by the caller via ``out_label``'s
-    existing value, so callers pass a frame that already has ``out_label``
-    set to the raw text.
+    ``code_col`` holds the normalised code to match. ``out_label`` must
+    already hold the fallback (the raw text); it is replaced by the lookup's
+    label wherever the code is known. The lookup is broadcast only after a
+    count proves it small.
     """
     lk = small_side(lookup.select(F.col(lookup_code).alias("_lk_code"),
                                   F.col(lookup_label).alias("_lk_label")))
