@@ -54,9 +54,9 @@ def check_rejection_rate(source: DataFrame, target: DataFrame, key: str,
     Compares distinct non-null key counts (not key sets); the unrounded loss
     must be strictly above the threshold, and a gain never fails.
     """
-    n_src = source.agg(F.count_distinct(key).alias("n_source"))
-    n_tgt = target.agg(F.count_distinct(key).alias("n_target"))
-    both = n_src.crossJoin(n_tgt)
+    n_src = source.agg(F.count_distinct(key)).scalar()
+    n_tgt = target.agg(F.count_distinct(key)).scalar()
+    both = source.sparkSession.range(1).select(n_src.alias("n_source"), n_tgt.alias("n_target"))
     lost = F.col("n_source") - F.col("n_target")
     return (both.where((F.col("n_source") > 0)
                        & (lost * F.lit(100) > F.lit(threshold_pct) * F.col("n_source")))

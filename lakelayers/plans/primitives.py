@@ -181,8 +181,10 @@ def versioned_left_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def scalar_subquery(spark: SparkSession, base_dir: str, lookback_days: int = 3) -> DataFrame:
     """Rows at or after the table's own max change time minus the lookback, in one plan."""
     raw = Sources(spark, base_dir).raw_orders()
-    cut = raw.agg(minus_days(F.max("updated_at"), lookback_days).alias("_cut"))
-    return raw.crossJoin(cut).where(F.col("updated_at") >= F.col("_cut")).drop("_cut")
+    # A scalar subquery: Spark runs the aggregate first and pushes the
+    # comparison into the Parquet scan as a filter.
+    cut = raw.agg(minus_days(F.max("updated_at"), lookback_days))
+    return raw.where(F.col("updated_at") >= cut.scalar())
 
 
 # ---------------------------------------------------------------- aggregations

@@ -143,7 +143,10 @@ def _indicator(name: str, old, new, rule: str, threshold: float | None) -> DataF
         verdict = (F.when(gap_pct.isNull() & (F.col("new_value") != F.col("old_value")),
                           "investigate")
                    .when(gap_pct >= F.lit(threshold), "investigate").otherwise("pass"))
-    base = old.crossJoin(new)
+    # ``old`` and ``new`` are global aggregates (one row each): read them as
+    # scalar subqueries of a one-row frame.
+    base = old.sparkSession.range(1).select(old.scalar().alias("old_value"),
+                                            new.scalar().alias("new_value"))
     return base.select(F.lit(name).alias("indicator"),
                        F.col("old_value").cast("decimal(38,2)").alias("old_value"),
                        F.col("new_value").cast("decimal(38,2)").alias("new_value"),
