@@ -510,3 +510,156 @@ FROM raw_orders"""
 
 CUSTOMERS_STREAM_INGEST_SQL = """
 SELECT customer_id, name, email, country, updated_at, landed_at FROM raw_customers"""
+
+
+# ---------------------------------------------------------------- single-operator jobs
+# Expected results of the jobs that apply one operator to the raw tables.
+
+_AMOUNT = ("CASE WHEN regexp_full_match(trim(amount, ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+           "THEN TRY_CAST(trim(amount, ' ') AS DECIMAL(18,2)) END")
+_DAY_PARTS = ("CAST(year(updated_at) AS INTEGER) AS year, "
+              "CAST(month(updated_at) AS INTEGER) AS month, "
+              "CAST(day(updated_at) AS INTEGER) AS day")
+_UPPER_STATUS = f"replace({_STATUS}, 'ẞ', 'SS')"
+
+RAW_ORDERS_SCAN_SQL = f"SELECT {_RAW_COLS} FROM raw_orders"
+
+BRONZE_ORDERS_SQL = f"""
+SELECT order_id, customer_id, {_ISO_DATE} AS order_date, amount, status, updated_at,
+       landed_at, {_DAY_PARTS}
+FROM raw_orders"""
+
+BRONZE_CUSTOMERS_SQL = f"""
+SELECT customer_id, name, email, country, updated_at, landed_at, {_DAY_PARTS}
+FROM raw_customers"""
+
+BRONZE_ORDERS_MONTH_SQL = BRONZE_ORDERS_SQL + """
+WHERE year(updated_at) = 2024 AND month(updated_at) = 12"""
+
+STATUS_LOOKUP_SQL = "SELECT status_code, status_label, is_terminal, sort_order FROM order_statuses"
+
+DAY_PARTITION_COLUMNS_SQL = f"SELECT {_RAW_COLS}, {_DAY_PARTS} FROM raw_orders"
+
+MONTH_PARTITION_COLUMNS_SQL = _with(**_BASE) + """
+SELECT order_id, order_date, CAST(year(order_date) AS INTEGER) AS year,
+       CAST(month(order_date) AS INTEGER) AS month
+FROM silver_orders"""
+
+PROJECT_COLUMNS_SQL = ("SELECT order_id, customer_id, status AS raw_status, updated_at "
+                       "FROM raw_orders")
+
+COMPLETE_ORDER_ROWS_SQL = (f"SELECT {_RAW_COLS} FROM raw_orders "
+                           "WHERE customer_id IS NOT NULL AND amount IS NOT NULL")
+
+TRAILING_DAYS_SQL = (f"SELECT {_RAW_COLS} FROM raw_orders "
+                     "WHERE updated_at >= TIMESTAMP '2024-12-24 00:00:00'")
+
+STATUS_LABELS_SQL = f"""
+SELECT o.order_id, {_UPPER_STATUS} AS status_code, coalesce(s.status_label, o.status) AS status_label
+FROM raw_orders o LEFT JOIN order_statuses s ON s.status_code = {_UPPER_STATUS}"""
+
+ORDERS_WITH_CUSTOMER_SQL = _with(silver_orders=SILVER_ORDERS_SQL,
+                                 silver_customers=SILVER_CUSTOMERS_SQL) + """
+SELECT o.*, c.name AS customer_name, c.country
+FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id"""
+
+CHANGED_DATE_ROWS_SQL = f"""
+WITH r AS (SELECT {_RAW_COLS}, {_ISO_DATE} AS business_date FROM raw_orders)
+SELECT * FROM r WHERE EXISTS (
+  SELECT 1 FROM r c WHERE c.updated_at >= TIMESTAMP '2024-12-29 00:00:00'
+                      AND c.business_date IS NOT DISTINCT FROM r.business_date)"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = """
+SELECT * FROM raw_customers c
+WHERE NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.customer_id = c.customer_id)"""
+
+DAY_KEYS_REACHING_SILVER_SQL = """
+WITH b AS (SELECT DISTINCT CAST(updated_at AS DATE) AS day, order_id FROM raw_orders
+           WHERE order_id IS NOT NULL),
+     s AS (SELECT DISTINCT order_id FROM raw_orders
+           WHERE customer_id IS NOT NULL AND amount IS NOT NULL)
+SELECT day, count(*) AS bronze_keys, count(s.order_id) AS silver_keys
+FROM b LEFT JOIN s ON b.order_id = s.order_id GROUP BY day"""
+
+ROWS_AFTER_OWN_CUTOFF_SQL = f"""
+SELECT {_RAW_COLS} FROM raw_orders
+WHERE updated_at >= (SELECT max(updated_at) - INTERVAL 3 DAY FROM raw_orders)"""
+
+AMOUNT_BY_STATUS_SQL = f"""
+WITH r AS (SELECT {_UPPER_STATUS} AS status_code, {_AMOUNT} AS amount FROM raw_orders)
+SELECT status_code, count(*) AS rows, sum(amount) AS total,
+       CAST({half_up("sum(amount) * 100", "count(amount) * 100", 6)} AS DECIMAL(22,6)) AS mean,
+       min(amount) AS smallest, max(amount) AS largest
+FROM r GROUP BY status_code"""
+
+DISTINCT_KEYS_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', {_ISO_DATE}) AS DATE) AS month_start,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers
+FROM raw_orders GROUP BY 1"""
+
+VALIDATED_AND_CANCELLED_SQL = _with(**_BASE) + """
+SELECT order_date,
+       CAST(coalesce(sum(amount) FILTER (WHERE status_code = 'VALIDE'), 0) AS DECIMAL(28,2))
+         AS validated_revenue,
+       count(*) FILTER (WHERE status_code = 'ANNULE') AS cancelled_count
+FROM silver_orders GROUP BY order_date"""
+
+EMPTY_MONTH_SQL = """
+SELECT n FROM (SELECT count(*) AS n FROM raw_orders
+               WHERE year(updated_at) = 2024 AND month(updated_at) = 12) WHERE n = 0"""
+
+CHANGE_DAYS_SQL = "SELECT DISTINCT CAST(updated_at AS DATE) AS day FROM raw_orders"
+
+# Only the ordering columns are stated: rows tied on them may differ elsewhere.
+NEWEST_RAW_ROW_SQL = """
+SELECT order_id, updated_at, landed_at FROM (
+  SELECT order_id, updated_at, landed_at,
+         row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST,
+                            landed_at DESC NULLS LAST) AS rn
+  FROM raw_orders) WHERE rn = 1"""
+
+LEGACY_AND_SILVER_COUNTS_SQL = _with(**_BASE) + """
+SELECT 'legacy' AS source, count(*) AS row_count, count(DISTINCT order_id) AS distinct_keys
+FROM legacy_fact_orders
+UNION ALL
+SELECT 'silver', count(*), count(DISTINCT order_id) FROM silver_orders"""
+
+NORMALIZED_STATUS_SQL = f"SELECT order_id, status, {_UPPER_STATUS} AS status_code FROM raw_orders"
+
+NORMALIZED_EMAIL_SQL = ("SELECT customer_id, email, lower(trim(email, ' ')) AS email_normalized "
+                        "FROM raw_customers")
+
+MASKED_EMAIL_SQL = """
+SELECT customer_id,
+       CASE WHEN instr(lower(trim(email, ' ')), '@') > 0
+            THEN md5(split_part(lower(trim(email, ' ')), '@', 1)) || '@'
+                 || split_part(lower(trim(email, ' ')), '@', 2) END AS email_masked
+FROM raw_customers"""
+
+LENIENT_CASTS_SQL = f"""
+SELECT order_id, amount, {_AMOUNT} AS amount_decimal, order_date, {_ISO_DATE} AS order_date_typed
+FROM raw_orders"""
+
+NULL_DEFAULTS_SQL = f"""
+WITH r AS (SELECT order_id, status, {_AMOUNT} AS amt FROM raw_orders)
+SELECT order_id, coalesce(amt, 0::DECIMAL(18,2)) AS amount_or_zero,
+       nullif(status, '') AS status_or_null,
+       CASE WHEN amt IS NULL THEN 'missing' WHEN amt <= 0 THEN 'refund_or_zero' ELSE 'sale' END
+         AS amount_kind
+FROM r"""
+
+ORDER_MONTH_SQL = (f"SELECT order_id, CAST(date_trunc('month', {_ISO_DATE}) AS DATE) "
+                   "AS month_start FROM raw_orders")
+
+DAY_OFFSETS_SQL = f"""
+SELECT order_id, updated_at, updated_at - INTERVAL 3 DAY AS minus_lookback,
+       CAST(CAST(updated_at - INTERVAL 3 DAY AS DATE) AS TIMESTAMP) AS floored,
+       CAST(CAST(updated_at AS DATE) - {_ISO_DATE} AS INTEGER) AS age_days
+FROM raw_orders"""
+
+REJECTED_SHARE_BY_DAY_SQL = f"""
+SELECT CAST(updated_at AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE customer_id IS NULL OR amount IS NULL) AS rejected,
+       CAST({half_up("count(*) FILTER (WHERE customer_id IS NULL OR amount IS NULL) * 100",
+                     "count(*)", 2)} AS DECIMAL(5,2)) AS rejected_pct
+FROM raw_orders GROUP BY 1"""
