@@ -146,9 +146,16 @@ def change_age_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """How old orders are when they change, per order month and age band."""
     raw = Sources(spark, base_dir).raw_orders().select(
         "order_id", parse_iso_date("order_date").alias("order_date"), "updated_at")
-    first = F.min("updated_at").over(Window.partitionBy("order_id"))
-    later = (raw.where(F.col("order_date").isNotNull() & F.col("updated_at").isNotNull())
-             .withColumn("_first", first).where(F.col("updated_at") > F.col("_first")))
+    dated = raw.where(F.col("order_date").isNotNull() & F.col("updated_at").isNotNull())
+    # Each order's first change time as a grouped minimum (partially aggregated
+    # before the shuffle) joined back on the key, null keys included; unlike a
+    # window over the key, AQE can split the join for an order with a very
+    # large share of all rows.
+    # The first change time is taken over all of the order's rows, dated or not.
+    firsts = raw.groupBy(F.col("order_id").alias("_oid")).agg(
+        F.min("updated_at").alias("_first"))
+    later = (dated.join(firsts, dated["order_id"].eqNullSafe(firsts["_oid"]), "inner")
+             .where(F.col("updated_at") > F.col("_first")))
     age = F.datediff(F.to_date("updated_at"), F.col("order_date"))
     band = (F.when(age <= 3, "0-3").when(age <= 30, "4-30").when(age <= 365, "31-365")
             .otherwise("366+"))

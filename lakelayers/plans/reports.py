@@ -15,6 +15,7 @@ from lakelayers.context import RunContext
 from lakelayers.functions import (
     date_literal, day_partition_columns, parse_iso_date, ratio_pct_half_up, ts_literal,
 )
+from lakelayers.operators.joins import null_safe_semi_join
 from lakelayers.plans import builds
 from lakelayers.plans import layers as L
 from lakelayers.sources.readers import Sources
@@ -64,15 +65,20 @@ def revenue_trend(spark: SparkSession, base_dir: str,
                   as_of: dt.date = dt.date(2024, 12, 31), days: int = 30) -> DataFrame:
     """Daily count, revenue, basket and cancellation rate from ``as_of - days`` on.
 
-    The business date never changes between versions, so the date filter is
-    applied to the raw rows, before versions are chosen.
+    An order's business date may differ between versions, so the window is
+    applied to the chosen version. Only orders with some version dated in the
+    window can qualify: all versions of those orders (null ids included) are
+    kept, so the version-choice shuffle carries recent orders, not the
+    whole history.
     """
     src = Sources(spark, base_dir)
     ctx = RunContext()
     start = as_of - dt.timedelta(days=days)
-    raw = src.raw_orders().where(parse_iso_date("order_date") >= F.lit(start))
-    silver = L.silver_orders(L.bronze_orders(raw, ctx), src.order_statuses())
-    gold = L.daily_sales_measures(silver)
+    raw = src.raw_orders()
+    recent = raw.where(parse_iso_date("order_date") >= F.lit(start))
+    candidates = null_safe_semi_join(raw, recent, "order_id", "order_id")
+    silver = L.silver_orders(L.bronze_orders(candidates, ctx), src.order_statuses())
+    gold = L.daily_sales_measures(silver.where(F.col("order_date") >= F.lit(start)))
     return gold.select("order_date", "order_count", "revenue", "avg_basket",
                        "cancellation_pct").orderBy(F.col("order_date").desc())
 
@@ -134,9 +140,10 @@ def aggregate_reconciliation(spark: SparkSession, base_dir: str,
 
 
 def _indicator(name: str, old, new, rule: str, threshold: float | None) -> DataFrame:
+    # A double ratio: decimal division would cut the quotient to six places.
     gap_pct = F.when(F.col("old_value") != 0,
-                     (F.abs(F.col("new_value") - F.col("old_value")) / F.col("old_value")
-                      * F.lit(100)).cast("double"))
+                     F.abs(F.col("new_value") - F.col("old_value")).cast("double")
+                     / F.col("old_value").cast("double") * F.lit(100.0))
     if rule == "block_if_any_gap":
         verdict = F.when(F.col("new_value") != F.col("old_value"), "block").otherwise("pass")
     else:
