@@ -1,11 +1,13 @@
 """Silver orders kept by business date: one current row per order, without MERGE.
 
-Orders are partitioned by their (immutable) order date. An incremental run
-finds the order dates with a change since the table's mark minus the
-lookback, and the dates of every row that arrived since the previous run
-(its arrival mark is stored beside the table), so rows later than the
-lookback are not lost. It reloads every raw row of those dates, chooses each
-order's current version again and rewrites only those date partitions.
+Orders are partitioned by the order date of their current version. An
+incremental run finds the order dates with a change since the table's mark
+minus the lookback, and the dates of every row that arrived since the
+previous run (its arrival mark is stored beside the table), so rows later
+than the lookback are not lost; the dates where the changed orders are stored
+now are added, since a version may move an order to another date. It chooses
+the current version of the orders on those dates again and rewrites only
+those date partitions.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from lakelayers.functions import day_partition_columns, parse_iso_date
 from lakelayers.functions import ts_literal
 from lakelayers.operators.incremental import high_water_mark, mark_values
 from lakelayers.plans import layers as L
-from lakelayers.session import new_work_dir
+from lakelayers.session import new_work_dir, scratch_root
 from lakelayers.sources import schemas as S
 from lakelayers.sources.readers import Sources, read_layer
 from lakelayers.sources.sinks import table_exists, write_partitioned
@@ -39,6 +41,43 @@ def current_by_business_date(raw_orders: DataFrame, statuses: DataFrame) -> Data
         "updated_at", *[c.alias(n) for n, c in day_partition_columns("order_date").items()])
 
 
+def _keyed(df: DataFrame, col: str, alias: str) -> DataFrame:
+    return df.select(F.col(col).alias(alias)).distinct()
+
+
+def affected_dates_rewrite(raw_orders: DataFrame, stored: DataFrame, statuses: DataFrame,
+                           is_changed) -> DataFrame | None:
+    """The new contents of every order-date partition an incremental run must rewrite.
+
+    The dates are those of changed rows plus those where the changed orders
+    are stored now, since a new version may move an order to another date.
+    Every version of every order with a row on those dates is reloaded, so a
+    version is never chosen from part of an order's history, and only current
+    rows dated on those dates are returned. Null dates and null ids match each
+    other. Returns None when one of the dates would become empty: a dynamic
+    overwrite cannot empty a partition, so the caller rewrites the table.
+    """
+    dated = raw_orders.withColumn("_bd", parse_iso_date("order_date"))
+    changed = dated.where(is_changed)
+    changed_keys = _keyed(changed, "order_id", "_k")
+    stored_dates = stored.join(changed_keys, stored["order_id"].eqNullSafe(changed_keys["_k"]),
+                               "left_semi")
+    dates = (changed.select(F.col("_bd").alias("_d"))
+             .unionByName(stored_dates.select(F.col("order_date").alias("_d"))).distinct())
+    on_dates = dated.join(dates, dated["_bd"].eqNullSafe(dates["_d"]), "left_semi")
+    keys = _keyed(on_dates, "order_id", "_k")
+    reload = dated.join(keys, dated["order_id"].eqNullSafe(keys["_k"]), "left_semi").drop("_bd")
+    current = current_by_business_date(reload, statuses)
+    # Stored once in the shared checkpoint folder: the emptiness check and the
+    # write then read it instead of choosing versions twice.
+    scratch_root(current.sparkSession)
+    current = current.join(dates, current["order_date"].eqNullSafe(dates["_d"]),
+                           "left_semi").checkpoint()
+    kept = _keyed(current, "order_date", "_d")
+    emptied = dates.join(kept, dates["_d"].eqNullSafe(kept["_d"]), "left_anti")
+    return None if emptied.limit(1).count() else current
+
+
 def upsert_by_business_date(spark: SparkSession, raw_orders: DataFrame, statuses: DataFrame,
                             path: str, ctx: RunContext) -> None:
     """Bring the table at ``path`` up to date with ``raw_orders`` (all rows landed so far)."""
@@ -50,14 +89,15 @@ def upsert_by_business_date(spark: SparkSession, raw_orders: DataFrame, statuses
         stored = read_layer(spark, path, S.SILVER_ORDERS_BY_DATE)
         cutoff = mark_values(high_water_mark(stored, "updated_at", ctx.lookback_days))
         landed = spark.read.parquet(f"{path}/{ARRIVAL_MARK}").first()["max_landed_at"]
-        dated = raw_orders.withColumn("_business_date", parse_iso_date("order_date"))
-        changed = F.col("updated_at") >= ts_literal(cutoff["floored_cutoff"])
+        is_changed = F.col("updated_at") >= ts_literal(cutoff["floored_cutoff"])
         if landed is not None:
-            changed = changed | (F.col("landed_at") > ts_literal(landed))
-        dates = dated.where(changed).select(F.col("_business_date").alias("_d")).distinct()
-        reload = dated.join(dates, dated["_business_date"].eqNullSafe(dates["_d"]), "left_semi")
-        write_partitioned(current_by_business_date(reload.drop("_business_date"), statuses), path,
-                          S.DAY_PARTITIONS, dynamic=True)
+            is_changed = is_changed | (F.col("landed_at") > ts_literal(landed))
+        current = affected_dates_rewrite(raw_orders, stored, statuses, is_changed)
+        if current is None:
+            write_partitioned(current_by_business_date(raw_orders, statuses), path,
+                              S.DAY_PARTITIONS, dynamic=False)
+        else:
+            write_partitioned(current, path, S.DAY_PARTITIONS, dynamic=True)
     spark.createDataFrame(arrival_mark, "max_landed_at timestamp_ntz").coalesce(1).write.mode(
         "overwrite").parquet(f"{path}/{ARRIVAL_MARK}")
 

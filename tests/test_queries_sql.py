@@ -64,3 +64,12 @@ def test_query_matches_sql(spark, sf001, name):
 def test_refresh_consistency_matches_sql(spark, sf001):
     assert_same(runs.refresh_consistency_check(spark, sf001), sf001,
                 R.REFRESH_CONSISTENCY_CHECK_SQL)
+
+
+# Queries whose answers depend on versions that move an order to another
+# business date or carry no readable date, on the odd tables.
+@pytest.mark.parametrize("name", ["revenue_trend", "migration_acceptance",
+                                  "business_date_upsert", "change_age_profile"])
+def test_query_matches_sql_on_odd_rows(spark, odd, name):
+    fn, sql = CASES[name]
+    assert_same(fn(spark, odd), odd, sql)
