@@ -33,6 +33,7 @@ from lakelayers.plans import layers as L
 from lakelayers.plans.builds import MARKS_DIR, read_marks, write_marks
 from lakelayers.sources import schemas as S
 from lakelayers.sources.readers import read_layer
+from lakelayers.session import scratch_root
 from lakelayers.sources.sinks import partition_stats, table_exists, write_partitioned
 
 LAYERS = ("bronze", "silver", "gold")
@@ -173,9 +174,16 @@ def _since(mark: dt.datetime | None, lookback_days: int) -> dt.datetime:
 
 
 def affected_order_months(silver_orders: DataFrame, since: dt.datetime) -> DataFrame:
-    """Months (null included) of orders with a Silver version changed at or after ``since``."""
+    """Months (null included) of every version of the orders changed at or after ``since``.
+
+    An order's business date may differ between versions, so the months its
+    older versions sit in are affected too.
+    """
     changed = incremental_filter(silver_orders, since, day_partitioned=True)
-    return changed.select(month_start("order_date").alias("month_start")).distinct()
+    keys = changed.select(F.col("order_id").alias("_k")).distinct()
+    touched = silver_orders.join(keys, silver_orders["order_id"].eqNullSafe(keys["_k"]),
+                                 "left_semi")
+    return touched.select(month_start("order_date").alias("month_start")).distinct()
 
 
 def _restrict_to_months(df: DataFrame, months: DataFrame) -> DataFrame:
@@ -183,10 +191,30 @@ def _restrict_to_months(df: DataFrame, months: DataFrame) -> DataFrame:
     return df.join(m, month_start(df["order_date"]).eqNullSafe(m["_m"]), "left_semi")
 
 
+def current_orders_in_months(silver_orders: DataFrame, months: DataFrame) -> DataFrame:
+    """Current version of each order whose current business date falls in ``months``.
+
+    Versions are chosen over the whole history of every order with some
+    version in those months, never from the versions inside them alone.
+    """
+    keys = (_restrict_to_months(silver_orders, months)
+            .select(F.col("order_id").alias("_k")).distinct())
+    history = silver_orders.join(keys, silver_orders["order_id"].eqNullSafe(keys["_k"]),
+                                 "left_semi")
+    return _restrict_to_months(L.current_orders(history), months)
+
+
+def _months_emptied(months: DataFrame, gold: DataFrame, date_col: str) -> bool:
+    kept = gold.select(month_start(date_col).alias("_m")).distinct()
+    return bool(months.join(kept, months["month_start"].eqNullSafe(kept["_m"]), "left_anti")
+                .limit(1).count())
+
+
 def _refresh_gold(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) -> None:
     orders = wh.read("silver_orders")
     customers = wh.read("silver_customers") if table == "gold_customer_monthly" else None
     incremental = not (ctx.full_refresh and not guarded) and wh.exists(table)
+    months = None
     if incremental:
         marks = _stored_marks(wh, table)
         months = affected_order_months(orders, _since(marks.get("silver_orders"), ctx.lookback_days))
@@ -197,13 +225,27 @@ def _refresh_gold(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) ->
             months_c = (orders.join(changed_c, "customer_id", "left_semi")
                         .select(month_start("order_date").alias("month_start")).distinct())
             months = months.unionByName(months_c).distinct()
-        orders = _restrict_to_months(orders, months)
+    current = L.current_orders(orders) if months is None else current_orders_in_months(orders,
+                                                                                        months)
     if table == "gold_daily_sales":
-        df = L.gold_daily_sales(orders, ctx)
-        sources = ["silver_orders"]
+        df = L.gold_daily_sales(current, ctx, deduplicate=False)
+        date_col, sources = "order_date", ["silver_orders"]
     else:
-        df = L.gold_customer_monthly(orders, customers, ctx)
-        sources = ["silver_orders", "silver_customers"]
+        df = L.gold_customer_monthly(current, L.current_customers(customers), ctx,
+                                     deduplicate=False)
+        date_col, sources = "month_start", ["silver_orders", "silver_customers"]
+    if months is not None:
+        # Aggregated rows, few and small: stored once so the check and the write share them.
+        scratch_root(wh.spark)
+        df = df.checkpoint()
+        if _months_emptied(months, df, date_col):
+            # A dynamic overwrite cannot empty a month: recompute the whole mart.
+            incremental = False
+            current = L.current_orders(orders)
+            df = (L.gold_daily_sales(current, ctx, deduplicate=False)
+                  if table == "gold_daily_sales" else
+                  L.gold_customer_monthly(current, L.current_customers(customers), ctx,
+                                          deduplicate=False))
     # The inputs' marks are taken before the write: a rerun recomputes from the same point.
     marks_rows = [(name, _stored_self_mark(wh, name)[1]) for name in sources]
     wh.write(table, df, dynamic=incremental)
