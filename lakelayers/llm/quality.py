@@ -14,6 +14,8 @@ MOST_LABELLED = 2_000
 BUCKET_BITS, WIDTH = 18, 8
 GRAM_SIZES = (3, 4)
 EPOCHS, STEP = 8, 0.3
+# Stands for each word that repeats the one before it, whichever it is.
+REPEATED = 0x0123456789ABCDEF
 
 # Words lie between white space; their letters' case tells about quality and stays.
 _CODES = np.array([0 if chr(u).isspace() else u + 1 for u in range(1 << 16)], np.uint64)
@@ -25,7 +27,8 @@ def _features(units: np.ndarray, bounds: np.ndarray):
         return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
     words, at = word_hashes(units, bounds, _CODES)
-    yield buckets(words), at
+    again = np.flatnonzero(words[1:] == words[:-1]) + 1
+    yield buckets(np.where(np.isin(np.arange(len(words)), again), np.uint64(REPEATED), words)), at
     codes = _CODES[units] + np.uint64(1)
     gaps = np.zeros(len(codes) + 1, np.int64)
     np.cumsum(codes == 1, out=gaps[1:])
