@@ -19,6 +19,8 @@ SIGNATURE, TREES, LEVELS = 128, 40, 8
 LEAST_LEVELS, DENSE = 4, 32
 # Shingles of one block of a group; larger groups are compared block by block.
 BLOCK_SHINGLES = 2_000_000
+# Size of the filter for documents in groups, and of the parts in which Spark builds it.
+FILTER_BITS, PART_BITS = 1 << 26, 1 << 15
 
 _random = np.random.default_rng(7)
 _MASKS = _random.integers(0, 1 << 32, SIGNATURE, np.uint32)
@@ -112,6 +114,31 @@ def _confirmed(group: pa.Table) -> pa.Table:
     return pa.table({"a": docs[moved], "b": docs[part[moved]]})
 
 
+def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents whose doc_id is a node of wanted, and of a few others.
+
+    A bit map of fixed size tells most others apart before anything is hashed or shuffled.
+    """
+    bit = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    parts = (wanted.select(bit("node").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toArrow())
+    bits = {int(part): np.frombuffer(data.as_buffer(), np.uint8) for part, data in zip(parts.column("part").to_numpy(), parts.column("bits"))}
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches):
+        empty = np.zeros(PART_BITS // 8, np.uint8)
+        for batch in batches:
+            part, at = (batch.column(k).to_numpy() for k in ("part", "at"))
+            held = [shared.value.get(p, empty)[a >> 3] >> (a & 7) & 1 for p, a in zip(part.tolist(), at.tolist())]
+            batch = batch.filter(pa.array(np.array(held, bool)))
+            out = [np.unique(shingles[a:b]).tobytes() for _, shingles, bounds in _shingles(batch.column("text")) for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.binary())], names=["doc_id", "shingles"])
+
+    placed = docs.where("doc_id is not null").withColumn("bit", bit("doc_id"))
+    return (placed.select("doc_id", "text", F.bitmap_bucket_number("bit").alias("part"), F.bitmap_bit_position("bit").alias("at"))
+            .mapInArrow(run, "doc_id long, shingles binary"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every row of docs (doc_id, text).
 
@@ -140,14 +167,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = (groups.join(blocks, "component")
               .select("node", F.col("component").alias("grp"), "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")))
 
-    def sets(batch: pa.RecordBatch) -> list:
-        out = []
-        for _, shingles, bounds in _shingles(batch.column("text")):
-            out += [np.unique(shingles[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])]
-        return [pa.array(out, pa.binary())]
-
-    members = with_results(docs.join(placed, F.col("doc_id") == F.col("node")).select(F.col("node").alias("doc"), "grp", "blocks", "block", "text"),
-                           sets, "shingles binary", drop=("text",))
+    members = _sets(docs, placed).join(placed, F.col("doc_id") == F.col("node")).select(F.col("node").alias("doc"), "grp", "blocks", "block", "shingles")
     # A block meets each other block of its group once.
     other = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: x != F.col("block")))
