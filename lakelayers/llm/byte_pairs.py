@@ -37,7 +37,7 @@ class Encoder(dict):
         super().__init__()
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
 
     def __reduce__(self):
         return Encoder, (self.ranks,)
@@ -65,12 +65,13 @@ class Encoder(dict):
 
     def fits(self, before: int, token: int) -> bool:
         """Whether token may follow the token before (-1: none) in an encoding."""
-        known = self._fits.get((before, token))
+        pair_id = (before + 1 << 32) | token
+        known = self._fits.get(pair_id)
         if known is None:
-            if len(self._fits) >= 2_000_000:
+            if len(self._fits) >= 1_000_000:
                 self._fits.clear()
             pair = [token] if before < 0 else [before, token]
-            known = self._fits[before, token] = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
+            known = self._fits[pair_id] = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
         return known
 
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
