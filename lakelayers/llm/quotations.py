@@ -51,15 +51,16 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     voices = quoted.groupBy("message_id", "level", "author").agg(F.sum("size").alias("size"))
     parents = voices.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "size", "author"))["author"]["message_id"].alias("parent_id"))
 
-    # Each round doubles the distance to the ancestor that a message knows.
-    known = stored(read.select("message_id").join(parents, "message_id", "left")
-                   .select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("up"), F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("depth")), "parents")
-    while True:
-        above = known.select(F.col("message_id").alias("mid"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        known = stored(known.join(above, F.col("up") == F.col("mid"))
-                       .select("message_id", "parent_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved")), "ancestors")
-        if known.where("moved").isEmpty():
-            break
+    linked = stored(read.select("message_id").join(parents, "message_id", "left"), "parents")
+    # up: the farthest ancestor that a message knows, depth steps away. Each round doubles the
+    # distance, and only messages that don't know their first ancestor yet take part.
+    known = linked.where("parent_id is null").select("message_id", "parent_id", F.col("message_id").alias("up"), F.lit(0).cast("long").alias("depth"))
+    open_ = linked.where("parent_id is not null").select("message_id", "parent_id", F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("depth"))
+    while not open_.isEmpty():
+        above = known.withColumn("first", F.lit(True)).union(open_.withColumn("first", F.lit(False)))
+        moved = stored(open_.join(above.select(F.col("message_id").alias("mid"), F.col("up").alias("next"), F.col("depth").alias("more"), "first"), F.col("up") == F.col("mid"))
+                       .select("message_id", "parent_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "first"), "ancestors")
+        known, open_ = known.union(moved.where("first").drop("first")), moved.where("not first").drop("first")
     own = F.array_join(F.filter(F.split("text", "\n"), lambda x: quote_level(x) == 0), "\n")
     return (known.join(read, "message_id")
             .select("message_id", F.col("up").alias("thread_id"), "parent_id", "depth", "sent", F.trim(own).alias("text")))
