@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Accepted amount text once the surrounding spaces are removed: an optional
 # sign, digits, and an optional '.' fraction.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Business dates are written YYYY-MM-DD; any other layout is unreadable.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:

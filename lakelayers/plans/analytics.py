@@ -111,6 +111,8 @@ def inactive_customers(spark: SparkSession, base_dir: str,
 
 HISTORY_COLUMNS = ["customer_id", "valid_from", "valid_to", "is_current", "name", "email",
                    "email_masked", "country"]
+# Stored with the history too: they decide between versions with the same change time.
+TIE_COLUMNS = ["landed_at", "_email_text", "_name_text", "_country_text"]
 
 
 def customer_versions(raw_customers: DataFrame) -> DataFrame:
@@ -120,29 +122,29 @@ def customer_versions(raw_customers: DataFrame) -> DataFrame:
         F.col("updated_at").isNotNull())
     one = deduplicate_latest(v, ["customer_id", "updated_at"], L.customer_version_order())
     return one.select("customer_id", F.col("updated_at").alias("valid_from"), "name", "email",
-                      "email_masked", "country")
+                      "email_masked", "country", *TIE_COLUMNS)
 
 
 def close_intervals(versions: DataFrame) -> DataFrame:
     """Validity intervals: each version is valid until the customer's next version."""
     w = Window.partitionBy("customer_id").orderBy("valid_from")
     out = versions.withColumn("valid_to", F.lead("valid_from").over(w))
-    return out.withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
+    return out.withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS, *TIE_COLUMNS)
 
 
 def merge_history(history: DataFrame, new_versions: DataFrame) -> DataFrame:
     """Append new versions to a history and re-close only the touched customers' intervals.
 
-    Customers without a new version keep their rows untouched; a version
-    already present (same customer and change time) is not duplicated.
+    Customers without a new version keep their rows untouched. Of versions
+    with the same customer and change time, the one that a single run over
+    all rows would choose remains.
     """
     touched = new_versions.select("customer_id").distinct()
     untouched = history.join(touched, "customer_id", "left_anti")
-    old = history.join(touched, "customer_id", "left_semi").select(
-        "customer_id", "valid_from", "name", "email", "email_masked", "country")
-    fresh = new_versions.join(old.select("customer_id", "valid_from"),
-                              ["customer_id", "valid_from"], "left_anti")
-    return untouched.unionByName(close_intervals(old.unionByName(fresh)))
+    old = history.join(touched, "customer_id", "left_semi").select(new_versions.columns)
+    both = old.unionByName(new_versions).withColumn("updated_at", F.col("valid_from"))
+    one = deduplicate_latest(both, ["customer_id", "valid_from"], L.customer_version_order())
+    return untouched.unionByName(close_intervals(one.drop("updated_at")))
 
 
 def customer_history_snapshot(spark: SparkSession, base_dir: str,
@@ -156,11 +158,12 @@ def customer_history_snapshot(spark: SparkSession, base_dir: str,
     from lakelayers.functions import ts_literal
     raw = Sources(spark, base_dir).raw_customers().where(F.col("customer_id").isNotNull())
     first = close_intervals(customer_versions(raw.where(F.col("landed_at") < ts_literal(split))))
-    path = f"{new_work_dir(spark, 'customer_history')}/customer_history"
-    first.write.mode("overwrite").parquet(path)
-    stored = spark.read.schema(first.schema).parquet(path)
+    root = new_work_dir(spark, "customer_history")
+    first.write.parquet(f"{root}/first_run")
+    stored = spark.read.schema(first.schema).parquet(f"{root}/first_run")
     later = customer_versions(raw.where(F.col("landed_at") >= ts_literal(split)))
-    return merge_history(stored, later)
+    merge_history(stored, later).write.parquet(f"{root}/second_run")
+    return spark.read.schema(first.schema).parquet(f"{root}/second_run").select(*HISTORY_COLUMNS)
 
 
 def orders_with_customer_as_of(spark: SparkSession, base_dir: str) -> DataFrame:

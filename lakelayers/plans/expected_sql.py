@@ -502,7 +502,7 @@ WITH k AS (SELECT landed_at, max(updated_at) AS m FROM raw_orders GROUP BY lande
      p AS (SELECT landed_at, max(m) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING
                                           AND 1 PRECEDING) AS prev FROM k)
 SELECT {_RAW_COLS} FROM raw_orders r JOIN p USING (landed_at)
-WHERE r.updated_at IS NULL OR r.updated_at < least(p.prev, r.landed_at) - INTERVAL 3 DAY"""
+WHERE r.updated_at IS NULL OR (p.prev IS NOT NULL AND r.updated_at < least(p.prev, r.landed_at) - INTERVAL 3 DAY)"""
 
 ORDERS_STREAM_INGEST_SQL = f"""
 SELECT order_id, customer_id, {_ISO_DATE} AS order_date, amount, status, updated_at, landed_at

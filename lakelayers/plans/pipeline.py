@@ -27,14 +27,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.context import RunContext
-from lakelayers.functions.dates import month_start
-from lakelayers.operators.incremental import high_water_mark, incremental_filter, mark_values
+from lakelayers.functions.dates import month_start, ts_literal
+from lakelayers.operators.incremental import incremental_filter
 from lakelayers.plans import layers as L
-from lakelayers.plans.builds import MARKS_DIR, read_marks, write_marks
+from lakelayers.session import apply_runtime_conf
 from lakelayers.sources import schemas as S
 from lakelayers.sources.readers import read_layer
-from lakelayers.session import scratch_root
-from lakelayers.sources.sinks import partition_stats, table_exists, write_partitioned
+from lakelayers.sources.sinks import (
+    empty_partitions, partition_stats, read_state, write_partitioned, write_state,
+)
 
 LAYERS = ("bronze", "silver", "gold")
 TABLE_LAYER = {
@@ -60,37 +61,65 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        apply_runtime_conf(spark)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def marks(self, table: str) -> dict[str, dt.datetime | None] | None:
+        """Greatest change times loaded, by input; None for a table that isn't completely loaded.
+
+        They lie outside the table's folder: a folder can be there before its
+        first load is complete, and a full load replaces all that is in it.
+        """
+        state = read_state(self.spark, f"{self.root}/_marks/{table}.json")
+        if state is None or "marks" not in state:
+            return None
+        return {k: v and dt.datetime.fromisoformat(v) for k, v in state["marks"].items()}
+
+    def set_marks(self, table: str, marks: dict[str, dt.datetime | None] | None) -> None:
+        """Store a table's marks; None says that a full load has begun and is not complete."""
+        state = {} if marks is None else {"marks": {k: v and v.isoformat() for k, v in marks.items()}}
+        write_state(self.spark, f"{self.root}/_marks/{table}.json", state)
+
     def exists(self, table: str) -> bool:
-        return table_exists(self.spark, self.path(table))
+        return self.marks(table) is not None
 
     def read(self, table: str) -> DataFrame:
         schema, _ = S.LAYER_TABLES[table]
         return read_layer(self.spark, self.path(table), schema)
 
-    def write(self, table: str, df: DataFrame, dynamic: bool) -> dict:
+    def write(self, table: str, df: DataFrame, dynamic: bool,
+              months: list[dt.date | None] | None = None) -> dict:
         """Write ``df`` and return metrics observed during the write itself.
 
         ``rows`` is the number of rows written and, for tables with change
         times, ``max_updated_at`` their greatest change time; no second pass
-        over the data is needed.
+        over the data is needed. Of ``months``, those without a row in ``df``
+        are left empty.
         """
+        if not dynamic:
+            self.set_marks(table, None)
         schema, parts = S.LAYER_TABLES[table]
         metrics = [F.count(F.lit(1)).alias("rows")]
         if "updated_at" in S.columns(schema):
             metrics.append(F.max("updated_at").alias("max_updated_at"))
+        month = F.make_date("year", "month", F.lit(1))
+        metrics += [F.count_if(month.eqNullSafe(F.lit(m).cast("date"))).alias(f"month_{k}")
+                    for k, m in enumerate(months or [])]
         obs = Observation(f"write_{table}")
         observed = df.select(*S.columns(schema)).observe(obs, *metrics)
         write_partitioned(observed, self.path(table), parts, dynamic=dynamic)
         try:
-            return obs.get
+            found = obs.get
         except Py4JJavaError:
             # No metrics are reported when nothing was written; the previous
             # mark then stays, which only makes the next cutoff earlier.
-            return {"rows": 0, "max_updated_at": None}
+            found = {"rows": 0, "max_updated_at": None}
+        emptied = [(m and m.year, m and m.month) for k, m in enumerate(months or [])
+                   if not found.get(f"month_{k}")]
+        empty_partitions(df.select(*S.columns(schema)), self.path(table), parts, emptied)
+        return found
 
     def stats(self, table: str, since: dt.datetime | None = None) -> DataFrame:
         schema, parts = S.LAYER_TABLES[table]
@@ -104,27 +133,10 @@ class ChecksFailed(RuntimeError):
 SELF_MARK = "self"
 
 
-def _stored_self_mark(wh: Warehouse, table: str) -> tuple[bool, dt.datetime | None]:
-    """The table's own high-water mark stored beside it, if any."""
-    if not table_exists(wh.spark, f"{wh.path(table)}/{MARKS_DIR}"):
-        return False, None
-    marks = _stored_marks(wh, table)
-    return SELF_MARK in marks, marks.get(SELF_MARK)
-
-
 def _cutoff(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) -> dt.datetime | None:
-    """Floored cutoff of an existing target, or None for a full load.
-
-    The mark is read from beside the table (one small file) rather than
-    computed by scanning every partition.
-    """
-    full = ctx.full_refresh and not guarded
-    if full or not wh.exists(table):
-        return None
-    found, mark = _stored_self_mark(wh, table)
-    if not found:
-        mark = mark_values(high_water_mark(wh.read(table), "updated_at"))["max_updated_at"]
-    return _since(mark, ctx.lookback_days)
+    """Floored cutoff of a loaded target, or None for a full load."""
+    marks = None if ctx.full_refresh and not guarded else wh.marks(table)
+    return None if marks is None else _since(marks[SELF_MARK], ctx.lookback_days)
 
 
 def _store_self_mark(wh: Warehouse, table: str, cutoff: dt.datetime | None,
@@ -134,12 +146,9 @@ def _store_self_mark(wh: Warehouse, table: str, cutoff: dt.datetime | None,
     Partitions older than the cutoff were not rewritten, so the new mark is
     the greater of the previous mark and the greatest change time written.
     """
-    _, previous = _stored_self_mark(wh, table)
-    new = written.get("max_updated_at")
-    mark = max([m for m in (new, previous if cutoff is not None else None) if m is not None],
-               default=None)
-    write_marks(wh.spark, wh.path(table), wh.spark.createDataFrame(
-        [(SELF_MARK, mark)], "input_name string, max_updated_at timestamp_ntz"))
+    previous = wh.marks(table)[SELF_MARK] if cutoff is not None else None
+    known = [m for m in (written.get("max_updated_at"), previous) if m is not None]
+    wh.set_marks(table, {SELF_MARK: max(known, default=None)})
 
 
 def _refresh_bronze(wh: Warehouse, table: str, raw: DataFrame, ctx: RunContext,
@@ -162,95 +171,66 @@ def _refresh_silver(wh: Warehouse, table: str, statuses: DataFrame, ctx: RunCont
     _store_self_mark(wh, table, cutoff, written)
 
 
-def _stored_marks(wh: Warehouse, table: str) -> dict:
-    rows = read_marks(wh.spark, wh.path(table)).collect()
-    return {r["input_name"]: r["max_updated_at"] for r in rows}
-
-
 def _since(mark: dt.datetime | None, lookback_days: int) -> dt.datetime:
     base = mark or dt.datetime(1900, 1, 1)
     cut = base - dt.timedelta(days=lookback_days)
     return dt.datetime(cut.year, cut.month, cut.day)
 
 
-def affected_order_months(silver_orders: DataFrame, since: dt.datetime) -> DataFrame:
-    """Months (null included) of every version of the orders changed at or after ``since``.
+def affected_order_months(silver_orders: DataFrame, since: dt.datetime,
+                          changed_customers: DataFrame | None = None) -> list[dt.date | None]:
+    """Months (None: undated) of every version of the orders changed at or after ``since``.
 
     An order's business date may differ between versions, so the months its
-    older versions sit in are affected too.
+    older versions sit in are affected too. With ``changed_customers``, so is
+    every month in which one of these ordered. The result is bounded by the
+    calendar.
     """
-    changed = incremental_filter(silver_orders, since, day_partitioned=True)
-    keys = changed.select(F.col("order_id").alias("_k")).distinct()
-    touched = silver_orders.join(keys, silver_orders["order_id"].eqNullSafe(keys["_k"]),
-                                 "left_semi")
-    return touched.select(month_start("order_date").alias("month_start")).distinct()
-
-
-def _restrict_to_months(df: DataFrame, months: DataFrame) -> DataFrame:
-    m = months.select(F.col("month_start").alias("_m"))
-    return df.join(m, month_start(df["order_date"]).eqNullSafe(m["_m"]), "left_semi")
-
-
-def current_orders_in_months(silver_orders: DataFrame, months: DataFrame) -> DataFrame:
+    changed = F.coalesce(F.col("updated_at") >= ts_literal(since), F.lit(False))
+    month = F.struct(month_start("order_date").alias("month_start"))
+    per_order = (silver_orders.groupBy("order_id")
+                 .agg(F.max(changed).alias("changed"), F.collect_set(month).alias("months"))
+                 .where("changed").select(F.explode("months.month_start").alias("month_start")))
+    if changed_customers is not None:
+        per_order = per_order.union(silver_orders.join(changed_customers, "customer_id", "left_semi")
+                                    .select(month_start("order_date")))
+    return [r[0] for r in per_order.distinct().collect()]
+
+
+def current_orders_in_months(silver_orders: DataFrame,
+                             months: list[dt.date | None]) -> DataFrame:
     """Current version of each order whose current business date falls in ``months``.
 
-    Versions are chosen over the whole history of every order with some
-    version in those months, never from the versions inside them alone.
+    Versions are chosen over the whole history of every order, never from
+    the versions inside the months alone.
     """
-    keys = (_restrict_to_months(silver_orders, months)
-            .select(F.col("order_id").alias("_k")).distinct())
-    history = silver_orders.join(keys, silver_orders["order_id"].eqNullSafe(keys["_k"]),
-                                 "left_semi")
-    return _restrict_to_months(L.current_orders(history), months)
-
-
-def _months_emptied(months: DataFrame, gold: DataFrame, date_col: str) -> bool:
-    kept = gold.select(month_start(date_col).alias("_m")).distinct()
-    return bool(months.join(kept, months["month_start"].eqNullSafe(kept["_m"]), "left_anti")
-                .limit(1).count())
+    month = month_start("order_date")
+    inside = F.coalesce(month.isin([m for m in months if m is not None]), F.lit(False))
+    return L.current_orders(silver_orders).where(inside | month.isNull() if None in months else inside)
 
 
 def _refresh_gold(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) -> None:
     orders = wh.read("silver_orders")
     customers = wh.read("silver_customers") if table == "gold_customer_monthly" else None
-    incremental = not (ctx.full_refresh and not guarded) and wh.exists(table)
+    marks = None if ctx.full_refresh and not guarded else wh.marks(table)
     months = None
-    if incremental:
-        marks = _stored_marks(wh, table)
-        months = affected_order_months(orders, _since(marks.get("silver_orders"), ctx.lookback_days))
+    if marks is not None:
+        changed = None
         if customers is not None:
-            since_c = _since(marks.get("silver_customers"), ctx.lookback_days)
-            changed_c = incremental_filter(customers, since_c, day_partitioned=True).select(
-                "customer_id").distinct()
-            months_c = (orders.join(changed_c, "customer_id", "left_semi")
-                        .select(month_start("order_date").alias("month_start")).distinct())
-            months = months.unionByName(months_c).distinct()
-    current = L.current_orders(orders) if months is None else current_orders_in_months(orders,
-                                                                                        months)
-    if table == "gold_daily_sales":
+            since = _since(marks.get("silver_customers"), ctx.lookback_days)
+            changed = incremental_filter(customers, since, day_partitioned=True).select("customer_id").distinct()
+        months = affected_order_months(orders, _since(marks.get("silver_orders"), ctx.lookback_days), changed)
+    # The inputs' marks are taken before the write: a rerun recomputes from the same point.
+    sources = ["silver_orders"] if customers is None else ["silver_orders", "silver_customers"]
+    new_marks = {name: (wh.marks(name) or {}).get(SELF_MARK) for name in sources}
+    current = L.current_orders(orders) if months is None else current_orders_in_months(orders, months)
+    if customers is None:
         df = L.gold_daily_sales(current, ctx, deduplicate=False)
-        date_col, sources = "order_date", ["silver_orders"]
     else:
         df = L.gold_customer_monthly(current, L.current_customers(customers), ctx,
                                      deduplicate=False)
-        date_col, sources = "month_start", ["silver_orders", "silver_customers"]
-    if months is not None:
-        # Aggregated rows, few and small: stored once so the check and the write share them.
-        scratch_root(wh.spark)
-        df = df.checkpoint()
-        if _months_emptied(months, df, date_col):
-            # A dynamic overwrite cannot empty a month: recompute the whole mart.
-            incremental = False
-            current = L.current_orders(orders)
-            df = (L.gold_daily_sales(current, ctx, deduplicate=False)
-                  if table == "gold_daily_sales" else
-                  L.gold_customer_monthly(current, L.current_customers(customers), ctx,
-                                          deduplicate=False))
-    # The inputs' marks are taken before the write: a rerun recomputes from the same point.
-    marks_rows = [(name, _stored_self_mark(wh, name)[1]) for name in sources]
-    wh.write(table, df, dynamic=incremental)
-    write_marks(wh.spark, wh.path(table), wh.spark.createDataFrame(
-        marks_rows, "input_name string, max_updated_at timestamp_ntz"))
+    wh.write(table, df, dynamic=months is not None, months=months)
+    wh.set_marks(table, new_marks)
 
 
 def layer_checks(wh: Warehouse, layer: str) -> DataFrame:
@@ -263,11 +243,12 @@ def layer_checks(wh: Warehouse, layer: str) -> DataFrame:
 def refresh(spark: SparkSession, inputs: Inputs, root: str, ctx: RunContext,
             layers: tuple[str, ...] = LAYERS, tables: tuple[str, ...] | None = None,
             guarded_tables: frozenset[str] = frozenset(),
-            stop_on_failed_checks: bool = False) -> DataFrame:
+            stop_on_failed_checks: bool = False, statistics: bool = True) -> DataFrame | None:
     """Refresh the chosen layers in dependency order; return per-table write statistics.
 
     Result columns: ``table_name``, ``rows_stored`` (rows now in the table)
-    and ``partitions_written`` (partitions this run replaced).
+    and ``partitions_written`` (partitions this run replaced). Without
+    ``statistics`` nothing is returned, and the tables aren't listed again.
     """
     wh = Warehouse(spark, root)
     started = dt.datetime.now(dt.timezone.utc)
@@ -289,7 +270,7 @@ def refresh(spark: SparkSession, inputs: Inputs, root: str, ctx: RunContext,
             failed = layer_checks(wh, layer).where(~F.col("passed")).count()
             if failed:
                 break
-    return run_statistics(wh, written, started)
+    return run_statistics(wh, written, started) if statistics else None
 
 
 def run_statistics(wh: Warehouse, tables: list[str], since: dt.datetime) -> DataFrame:

@@ -20,6 +20,7 @@ from lakelayers.plans.pipeline import (
 from lakelayers.session import new_work_dir
 from lakelayers.sources import schemas as S
 from lakelayers.sources.readers import Sources
+from lakelayers.sources.sinks import read_state, write_state
 
 DEFAULT_SPLIT = dt.datetime(2024, 7, 1)
 
@@ -45,8 +46,11 @@ def full_refresh_warehouse(spark: SparkSession, base_dir: str,
 def layered_refresh(spark: SparkSession, base_dir: str, layers: tuple[str, ...] = LAYERS,
                     full_refresh: bool = True, lookback_days: int = 3,
                     run_id: str | None = None, loaded_at: dt.datetime | None = None,
-                    root: str | None = None) -> DataFrame:
-    """Refresh Bronze, Silver and Gold (or chosen layers) in order; one row per table written."""
+                    root: str | None = None, stop_on_failed_checks: bool = False) -> DataFrame:
+    """Refresh Bronze, Silver and Gold (or chosen layers) in order; one row per table written.
+
+    With ``stop_on_failed_checks``, a layer whose checks fail is the last one refreshed.
+    """
     ctx = RunContext(full_refresh=full_refresh, lookback_days=lookback_days)
     if run_id is not None:
         ctx = ctx.with_(run_id=run_id)
@@ -54,7 +58,7 @@ def layered_refresh(spark: SparkSession, base_dir: str, layers: tuple[str, ...]
         ctx = ctx.with_(loaded_at=loaded_at)
     root = root or new_work_dir(spark, "warehouse")
     return refresh(spark, inputs_landed_before(Sources(spark, base_dir), None), root, ctx,
-                   layers=layers)
+                   layers=layers, stop_on_failed_checks=stop_on_failed_checks)
 
 
 def incremental_refresh_run(spark: SparkSession, base_dir: str,
@@ -86,19 +90,15 @@ def daily_run_times(first: dt.date, last: dt.date) -> list[dt.datetime]:
             for i in range((last - first).days + 1)]
 
 
-PROGRESS_DIR = "_replay_progress"
+PROGRESS_FILE = "_replay_progress.json"
 
 
 def _run_key(t: dt.datetime | None) -> str:
     return "all" if t is None else t.isoformat()
 
 
-def completed_runs(spark: SparkSession, root: str) -> set[str]:
-    from lakelayers.sources.sinks import table_exists
-    path = f"{root}/{PROGRESS_DIR}"
-    if not table_exists(spark, path):
-        return set()
-    return {r["run"] for r in spark.read.parquet(path).select("run").collect()}
+def completed_runs(spark: SparkSession, root: str) -> list[str]:
+    return (read_state(spark, f"{root}/{PROGRESS_FILE}") or {"runs": []})["runs"]
 
 
 def replay_landing_history(spark: SparkSession, inputs_at: Callable[[dt.datetime | None], Inputs],
@@ -114,7 +114,6 @@ def replay_landing_history(spark: SparkSession, inputs_at: Callable[[dt.datetime
     stops after that many runs (to bound one call).
     """
     done = completed_runs(spark, root)
-    ctx = RunContext(full_refresh=False, lookback_days=lookback_days)
     ran = 0
     for t in run_times:
         key = _run_key(t)
@@ -122,9 +121,10 @@ def replay_landing_history(spark: SparkSession, inputs_at: Callable[[dt.datetime
             continue
         if max_runs is not None and ran >= max_runs:
             break
-        refresh(spark, inputs_at(t), root, ctx, tables=tables)
-        spark.createDataFrame([(key,)], "run string").write.mode("append").parquet(
-            f"{root}/{PROGRESS_DIR}")
+        refresh(spark, inputs_at(t), root, RunContext(full_refresh=False, lookback_days=lookback_days),
+                tables=tables, statistics=False)
+        done.append(key)
+        write_state(spark, f"{root}/{PROGRESS_FILE}", {"runs": done})
         ran += 1
     return Warehouse(spark, root)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -20,17 +19,25 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Listing the folders of a table with a thousand days needs no task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "lakelayers",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for the library."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "lakelayers",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session configured for the library.
+
+    The master and the number of shuffle partitions stay the cluster's own unless they are given.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -42,7 +49,8 @@ def build_session(master: str = "local[*]", app_name: str = "lakelayers",
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the SQL settings the operators depend on in an existing session."""
     for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled",
-                "spark.sql.sources.partitionOverwriteMode"):
+                "spark.sql.sources.partitionOverwriteMode",
+                "spark.sql.sources.parallelPartitionDiscovery.parallelism"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
@@ -67,9 +75,6 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the scratch root for one run's tables."""
+    """Path of a new folder under the scratch root for one run's tables; the first write makes it."""
     root = scratch_root(spark)
-    path = f"{root}/lakelayers-{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/lakelayers-{label}-{uuid.uuid4().hex[:12]}"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,46 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def read_state(spark: SparkSession, path: str) -> dict | None:
+    """A small JSON object stored in a file; None if there is none, or only part of one."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(file):
+        return None
+    stream = fs.open(file)
+    try:
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    except ValueError:
+        return None
+    finally:
+        stream.close()
+
+
+def write_state(spark: SparkSession, path: str, state: dict) -> None:
+    """Store a small JSON object in a file, without a Spark job."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(file, True)
+    stream.write(bytearray(json.dumps(state).encode()))
+    stream.close()
+
+
+def empty_partitions(df: DataFrame, path: str, partition_cols: list[str],
+                     partitions: Iterable[tuple]) -> None:
+    """Leave the given partitions of the table at ``path`` without rows; others stay untouched.
+
+    ``df`` gives the table's columns. A dynamic overwrite can only replace
+    partitions that it has rows for.
+    """
+    for values in partitions:
+        folder = "/".join([path, *(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
+                                   for c, v in zip(partition_cols, values))])
+        if table_exists(df.sparkSession, folder):
+            nothing = df.sparkSession.createDataFrame([], df.drop(*partition_cols).schema)
+            (nothing.coalesce(1).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").parquet(folder))
+
+
 def partition_stats(spark: SparkSession, path: str, schema: T.StructType,
                     partition_cols: list[str],
                     written_since: dt.datetime | None = None) -> DataFrame:

@@ -3,8 +3,9 @@
 Each micro-batch is handled by ``foreachBatch`` with plain DataFrame code:
 
 * the current state of every order is kept in a table partitioned by the
-  order's (immutable) business month; a batch reads only the months it
-  touches, merges its versions, and rewrites those months. The winner is
+  order's business month; a batch reads only the months its versions carry
+  and those where its orders are stored so far, merges its versions, and
+  rewrites those months. The winner is
   fixed by change time, so a version arriving after a newer one never
   replaces it.
 * the daily sales mart is recomputed for the same months from the merged
@@ -25,7 +26,7 @@ from lakelayers.functions import month_partition_columns, normalize_string
 from lakelayers.operators.dedup import deduplicate_latest, newest_first
 from lakelayers.plans import layers as L
 from lakelayers.sources import schemas as S
-from lakelayers.sources.sinks import table_exists, write_partitioned
+from lakelayers.sources.sinks import empty_partitions, table_exists, write_partitioned
 from lakelayers.streaming.ingest import landed_stream
 
 STATE_COLUMNS = ["order_id", "customer_id", "order_date", "amount", "status_code", "status_label",
@@ -79,22 +80,40 @@ class OrderState:
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
 
+        first = not table_exists(spark, self.state_path)
+        staging = f"{self.root}/_staging/batch_id={batch_id}"
+
+        def touched() -> DataFrame:
+            new = batch_versions(batch, self.statuses)
+            months = new.select("year", "month")
+            if not first:
+                stored = spark.read.parquet(self.state_path)
+                months = months.union(stored.join(new.select("order_id").distinct(), "order_id", "left_semi")
+                                      .select("year", "month"))
+            return months.distinct()
+
+        # Stored first: a restarted batch must still know the months that orders have left.
+        months = _staged(spark, f"{staging}/months", touched)
+
         def build() -> DataFrame:
             new = batch_versions(batch, self.statuses)
-            if not table_exists(spark, self.state_path):
+            if first:
                 return deduplicate_latest(new, ["order_id"], _state_order())
-            months = new.select("year", "month").distinct()
             old = spark.read.parquet(self.state_path).select(*STATE_COLUMNS)
             old = old.join(months, old["year"].eqNullSafe(months["year"])
                            & old["month"].eqNullSafe(months["month"]), "left_semi")
             return deduplicate_latest(old.unionByName(new), ["order_id"], _state_order())
 
-        merged = _staged(spark, f"{self.root}/_staging/state/batch_id={batch_id}", build)
+        merged = _staged(spark, f"{staging}/state", build)
+        kept = {tuple(r) for r in merged.select("year", "month").distinct().collect()}
+        emptied = [tuple(r) for r in months.select("year", "month").collect() if tuple(r) not in kept]
         write_partitioned(merged.select(*STATE_COLUMNS), self.state_path, S.MONTH_PARTITIONS)
+        empty_partitions(merged.select(*STATE_COLUMNS), self.state_path, S.MONTH_PARTITIONS, emptied)
         if self.with_mart:
             mart = L.daily_sales_measures(merged).select(
                 "*", *[c.alias(n) for n, c in month_partition_columns("order_date").items()])
             write_partitioned(mart, self.mart_path, S.MONTH_PARTITIONS)
+            empty_partitions(mart, self.mart_path, S.MONTH_PARTITIONS, emptied)
 
     def current(self) -> DataFrame:
         return self.spark.read.parquet(self.state_path).select(*CURRENT_COLUMNS)
@@ -165,7 +184,8 @@ class LateQuarantine:
         seen = F.col("_prefix_max")
         if earlier is not None:
             seen = F.greatest(seen, ts_literal(earlier))
-        wm = F.least(seen, F.col("landed_at")) - F.make_dt_interval(F.lit(self.lateness_days))
+        # Without an earlier row there is no watermark; least() alone would take the arrival time.
+        wm = F.when(seen.isNotNull(), F.least(seen, F.col("landed_at"))) - F.make_dt_interval(F.lit(self.lateness_days))
         late = F.col("updated_at").isNull() | (F.col("updated_at") < wm)
         tagged = rows.withColumn("_late", F.coalesce(late, F.lit(False))).withColumn(
             "batch_id", F.lit(batch_id))
@@ -200,10 +220,8 @@ def run_late_quarantine(spark: SparkSession, landing_dir: str, root: str, latene
 class StatusCounts:
     """Running row counts per landing day and normalised status.
 
-    The streaming aggregation keeps its counts in the state store and emits
-    the groups a batch changed (update mode); the watermark on the landing
-    time lets old days leave the state. Each batch replaces the changed
-    groups in a result table partitioned by landing day.
+    Each batch's counts are a partition of their own, so a replayed batch
+    replaces itself, and a file counts however late it is delivered.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -214,43 +232,22 @@ class StatusCounts:
     def path(self) -> str:
         return f"{self.root}/status_counts"
 
-    def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-
-        def build() -> DataFrame:
-            upd = updates.select("landed_day", "status_code", "row_count")
-            if not table_exists(spark, self.path):
-                return upd
-            days = upd.select("landed_day").distinct()
-            old = spark.read.parquet(self.path).join(days, "landed_day", "left_semi")
-            keep = old.join(upd, (old["landed_day"] == upd["landed_day"])
-                            & old["status_code"].eqNullSafe(upd["status_code"]), "left_anti")
-            return keep.select("landed_day", "status_code", "row_count").unionByName(upd)
-
-        merged = _staged(spark, f"{self.root}/_staging/batch_id={batch_id}", build)
-        write_partitioned(merged, self.path, ["landed_day"])
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        counts = (batch.groupBy(F.to_date("landed_at").alias("landed_day"),
+                                normalize_string("status").alias("status_code"))
+                  .agg(F.count(F.lit(1)).alias("row_count")))
+        write_partitioned(counts.withColumn("batch_id", F.lit(batch_id)), self.path, ["batch_id"])
 
     def counts(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(
-            F.col("landed_day").cast("date"), "status_code", F.col("row_count").cast("long"))
+        return (self.spark.read.parquet(self.path).groupBy("landed_day", "status_code")
+                .agg(F.sum("row_count").alias("row_count")))
 
 
 def run_status_counts(spark: SparkSession, landing_dir: str, root: str,
-                      max_files_per_trigger: int = 1, available_now: bool = True,
-                      watermark: str = "1 day") -> tuple[StreamingQuery, StatusCounts]:
+                      max_files_per_trigger: int = 1, available_now: bool = True
+                      ) -> tuple[StreamingQuery, StatusCounts]:
     sc = StatusCounts(spark, root)
     stream = landed_stream(spark, landing_dir, S.RAW_ORDERS, max_files_per_trigger)
-    # Event time as an instant whose UTC wall clock is the landing time, so
-    # day windows line up with landing days whatever the session time zone.
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    landed_ts = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("landed_at")))
-    agg = (stream.select(landed_ts.alias("_landed_ts"), F.to_date("landed_at").alias("landed_day"),
-                         normalize_string("status").alias("status_code"))
-           .withWatermark("_landed_ts", watermark)
-           .groupBy(F.window("_landed_ts", "1 day"), "landed_day", "status_code")
-           .agg(F.count(F.lit(1)).alias("row_count"))
-           .select("landed_day", "status_code", "row_count"))
-    w = (agg.writeStream.outputMode("update").foreachBatch(sc.merge_batch)
-         .option("checkpointLocation", f"{root}/_checkpoint"))
+    w = stream.writeStream.foreachBatch(sc.add_batch).option("checkpointLocation", f"{root}/_checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start(), sc

@@ -71,3 +71,9 @@ def test_large_group_mean_rounds_once(spark):
     agg = df.agg(F.sum("a").alias("s"), F.count("a").alias("n"))
     got = agg.select(mean_half_up("s", "n")).first()[0]
     assert got == Decimal("0.00")
+
+
+def test_amount_with_a_final_newline_is_unreadable(spark):
+    from lakelayers.functions.casts import parse_amount
+    df = spark.createDataFrame([("12.5",), ("12.5\n",)], "t string")
+    assert [r[0] is None for r in df.select(parse_amount("t")).collect()] == [False, True]
