@@ -19,7 +19,8 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).too
 
 FOUND = re.compile(r"""
     (?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
-  | (?P<secret>(?<=[=:\s"'])[0-9a-f]{16,128}(?![0-9A-Za-z]))
+  | (?P<secret>(?<=[=:\s"'])(?=[0-9]*[a-f])[0-9a-f]{16,128}(?![0-9A-Za-z]))
+  | (?P<access>(?<![0-9A-Za-z])AKIA[0-9A-Z]{16}(?![0-9A-Za-z]))
   | (?<![0-9A-Za-z.+-])(?:
         (?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9]))
       | (?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])|[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9]))
@@ -30,6 +31,9 @@ FOUND = re.compile(r"""
   | (?P<international>(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9]))
 """, re.X)
 
+# Every value has one of these; most texts have none.
+SIGN = re.compile("[0-9@]|AKIA")
+
 _LOWER, _UPPER, _DIGITS, _HEX = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "0123456789abcdef"
 
 
@@ -83,6 +87,8 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
         return _like(name, key, kind, (_DIGITS, _LOWER, _UPPER)) + "@" + domain
     if kind == "secret":
         return _like(text, key, kind, (_HEX,)) if any(c in _DIGITS for c in text) else None
+    if kind == "access":
+        return text[:4] + _like(text[4:], key, kind, (_DIGITS + _UPPER,))
     if kind == "ip":
         parts = [int(x) for x in text.split(".")]
         if max(parts) > 255:
@@ -115,7 +121,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """docs with personal values in text replaced, and n_replaced, their number.
 
     These are e-mail addresses (their domain stays), telephone, payment card and social security numbers,
-    IP addresses, dates and hexadecimal secrets. Card numbers must have the right check digit, dates must
+    IP addresses, dates, access keys and hexadecimal secrets. Card numbers must have the right check digit, dates must
     exist and lie in 1900 to 2099, parts of IP addresses be 255 at most; others stay as they are. The
     pseudonym of a value has its format, is valid again, and is the same in every document, so
     documents stay linked; no two values of a format share one. Who has the key can turn them
@@ -131,7 +137,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
                 done.append(new is not None)
                 return m[0] if new is None else new
 
-            texts.append(text and FOUND.sub(found, text))
+            texts.append(FOUND.sub(found, text) if text and SIGN.search(text) else text)
             counts.append(sum(done))
         return [pa.array(texts, pa.string()), pa.array(counts, pa.int64())]
 
