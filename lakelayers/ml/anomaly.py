@@ -29,9 +29,12 @@ def _robust_stats(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     med = df.groupBy(*keys).agg(
         F.percentile_approx("x", 0.5, ACCURACY).alias(f"{prefix}_median"),
         F.count(F.lit(1)).alias(f"{prefix}_n"))
+    # Grouped by one struct instead of the join's keys: summaries are then shuffled once more,
+    # which lets Spark split the join for a key with very many orders.
     dev = df.join(med, keys).select(
-        *keys, F.abs(F.col("x") - F.col(f"{prefix}_median")).alias("_dev"))
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("_dev", 0.5, ACCURACY).alias(f"{prefix}_mad"))
+        F.struct(*keys).alias("_key"), F.abs(F.col("x") - F.col(f"{prefix}_median")).alias("_dev"))
+    mad = (dev.groupBy("_key").agg(F.percentile_approx("_dev", 0.5, ACCURACY).alias(f"{prefix}_mad"))
+           .select("_key.*", f"{prefix}_mad"))
     return med.join(mad, keys)
 
 

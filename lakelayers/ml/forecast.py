@@ -32,8 +32,13 @@ def calendar_features(df: DataFrame, date_col: str, origin) -> DataFrame:
 def daily_revenue_forecast(spark: SparkSession, base_dir: str, horizon_days: int = 28) -> DataFrame:
     """Forecast revenue for each of the ``horizon_days`` days after the last order date."""
     gold = builds.gold_daily_sales_frame(Sources(spark, base_dir), RunContext())
-    daily = gold.where(F.col("order_date").isNotNull()).select(
-        "order_date", F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"))
+    return forecast(gold.where(F.col("order_date").isNotNull()).select(
+        "order_date", F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue")), horizon_days)
+
+
+def forecast(daily: DataFrame, horizon_days: int) -> DataFrame:
+    """Forecast for the days after the last one of a series (order_date, revenue)."""
+    spark = daily.sparkSession
     bounds = daily.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
     train = calendar_features(daily, "order_date", bounds["lo"])
     pipeline = Pipeline(stages=[

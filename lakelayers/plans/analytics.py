@@ -52,6 +52,28 @@ def country_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
                           percentage_half_up("cancelled_count", "order_count", 2, 5))
 
 
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months.
+
+    The mart has one row per customer and month, so a window over a
+    customer's rows stays small however many orders the customer has.
+    """
+    months = (builds.gold_customer_monthly_frame(Sources(spark, base_dir), RunContext())
+              .where(F.col("month_start").isNotNull())
+              .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("customer_id"))))
+    since = ((F.year("month_start") - F.year("cohort_month")) * 12
+             + F.month("month_start") - F.month("cohort_month"))
+    cohorts = months.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        percentage_half_up("active_customers", "cohort_size", 2, 5).alias("retention_pct"), "revenue")
+
+
 def _normalised_versions(src: Sources) -> DataFrame:
     """Raw order rows with a change time, their normalised status and its lookup attributes."""
     statuses = small_side(src.order_statuses().select(

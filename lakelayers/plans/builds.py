@@ -7,18 +7,16 @@ shared scratch root and returns the stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from lakelayers.context import RunContext
 from lakelayers.plans import layers as L
+from lakelayers.plans.pipeline import Warehouse, greatest_change, observe_changes
 from lakelayers.session import new_work_dir
 from lakelayers.sources import schemas as S
 from lakelayers.sources.readers import Sources, read_layer
 from lakelayers.sources.sinks import write_partitioned
 
-MARKS_DIR = "_hwm"
-
 
 def silver_orders_frame(src: Sources, ctx: RunContext) -> DataFrame:
     """Silver orders over all raw rows, as a plan (nothing written)."""
@@ -38,24 +36,13 @@ def gold_customer_monthly_frame(src: Sources, ctx: RunContext) -> DataFrame:
                                    ctx, deduplicate=False)
 
 
-def write_marks(spark: SparkSession, table_path: str, marks: DataFrame) -> None:
-    """Store the inputs' high-water marks beside a table (a hidden ``_hwm`` folder)."""
-    marks.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{MARKS_DIR}")
-
-
-def read_marks(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(f"{table_path}/{MARKS_DIR}")
-
-
-def input_marks(**inputs: DataFrame) -> DataFrame:
-    """One row: the maximum ``updated_at`` of each named input."""
-    frames = [df.agg(F.max("updated_at").alias("max_updated_at"))
-              .select(F.lit(name).alias("input_name"), "max_updated_at")
-              for name, df in inputs.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _store_gold(spark: SparkSession, table: str, df: DataFrame,
+                marks: dict[str, Observation]) -> DataFrame:
+    """Write a mart with its inputs' marks, which are observed while it is written."""
+    wh = Warehouse(spark, new_work_dir(spark, table))
+    wh.write(table, df, dynamic=False)
+    wh.set_marks(table, {name: greatest_change(seen) for name, seen in marks.items()})
+    return wh.read(table)
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -103,25 +90,18 @@ def silver_customers_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gold_daily_sales_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily sales mart over the newest order versions, with its input mark."""
-    src = Sources(spark, base_dir)
     ctx = RunContext()
-    silver = silver_orders_frame(src, ctx)
-    schema, parts = S.LAYER_TABLES["gold_daily_sales"]
-    path = f"{new_work_dir(spark, 'gold_daily_sales')}/gold_daily_sales"
-    write_partitioned(L.gold_daily_sales(silver, ctx, deduplicate=False), path, parts)
-    write_marks(spark, path, input_marks(silver_orders=silver))
-    return read_layer(spark, path, schema)
+    silver, seen = observe_changes(silver_orders_frame(Sources(spark, base_dir), ctx))
+    return _store_gold(spark, "gold_daily_sales", L.gold_daily_sales(silver, ctx, deduplicate=False),
+                       {"silver_orders": seen})
 
 
 def gold_customer_monthly_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly KPIs per known customer, with its input marks."""
     src = Sources(spark, base_dir)
     ctx = RunContext()
-    orders = silver_orders_frame(src, ctx)
-    customers = silver_customers_frame(src, ctx)
-    schema, parts = S.LAYER_TABLES["gold_customer_monthly"]
-    path = f"{new_work_dir(spark, 'gold_customer_monthly')}/gold_customer_monthly"
-    write_partitioned(L.gold_customer_monthly(orders, customers, ctx, deduplicate=False),
-                      path, parts)
-    write_marks(spark, path, input_marks(silver_orders=orders, silver_customers=customers))
-    return read_layer(spark, path, schema)
+    orders, orders_seen = observe_changes(silver_orders_frame(src, ctx))
+    customers, customers_seen = observe_changes(silver_customers_frame(src, ctx))
+    return _store_gold(spark, "gold_customer_monthly",
+                       L.gold_customer_monthly(orders, customers, ctx, deduplicate=False),
+                       {"silver_orders": orders_seen, "silver_customers": customers_seen})

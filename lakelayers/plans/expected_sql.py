@@ -188,6 +188,28 @@ SELECT * FROM (
   FROM o JOIN gold_daily_sales g ON g.order_date = o.date_ref)
 WHERE gap_pct > 0.01"""
 
+DAILY_REVENUE_SIGNOFF_SQL = _with(**_GOLD) + f"""
+, old AS (SELECT date_ref, CAST(sum(revenue) AS DECIMAL(28,2)) AS revenue_old
+          FROM legacy_kpi_sales GROUP BY date_ref)
+, gaps AS (
+  SELECT coalesce(o.date_ref, g.order_date) AS date_ref,
+         CASE WHEN g.order_count IS NULL THEN 'old_only' WHEN o.date_ref IS NULL THEN 'new_only'
+              ELSE 'both' END AS side,
+         o.revenue_old, g.revenue AS revenue_new,
+         CAST(abs(o.revenue_old - g.revenue) AS DECIMAL(28,2)) AS absolute_gap,
+         CAST({_GAP_PCT} AS DECIMAL(38,4)) AS gap_pct
+  FROM old o FULL JOIN gold_daily_sales g ON g.order_date = o.date_ref)
+, judged AS (
+  SELECT *, coalesce(absolute_gap = 0 OR absolute_gap * 10000 < abs(revenue_old), false) AS passes
+  FROM gaps)
+, streaks AS (
+  SELECT *, count(*) FILTER (WHERE NOT passes) OVER (ORDER BY date_ref NULLS FIRST) AS streak FROM judged)
+, counted AS (
+  SELECT *, count(*) FILTER (WHERE passes) OVER (PARTITION BY streak ORDER BY date_ref NULLS FIRST)
+    AS passing_dates FROM streaks)
+SELECT date_ref, side, revenue_old, revenue_new, absolute_gap, gap_pct, passes, passing_dates,
+       passing_dates >= 5 AS ready FROM counted"""
+
 MIGRATION_ACCEPTANCE_SQL = _with(**_GOLD) + """
 , o AS (SELECT date_ref, sum(revenue) AS revenue_old FROM legacy_kpi_sales GROUP BY date_ref)
 , v AS (
@@ -430,6 +452,19 @@ FROM (SELECT month_start, customer_id, revenue,
       FROM gold_customer_monthly WHERE month_start IS NOT NULL)
 WHERE rank <= 10"""
 
+COHORT_RETENTION_SQL = _with(**_BOTH) + f"""
+, firsts AS (SELECT customer_id, min(month_start) AS cohort_month FROM gold_customer_monthly
+             WHERE month_start IS NOT NULL GROUP BY customer_id)
+, sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+, active AS (
+  SELECT cohort_month, datediff('month', cohort_month, month_start) AS months_since,
+         count(DISTINCT customer_id) AS active_customers, sum(revenue) AS revenue
+  FROM gold_customer_monthly JOIN firsts USING (customer_id) WHERE month_start IS NOT NULL GROUP BY 1, 2)
+SELECT cohort_month, months_since, cohort_size, active_customers,
+       CAST({half_up("active_customers * 100", "cohort_size", 2)} AS DECIMAL(5,2)) AS retention_pct,
+       revenue
+FROM active JOIN sizes USING (cohort_month)"""
+
 UNKNOWN_STATUS_CODES_SQL = f"""
 SELECT {_STATUS} AS status_code, count(*) AS row_count, count(DISTINCT order_id) AS order_count
 FROM raw_orders WHERE {_STATUS} IS NULL

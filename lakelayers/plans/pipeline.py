@@ -126,6 +126,19 @@ class Warehouse:
         return partition_stats(self.spark, self.path(table), schema, parts, since)
 
 
+def observe_changes(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """df, and what will hold its greatest change time once something made from it is written."""
+    seen = Observation()
+    return df.observe(seen, F.max("updated_at").alias("max_updated_at")), seen
+
+
+def greatest_change(seen: Observation) -> dt.datetime | None:
+    try:
+        return seen.get["max_updated_at"]
+    except Py4JJavaError:  # no rows, so no metrics
+        return None
+
+
 class ChecksFailed(RuntimeError):
     """A layer's checks failed and the run was asked to stop."""
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelayers.context import RunContext
@@ -139,6 +139,41 @@ def aggregate_reconciliation(spark: SparkSession, base_dir: str,
             .orderBy(F.col("gap_pct").desc()))
 
 
+def daily_revenue_signoff(spark: SparkSession, base_dir: str, dates_in_a_row: int = 5) -> DataFrame:
+    """Old and new revenue of every date of either system; ready once enough dates in a row agree.
+
+    A date passes if its gap is 0 or below 0.01 % of the old figure; dates
+    known to one system only never pass. The window runs over one row per
+    calendar day, whatever the order volume.
+    """
+    src = Sources(spark, base_dir)
+    old = legacy_daily_revenue(src.legacy_kpi_sales()).select(
+        F.col("date_ref").alias("_old_date"),
+        F.col("revenue_old").cast("decimal(28,2)").alias("revenue_old"), F.lit(True).alias("_old"))
+    new = builds.gold_daily_sales_frame(src, RunContext()).select(
+        F.col("order_date").alias("_new_date"), F.col("revenue").alias("revenue_new"),
+        F.lit(True).alias("_new"))
+    j = old.join(new, F.col("_old_date").eqNullSafe(F.col("_new_date")), "full")
+    gap = F.abs(F.col("revenue_old") - F.col("revenue_new")).cast("decimal(28,2)")
+    rows = j.select(
+        F.coalesce("_old_date", "_new_date").alias("date_ref"),
+        F.when(F.col("_new").isNull(), "old_only").when(F.col("_old").isNull(), "new_only")
+        .otherwise("both").alias("side"),
+        "revenue_old", "revenue_new", gap.alias("absolute_gap"))
+    rows = rows.withColumn("gap_pct", F.when(
+        F.col("revenue_old") != 0, ratio_pct_half_up("absolute_gap", "revenue_old", 2, 4, 38)))
+    rows = rows.withColumn("passes", F.coalesce(
+        (F.col("absolute_gap") == 0) | (F.col("absolute_gap") * 10000 < F.abs("revenue_old")),
+        F.lit(False)))
+    in_order = Window.orderBy("date_ref")
+    place = F.row_number().over(in_order)
+    rows = rows.withColumn("_place", place).withColumn("_failed", F.coalesce(F.max(
+        F.when(~F.col("passes"), F.col("_place"))).over(in_order), F.lit(0)))
+    return (rows.withColumn("passing_dates", (F.col("_place") - F.col("_failed")).cast("long"))
+            .withColumn("ready", F.col("passing_dates") >= dates_in_a_row)
+            .drop("_place", "_failed"))
+
+
 def _indicator(name: str, old, new, rule: str, threshold: float | None) -> DataFrame:
     # A double ratio: decimal division would cut the quotient to six places.
     gap_pct = F.when(F.col("old_value") != 0,

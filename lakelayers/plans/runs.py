@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelayers.context import RunContext
@@ -183,3 +183,22 @@ def partition_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def with_shares(profile: DataFrame) -> DataFrame:
+    """A partition profile with each partition's share of its table, and the table's largest one."""
+    table = Window.partitionBy("table_name")
+
+    def share(column: str):
+        return F.col(column) / F.sum(column).over(table)
+
+    shares = profile.withColumn("row_share", share("row_count")).withColumn("byte_share", share("bytes"))
+    return shares.select(
+        "table_name", "year", "month", "day",
+        "row_count", "row_share", F.max("row_share").over(table).alias("largest_row_share"),
+        "bytes", "byte_share", F.max("byte_share").over(table).alias("largest_byte_share"))
+
+
+def partition_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, bytes and shares of every partition of each layer table, to size files and spot skew."""
+    return with_shares(partition_profile(spark, base_dir))

@@ -1,20 +1,18 @@
 """Silver orders kept by business date: one current row per order, without MERGE.
 
-Orders are partitioned by the order date of their current version. An
-incremental run finds the order dates with a change since the table's mark
-minus the lookback, and the dates of every row that arrived since the
-previous run (its arrival mark is stored beside the table), so rows later
-than the lookback are not lost; the dates where the changed orders are stored
-now are added, since a version may move an order to another date. It chooses
-the current version of the orders on those dates again and rewrites only
-those date partitions.
+Orders are partitioned by the order date of their current version. Changed
+rows of an incremental run are those with a change time since the table's
+mark minus the lookback, and all that arrived since the previous run, however
+late. The run rewrites the dates these rows carry and the dates where their
+orders are stored now, and no others; a date that loses its last order is
+left empty. A run that was stopped is made good by the next one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.context import RunContext
@@ -25,12 +23,9 @@ from lakelayers.plans import layers as L
 from lakelayers.session import new_work_dir, scratch_root
 from lakelayers.sources import schemas as S
 from lakelayers.sources.readers import Sources, read_layer
-from lakelayers.sources.sinks import table_exists, write_partitioned
-
-
-# Hidden folder beside the table holding the latest arrival time loaded.
-ARRIVAL_MARK = "_arrival_mark"
-
+from lakelayers.sources.sinks import (
+    empty_partitions, read_state, write_partitioned, write_state,
+)
 
 def current_by_business_date(raw_orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Current version per order with day partition columns of its order date."""
@@ -41,65 +36,55 @@ def current_by_business_date(raw_orders: DataFrame, statuses: DataFrame) -> Data
         "updated_at", *[c.alias(n) for n, c in day_partition_columns("order_date").items()])
 
 
-def _keyed(df: DataFrame, col: str, alias: str) -> DataFrame:
-    return df.select(F.col(col).alias(alias)).distinct()
-
+def affected_dates(raw_orders: DataFrame, stored: DataFrame,
+                   is_changed: Column) -> list[dt.date | None]:
+    """Dates (None: undated) of the changed rows, and those where their orders are stored now.
 
-def affected_dates_rewrite(raw_orders: DataFrame, stored: DataFrame, statuses: DataFrame,
-                           is_changed) -> DataFrame | None:
-    """The new contents of every order-date partition an incremental run must rewrite.
-
-    The dates are those of changed rows plus those where the changed orders
-    are stored now, since a new version may move an order to another date.
-    Every version of every order with a row on those dates is reloaded, so a
-    version is never chosen from part of an order's history, and only current
-    rows dated on those dates are returned. Null dates and null ids match each
-    other. Returns None when one of the dates would become empty: a dynamic
-    overwrite cannot empty a partition, so the caller rewrites the table.
+    The result is bounded by the calendar.
     """
-    dated = raw_orders.withColumn("_bd", parse_iso_date("order_date"))
-    changed = dated.where(is_changed)
-    changed_keys = _keyed(changed, "order_id", "_k")
-    stored_dates = stored.join(changed_keys, stored["order_id"].eqNullSafe(changed_keys["_k"]),
-                               "left_semi")
-    dates = (changed.select(F.col("_bd").alias("_d"))
-             .unionByName(stored_dates.select(F.col("order_date").alias("_d"))).distinct())
-    on_dates = dated.join(dates, dated["_bd"].eqNullSafe(dates["_d"]), "left_semi")
-    keys = _keyed(on_dates, "order_id", "_k")
-    reload = dated.join(keys, dated["order_id"].eqNullSafe(keys["_k"]), "left_semi").drop("_bd")
-    current = current_by_business_date(reload, statuses)
-    # Stored once in the shared checkpoint folder: the emptiness check and the
-    # write then read it instead of choosing versions twice.
+    changed = raw_orders.where(is_changed).select(
+        F.col("order_id").alias("_changed"), parse_iso_date("order_date").alias("order_date"))
+    moved = stored.join(changed.select("_changed").distinct(),
+                        F.col("order_id").eqNullSafe(F.col("_changed")), "left_semi")
+    dates = changed.select("order_date").union(moved.select("order_date"))
+    return [r[0] for r in dates.distinct().collect()]
+
+
+def rewrite_dates(current: DataFrame, path: str, dates: list[dt.date | None]) -> None:
+    """Replace the partitions of the given dates by the orders that ``current`` has on them."""
+    dated = F.coalesce(F.col("order_date").isin([d for d in dates if d is not None]), F.lit(False))
+    inside = dated | F.col("order_date").isNull() if None in dates else dated
+    # Kept in the shared checkpoint folder, so that versions are chosen once for both uses.
     scratch_root(current.sparkSession)
-    current = current.join(dates, current["order_date"].eqNullSafe(dates["_d"]),
-                           "left_semi").checkpoint()
-    kept = _keyed(current, "order_date", "_d")
-    emptied = dates.join(kept, dates["_d"].eqNullSafe(kept["_d"]), "left_anti")
-    return None if emptied.limit(1).count() else current
+    rows = current.where(inside).checkpoint()
+    write_partitioned(rows, path, S.DAY_PARTITIONS, dynamic=True)
+    filled = {r[0] for r in rows.select("order_date").distinct().collect()}
+    empty_partitions(rows, path, S.DAY_PARTITIONS,
+                     [(d and d.year, d and d.month, d and d.day) for d in dates if d not in filled])
 
 
 def upsert_by_business_date(spark: SparkSession, raw_orders: DataFrame, statuses: DataFrame,
                             path: str, ctx: RunContext) -> None:
-    """Bring the table at ``path`` up to date with ``raw_orders`` (all rows landed so far)."""
-    arrival_mark = raw_orders.agg(F.max("landed_at").alias("max_landed_at")).collect()
-    if ctx.full_refresh or not table_exists(spark, path):
-        write_partitioned(current_by_business_date(raw_orders, statuses), path, S.DAY_PARTITIONS,
-                          dynamic=False)
+    """Bring the table at ``path`` up to date with ``raw_orders`` (all rows landed so far).
+
+    How far rows have been loaded is stored beside the table, once its rows are.
+    """
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    state_path = f"{folder}/_marks/{name}.json"
+    state = {} if ctx.full_refresh else read_state(spark, state_path) or {}
+    newest = raw_orders.agg(F.max("landed_at")).first()[0]
+    current = current_by_business_date(raw_orders, statuses)
+    if "landed_until" not in state:
+        write_state(spark, state_path, {})
+        write_partitioned(current, path, S.DAY_PARTITIONS, dynamic=False)
     else:
         stored = read_layer(spark, path, S.SILVER_ORDERS_BY_DATE)
         cutoff = mark_values(high_water_mark(stored, "updated_at", ctx.lookback_days))
-        landed = spark.read.parquet(f"{path}/{ARRIVAL_MARK}").first()["max_landed_at"]
         is_changed = F.col("updated_at") >= ts_literal(cutoff["floored_cutoff"])
-        if landed is not None:
-            is_changed = is_changed | (F.col("landed_at") > ts_literal(landed))
-        current = affected_dates_rewrite(raw_orders, stored, statuses, is_changed)
-        if current is None:
-            write_partitioned(current_by_business_date(raw_orders, statuses), path,
-                              S.DAY_PARTITIONS, dynamic=False)
-        else:
-            write_partitioned(current, path, S.DAY_PARTITIONS, dynamic=True)
-    spark.createDataFrame(arrival_mark, "max_landed_at timestamp_ntz").coalesce(1).write.mode(
-        "overwrite").parquet(f"{path}/{ARRIVAL_MARK}")
+        until = state["landed_until"]
+        arrived = F.lit(True) if until is None else F.col("landed_at") > ts_literal(dt.datetime.fromisoformat(until))
+        rewrite_dates(current, path, affected_dates(raw_orders, stored, is_changed | arrived))
+    write_state(spark, state_path, {"landed_until": newest and newest.isoformat()})
 
 
 def business_date_upsert(spark: SparkSession, base_dir: str,

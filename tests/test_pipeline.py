@@ -8,7 +8,8 @@ from lakelayers.context import RunContext
 from lakelayers.functions import ts_literal
 from lakelayers.plans import builds, checks, runs
 from lakelayers.plans import expected_sql as R
-from lakelayers.plans.pipeline import Inputs, Warehouse, refresh
+from lakelayers.plans import layers as L
+from lakelayers.plans.pipeline import Inputs, Warehouse, greatest_change, observe_changes, refresh
 from lakelayers.session import new_work_dir
 from lakelayers.sources.readers import Sources
 from oracle import assert_same
@@ -95,9 +96,27 @@ def test_partition_profile_rows(spark, sf0001):
     assert prof.where(F.col("bytes") <= 0).count() == 0
 
 
+def test_shares_of_partitions(spark):
+    profile = spark.createDataFrame(
+        [("a", 2024, 1, 1, 3, 10), ("a", 2024, 1, 2, 1, 30), ("b", None, None, None, 5, 7)],
+        "table_name string, year int, month int, day int, row_count long, bytes long")
+    rows = {(r["table_name"], r["day"]): r[5:7] + r[8:] for r in runs.with_shares(profile).collect()}
+    assert rows == {("a", 1): (0.75, 0.75, 0.25, 0.75), ("a", 2): (0.25, 0.75, 0.75, 0.75),
+                    ("b", None): (1.0, 1.0, 1.0, 1.0)}
+
+
+def test_marks_are_observed_while_a_mart_is_written(spark, sf0001):
+    ctx = RunContext()
+    src = Sources(spark, sf0001)
+    frame, seen = observe_changes(builds.silver_orders_frame(src, ctx))
+    wh = Warehouse(spark, new_work_dir(spark, "test-marks"))
+    wh.write("gold_daily_sales", L.gold_daily_sales(frame, ctx, deduplicate=False), dynamic=False)
+    newest = builds.silver_orders_frame(src, ctx).agg(F.max("updated_at")).first()[0]
+    assert newest is not None and greatest_change(seen) == newest
+
+
 def test_daily_replay_resumes_and_matches_set_wise_replay(spark, sf0001):
     from lakelayers.plans import audits
-    from lakelayers.plans import layers as L
     src = Sources(spark, sf0001)
     first, last = dt.date(2022, 1, 2), dt.date(2022, 1, 16)
     raw = src.raw_orders().where(F.col("updated_at").isNotNull())

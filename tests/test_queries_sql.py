@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakelayers.plans import analytics, audits, checks, reports, runs, upsert
+from lakelayers.plans import analytics, audits, checks, primitives, reports, runs, upsert
 from lakelayers.plans import expected_sql as R
 from oracle import assert_same
 
@@ -22,6 +22,8 @@ CASES = {
                                  R.AGGREGATE_RECONCILIATION_SQL),
     "migration_acceptance": (reports.migration_acceptance, R.MIGRATION_ACCEPTANCE_SQL),
     "legacy_fact_diff": (reports.legacy_fact_diff, R.LEGACY_FACT_DIFF_SQL),
+    "daily_revenue_signoff": (reports.daily_revenue_signoff, R.DAILY_REVENUE_SIGNOFF_SQL),
+    "cohort_retention": (analytics.cohort_retention, R.COHORT_RETENTION_SQL),
     "high_water_mark": (audits.high_water_mark, R.HIGH_WATER_MARK_SQL),
     "incremental_filter": (audits.incremental_filter, R.INCREMENTAL_FILTER_SQL),
     "affected_partition_reload": (audits.affected_partition_reload,
@@ -69,7 +71,27 @@ def test_refresh_consistency_matches_sql(spark, sf001):
 # Queries whose answers depend on versions that move an order to another
 # business date or carry no readable date, on the odd tables.
 @pytest.mark.parametrize("name", ["revenue_trend", "migration_acceptance",
-                                  "business_date_upsert", "change_age_profile"])
+                                  "business_date_upsert", "change_age_profile",
+                                  "daily_revenue_signoff", "cohort_retention"])
 def test_query_matches_sql_on_odd_rows(spark, odd, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, odd), odd, sql)
+
+
+# Reports that promise an order: what they are sorted by, and whether it falls.
+SORTED = {
+    "recent_load_audit": (reports.recent_load_audit, ["year", "month", "day"], True),
+    "layer_key_delta": (reports.layer_key_delta, ["day"], False),
+    "revenue_trend": (reports.revenue_trend, ["order_date"], True),
+    "aggregate_reconciliation": (reports.aggregate_reconciliation, ["gap_pct"], True),
+    "ordered_report": (primitives.ordered_report, ["revenue"], True),
+}
+
+
+@pytest.mark.parametrize("name", list(SORTED))
+def test_report_is_sorted(spark, sf001, name):
+    fn, columns, falling = SORTED[name]
+    keys = [tuple(r[c] for c in columns) for r in fn(spark, sf001).collect()]
+    keys = [k for k in keys if None not in k]
+    assert len(set(keys)) > 1
+    assert keys == sorted(keys, reverse=falling)

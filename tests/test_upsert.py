@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakelayers.context import RunContext
-from lakelayers.plans.upsert import affected_dates_rewrite, upsert_by_business_date
+from lakelayers.plans import upsert
+from lakelayers.plans.upsert import affected_dates, upsert_by_business_date
 from lakelayers.session import new_work_dir
 from lakelayers.sources import schemas as S
 from lakelayers.sources.readers import read_layer
@@ -44,14 +46,14 @@ def _statuses(spark):
 
 def _first_load(spark):
     path = f"{new_work_dir(spark, 'upsert-test')}/orders_by_date"
-    upsert_by_business_date(spark, _raw(spark, FIRST), _statuses(spark), path, RunContext())
+    upsert_by_business_date(spark, _raw(spark, FIRST), _statuses(spark), path, RunContext(full_refresh=False))
     return path
 
 
 def _after_second_run(spark, second):
     path = _first_load(spark)
     upsert_by_business_date(spark, _raw(spark, FIRST + second), _statuses(spark), path,
-                            RunContext())
+                            RunContext(full_refresh=False))
     stored = read_layer(spark, path, S.SILVER_ORDERS_BY_DATE)
     return stored.count(), {(r["order_id"], r["order_date"]) for r in stored.collect()}
 
@@ -63,16 +65,49 @@ def test_moved_order_leaves_its_old_date(spark):
                     (3, dt.date(2024, 1, 1)), (4, dt.date(2024, 1, 2)), (5, None)}
 
 
-def test_moves_that_keep_every_date_rewrite_only_dates(spark):
+def test_affected_dates_are_those_of_changed_rows_and_their_orders(spark):
     stored = read_layer(spark, _first_load(spark), S.SILVER_ORDERS_BY_DATE)
     changed = F.col("updated_at") >= F.lit(T(2024, 2, 1))
-    current = affected_dates_rewrite(_raw(spark, FIRST + SECOND_KEEPS_DATES), stored,
-                                     _statuses(spark), changed)
-    assert current is not None
-    # Dates 1 to 3 January and the null date are rewritten, with every order on them.
-    assert {(r["order_id"], r["order_date"]) for r in current.collect()} == {
-        (1, dt.date(2024, 1, 3)), (2, dt.date(2024, 1, 2)), (3, dt.date(2024, 1, 1)),
-        (4, dt.date(2024, 1, 2)), (5, None)}
+    raw = _raw(spark, FIRST + SECOND_KEEPS_DATES)
+    assert set(affected_dates(raw, stored, changed)) == {
+        dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3), None}
+    assert set(affected_dates(_raw(spark, FIRST + SECOND_EMPTIES_A_DATE), stored, changed)) == {
+        dt.date(2024, 1, 2), dt.date(2024, 1, 5)}
+
+
+def _files(spark, path):
+    rows = (spark.read.parquet(path).select("order_id", F.col("_metadata.file_path").alias("file")))
+    return {r["order_id"]: r["file"] for r in rows.collect()}
+
+
+def test_other_dates_keep_their_files_when_a_date_empties(spark):
+    path = _first_load(spark)
+    before = _files(spark, path)
+    upsert_by_business_date(spark, _raw(spark, FIRST + SECOND_EMPTIES_A_DATE), _statuses(spark), path,
+                            RunContext(full_refresh=False, lookback_days=0))
+    after = _files(spark, path)
+    assert {k for k in before if before[k] != after[k]} == {2}
+
+
+def test_stopped_runs_are_made_good(spark, monkeypatch):
+    path = f"{new_work_dir(spark, 'upsert-test')}/orders_by_date"
+    raw = _raw(spark, FIRST + SECOND_EMPTIES_A_DATE)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(upsert, "write_partitioned", stop)
+        upsert_by_business_date(spark, _raw(spark, FIRST), _statuses(spark), path, RunContext(full_refresh=False))
+    upsert_by_business_date(spark, _raw(spark, FIRST), _statuses(spark), path, RunContext(full_refresh=False))
+    # The moved order is written to its new date, but the run stops before its old date is emptied.
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(upsert, "empty_partitions", stop)
+        upsert_by_business_date(spark, raw, _statuses(spark), path, RunContext(full_refresh=False))
+    upsert_by_business_date(spark, raw, _statuses(spark), path, RunContext(full_refresh=False))
+    stored = read_layer(spark, path, S.SILVER_ORDERS_BY_DATE).collect()
+    assert sorted(r["order_id"] for r in stored) == [1, 2, 3, 4, 5]
+    assert {r["order_date"] for r in stored if r["order_id"] == 2} == {dt.date(2024, 1, 5)}
 
 
 def test_date_emptied_by_a_move_is_rewritten(spark):
