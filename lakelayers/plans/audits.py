@@ -182,14 +182,16 @@ def landing_day_marks(df: DataFrame) -> DataFrame:
     return per_day.select("landed_day", F.max("_day_max").over(w).alias("mark_before"))
 
 
-def rows_with_run_marks(df: DataFrame, runs_from: dt.date, runs_to: dt.date) -> DataFrame:
+def rows_with_run_marks(df: DataFrame, runs_from: dt.date, runs_to: dt.date | None) -> DataFrame:
     """Rows seen by daily runs at each midnight in [runs_from, runs_to], with the mark they meet.
 
+    Without ``runs_to``, runs go on until every row has been seen.
+
     The first run loads all earlier arrivals into an empty target (no mark);
     each later run loads the previous day's arrivals. Rows landing after the
     last run are not returned.
     """
-    seen = df.where(F.col("landed_at") < ts_literal(runs_to))
+    seen = df if runs_to is None else df.where(F.col("landed_at") < ts_literal(runs_to))
     marks = small_side(landing_day_marks(seen))
     with_day = seen.withColumn("landed_day", F.to_date("landed_at"))
     joined = with_day.join(marks, "landed_day", "left")
@@ -210,7 +212,7 @@ def loaded_by_daily_runs(df: DataFrame, runs_from: dt.date, runs_to: dt.date,
 
 
 def lookback_sizing(spark: SparkSession, base_dir: str, runs_from: dt.date = RUNS_FROM,
-                    runs_to: dt.date = RUNS_TO) -> DataFrame:
+                    runs_to: dt.date | None = None) -> DataFrame:
     """Smallest whole-day lookback under which daily runs miss no raw row, per table."""
     src = Sources(spark, base_dir)
     day_us = 86_400_000_000

@@ -326,13 +326,13 @@ SELECT CAST(date_trunc('month', d) AS DATE) AS month_start,
 FROM a GROUP BY 1, 2"""
 
 
-def _run_marks(table: str) -> str:
+def _run_marks(table: str, seen: str = "t.landed_at < TIMESTAMP '2026-03-01'") -> str:
     """Rows seen by daily runs, with the mark each meets (greatest earlier change time)."""
     return f"""
 SELECT t.*, CASE WHEN CAST(t.landed_at AS DATE) >= DATE '2022-01-02' THEN (
          SELECT max(p.updated_at) FROM {table} p
          WHERE p.landed_at < CAST(CAST(t.landed_at AS DATE) AS TIMESTAMP)) END AS run_mark
-FROM {table} t WHERE t.landed_at < TIMESTAMP '2026-03-01'"""
+FROM {table} t WHERE {seen}"""
 
 
 LOOKBACK_SIZING_SQL = f"""
@@ -341,13 +341,13 @@ SELECT 'raw_orders' AS table_name,
             THEN ceil(epoch_us(run_mark - updated_at) / 86400e6) ELSE 0 END), 0) AS INTEGER)
          AS min_lookback_days,
        count(*) FILTER (WHERE updated_at < run_mark - INTERVAL 3 DAY) AS missed_at_3
-FROM ({_run_marks('raw_orders')}) WHERE updated_at IS NOT NULL
+FROM ({_run_marks('raw_orders', 'true')}) WHERE updated_at IS NOT NULL
 UNION ALL
 SELECT 'raw_customers',
        CAST(coalesce(max(CASE WHEN run_mark > updated_at
             THEN ceil(epoch_us(run_mark - updated_at) / 86400e6) ELSE 0 END), 0) AS INTEGER),
        count(*) FILTER (WHERE updated_at < run_mark - INTERVAL 3 DAY)
-FROM ({_run_marks('raw_customers')}) WHERE updated_at IS NOT NULL"""
+FROM ({_run_marks('raw_customers', 'true')}) WHERE updated_at IS NOT NULL"""
 
 _REPLAY_LOADED = f"""
 SELECT {_RAW_COLS} FROM ({_run_marks('raw_orders')})
