@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import functools
 import os
 
 import numpy as np
@@ -17,6 +18,10 @@ from lakelayers.llm.textarrays import with_results
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Matches remembered in a process, and their greatest length.
 REMEMBERED, SHORT = 400_000, 40
+# Pairs of tokens of which a process remembers whether they fit.
+PAIRS = 1 << 18
+# Above every rank.
+NEVER = 1 << 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,7 +42,8 @@ class Encoder(dict):
         super().__init__()
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=0)
-        self._fits: dict[int, bool] = {}
+        self._halves: dict[int, tuple[int, int]] = {}
+        self._known_fits = functools.lru_cache(PAIRS)(self.fits)
 
     def __reduce__(self):
         return Encoder, (self.ranks,)
@@ -53,31 +59,51 @@ class Encoder(dict):
             self[match] = packed
         return packed
 
-    def merged(self, data: bytes) -> list[int]:
-        """The encoding by its definition: join the neighbours of lowest rank as long as any can be joined."""
+    def merged(self, data: bytes, below: int = NEVER) -> list[int]:
+        """The encoding by its definition: join the neighbours of lowest rank as long as any of a rank below this can be joined."""
         parts = [data[k:k + 1] for k in range(len(data))]
         while len(parts) > 1:
-            rank, k = min((self.ranks.get(a + b, 1 << 40), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 40:
+            rank, k = min((self.ranks.get(a + b, NEVER), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank >= below:
                 break
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
         return [self.ranks[p] for p in parts]
 
-    def fits(self, before: int, token: int) -> bool:
-        """Whether token may follow the token before (-1: none) in an encoding."""
-        pair_id = (before + 1 << 32) | token
-        known = self._fits.get(pair_id)
+    def halves(self, token: int) -> tuple[int, int]:
+        """The two tokens that are joined last to make this one; it must have several bytes."""
+        known = self._halves.get(token)
         if known is None:
-            if len(self._fits) >= 1_000_000:
-                self._fits.clear()
-            pair = [token] if before < 0 else [before, token]
-            known = self._fits[pair_id] = self.merged(b"".join(self.tokens[t] for t in pair)) == pair
+            known = self._halves[token] = tuple(self.merged(self.tokens[token], token))
         return known
 
+    def fits(self, before: int, token: int) -> bool:
+        """Whether token may follow the token before (-1: none) in an encoding.
+
+        Both are taken apart again, what was joined last first. The tokens that meet at their
+        border must at no time be joined before one of them is joined with its other neighbour.
+        Of equal ranks, the left pair is joined first.
+        """
+        if before < 0:
+            return True
+        tokens, find = self.tokens, self.ranks.get
+        left, right, left_ends, right_ends = before, token, NEVER, NEVER
+        while True:
+            rank = find(tokens[left] + tokens[right], NEVER)
+            if rank < left_ends and rank <= right_ends:
+                return False
+            if left > right:
+                if len(tokens[left]) == 1:
+                    return True
+                left_ends, left = left, self.halves(left)[1]
+            else:
+                if len(tokens[right]) == 1:
+                    return True
+                right_ends, right = right, self.halves(right)[0]
+
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of each prefix of data, the empty one (-1) first; known: those of its first prefixes."""
         last = list(known or [-1])
-        find, fits = self.ranks.get, self.fits
+        find, fits = self.ranks.get, self._known_fits
         for end in range(len(last), len(data) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = find(data[start:end])
