@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.functions.dates import floor_to_day, month_start, ts_literal
+from lakelayers.functions.dates import floor_to_day, ts_literal
 
 # Mark of an empty target: every row is newer than this.
 EMPTY_TARGET_MARK = dt.datetime(1900, 1, 1)
@@ -77,20 +77,6 @@ def affected_partition_reload(df: DataFrame, business_date: str, cutoff: dt.date
     return df.join(changed, df[business_date].eqNullSafe(changed["_changed_date"]), "left_semi")
 
 
-def window_months(business_dates: DataFrame, date_col: str, newest_stored: dt.date | None,
-                  lookback_days: int = 3) -> DataFrame:
-    """Months with rows from ``month_start(newest stored date - lookback)`` onward.
-
-    This is the classic recompute window: it follows the newest business
-    date, so a change to an older month is not recomputed.
-    """
-    months = business_dates.select(month_start(date_col).alias("month_start")).distinct()
-    if newest_stored is None:
-        return months.where(F.col("month_start").isNotNull())
-    start = (newest_stored - dt.timedelta(days=lookback_days)).replace(day=1)
-    return months.where(F.col("month_start") >= F.lit(start))
-
-
-def changed_months(changed_rows: DataFrame, date_col: str) -> DataFrame:
-    """Months (null included) of the business dates of changed rows."""
-    return changed_rows.select(month_start(date_col).alias("month_start")).distinct()
+def window_start(newest_stored: dt.date | None, lookback_days: int = 3) -> dt.date:
+    """First day of the month of the newest stored date minus the lookback; without one, of 1900-01-01 minus it."""
+    return ((newest_stored or dt.date(1900, 1, 1)) - dt.timedelta(days=lookback_days)).replace(day=1)

@@ -488,6 +488,19 @@ INCREMENTAL_REFRESH_RUN_SQL = _with(
     silver_orders=SILVER_ORDERS_SQL.replace("FROM raw_orders", "FROM loaded")) + f"""
 SELECT order_date, {DAILY_MEASURES} FROM silver_orders GROUP BY order_date"""
 
+# Dates of both marts; the newer rows count from the month of the stored mart's newest date less 3 days on.
+WINDOWED_GOLD_REFRESH_SQL = _with(
+    early=f"SELECT {_RAW_COLS} FROM raw_orders WHERE landed_at < TIMESTAMP '2024-07-01'",
+    before=SILVER_ORDERS_SQL.replace("FROM raw_orders", "FROM early"),
+    after=SILVER_ORDERS_SQL,
+    win="""SELECT CAST(date_trunc('month', coalesce(max(order_date), DATE '1900-01-01') - INTERVAL 3 DAY) AS DATE)
+           AS begins FROM before""") + f"""
+SELECT order_date, {DAILY_MEASURES}, false AS recomputed FROM before
+WHERE order_date IS NULL OR order_date < (SELECT begins FROM win) GROUP BY order_date
+UNION ALL
+SELECT order_date, {DAILY_MEASURES}, true AS recomputed FROM after
+WHERE order_date >= (SELECT begins FROM win) GROUP BY order_date"""
+
 # Landing batches split at each 1st of month from 2022-02-01 to 2025-04-01, then the rest.
 _MONTHLY_LOADED = f"""
 WITH b AS (SELECT *, CASE WHEN landed_at < TIMESTAMP '2022-02-01' THEN NULL

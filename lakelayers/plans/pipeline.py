@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.context import RunContext
 from lakelayers.functions.dates import month_start, ts_literal
-from lakelayers.operators.incremental import incremental_filter
+from lakelayers.operators.incremental import incremental_filter, window_start
 from lakelayers.plans import layers as L
 from lakelayers.session import apply_runtime_conf
 from lakelayers.sources import schemas as S
@@ -61,6 +61,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Partitions that the last write of each table stored rows in.
+        self.partitions_written: dict[str, int] = {}
         apply_runtime_conf(spark)
 
     def path(self, table: str) -> str:
@@ -101,7 +103,9 @@ class Warehouse:
         if not dynamic:
             self.set_marks(table, None)
         schema, parts = S.LAYER_TABLES[table]
-        metrics = [F.count(F.lit(1)).alias("rows")]
+        # Partitions are days or months, so their set is bounded by the calendar.
+        metrics = [F.count(F.lit(1)).alias("rows"),
+                   F.size(F.collect_set(F.struct(*parts))).alias("partitions")]
         if "updated_at" in S.columns(schema):
             metrics.append(F.max("updated_at").alias("max_updated_at"))
         month = F.make_date("year", "month", F.lit(1))
@@ -115,7 +119,8 @@ class Warehouse:
         except Py4JJavaError:
             # No metrics are reported when nothing was written; the previous
             # mark then stays, which only makes the next cutoff earlier.
-            found = {"rows": 0, "max_updated_at": None}
+            found = {"rows": 0, "partitions": 0, "max_updated_at": None}
+        self.partitions_written[table] = found["partitions"]
         emptied = [(m and m.year, m and m.month) for k, m in enumerate(months or [])
                    if not found.get(f"month_{k}")]
         empty_partitions(df.select(*S.columns(schema)), self.path(table), parts, emptied)
@@ -260,14 +265,12 @@ def refresh(spark: SparkSession, inputs: Inputs, root: str, ctx: RunContext,
     """Refresh the chosen layers in dependency order; return per-table write statistics.
 
     Result columns: ``table_name``, ``rows_stored`` (rows now in the table)
-    and ``partitions_written`` (partitions this run replaced). Without
+    and ``partitions_written`` (partitions this run stored rows in). Without
     ``statistics`` nothing is returned, and the tables aren't listed again.
     """
     wh = Warehouse(spark, root)
-    started = dt.datetime.now(dt.timezone.utc)
     chosen = [t for t in TABLE_LAYER if TABLE_LAYER[t] in layers
               and (tables is None or t in tables)]
-    written: list[str] = []
     for layer in LAYERS:
         for table in [t for t in chosen if TABLE_LAYER[t] == layer]:
             guarded = table in guarded_tables
@@ -278,24 +281,35 @@ def refresh(spark: SparkSession, inputs: Inputs, root: str, ctx: RunContext,
                 _refresh_silver(wh, table, inputs.order_statuses, ctx, guarded)
             else:
                 _refresh_gold(wh, table, ctx, guarded)
-            written.append(table)
         if stop_on_failed_checks and any(TABLE_LAYER[t] == layer for t in chosen):
             failed = layer_checks(wh, layer).where(~F.col("passed")).count()
             if failed:
                 break
-    return run_statistics(wh, written, started) if statistics else None
-
-
-def run_statistics(wh: Warehouse, tables: list[str], since: dt.datetime) -> DataFrame:
-    rows = []
-    for table in tables:
-        st = wh.stats(table)
-        rows.append(st.agg(
-            F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("rows_stored"),
-            F.count_if(F.col("last_written") >= F.lit(since)).cast("long")
-            .alias("partitions_written"))
-            .select(F.lit(table).alias("table_name"), "rows_stored", "partitions_written"))
+    return run_statistics(wh) if statistics else None
+
+
+def run_statistics(wh: Warehouse) -> DataFrame:
+    """(table_name, rows_stored, partitions_written) of the tables written through wh."""
+    rows = [wh.read(table).agg(F.count(F.lit(1)).alias("rows_stored"))
+            .select(F.lit(table).alias("table_name"), "rows_stored",
+                    F.lit(partitions).cast("long").alias("partitions_written"))
+            for table, partitions in wh.partitions_written.items()]
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def refresh_newest_months(wh: Warehouse, silver_orders: DataFrame, ctx: RunContext) -> dt.date:
+    """Recompute the daily mart from the month of its newest date, less the lookback, on; return that month's first day.
+
+    Cheaper than a refresh of every month with a changed order, but older months keep what they
+    had. The mart's mark stays as it is, so that a later ordinary refresh makes them good.
+    """
+    stored = wh.read("gold_daily_sales")
+    start = window_start(stored.agg(F.max("order_date")).first()[0], ctx.lookback_days)
+    inside = F.col("order_date") >= F.lit(start)
+    months = [r[0] for r in stored.where(inside).select(month_start("order_date")).distinct().collect()]
+    wh.write("gold_daily_sales", L.gold_daily_sales(silver_orders, ctx, deduplicate=False).where(inside),
+             dynamic=True, months=months)
+    return start

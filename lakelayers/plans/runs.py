@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from lakelayers.context import RunContext
 from lakelayers.functions.dates import ts_literal
+from lakelayers.plans import layers as L
 from lakelayers.plans.pipeline import (
-    LAYERS, ORDER_TABLES, TABLE_LAYER, Inputs, Warehouse, refresh,
+    LAYERS, ORDER_TABLES, TABLE_LAYER, Inputs, Warehouse, greatest_change, observe_changes, refresh,
+    refresh_newest_months,
 )
 from lakelayers.session import new_work_dir
 from lakelayers.sources import schemas as S
@@ -170,6 +172,27 @@ def compare_daily_sales(incremental: DataFrame, full: DataFrame) -> DataFrame:
         F.col("i_revenue").alias("revenue_incremental"), F.col("f_revenue").alias("revenue_full"))
 
 
+def windowed_gold_refresh(spark: SparkSession, base_dir: str, split: dt.datetime = DEFAULT_SPLIT,
+                          lookback_days: int = 3) -> DataFrame:
+    """Daily mart built from rows landed before ``split``, then recomputed over all rows in its newest months only.
+
+    ``recomputed`` tells the dates from the window's start on; the others are as first stored.
+    """
+    src, ctx = Sources(spark, base_dir), RunContext(lookback_days=lookback_days)
+
+    def silver_orders(before: dt.datetime | None) -> DataFrame:
+        inputs = inputs_landed_before(src, before)
+        return L.silver_orders(L.bronze_orders(inputs.raw_orders, ctx), inputs.order_statuses)
+
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    first, seen = observe_changes(silver_orders(split))
+    wh.write("gold_daily_sales", L.gold_daily_sales(first, ctx, deduplicate=False), dynamic=False)
+    wh.set_marks("gold_daily_sales", {"silver_orders": greatest_change(seen)})
+    start = refresh_newest_months(wh, silver_orders(None), ctx)
+    recomputed = F.coalesce(F.col("order_date") >= F.lit(start), F.lit(False))
+    return wh.read("gold_daily_sales").select("order_date", *MEASURES, recomputed.alias("recomputed"))
+
+
 def partition_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and stored bytes per partition of each layer table after a full refresh."""
     wh = full_refresh_warehouse(spark, base_dir)

@@ -9,7 +9,9 @@ from lakelayers.functions import ts_literal
 from lakelayers.plans import builds, checks, runs
 from lakelayers.plans import expected_sql as R
 from lakelayers.plans import layers as L
-from lakelayers.plans.pipeline import Inputs, Warehouse, greatest_change, observe_changes, refresh
+from lakelayers.plans.pipeline import (
+    Inputs, Warehouse, greatest_change, observe_changes, refresh, refresh_newest_months,
+)
 from lakelayers.session import new_work_dir
 from lakelayers.sources.readers import Sources
 from oracle import assert_same
@@ -64,6 +66,37 @@ def test_incremental_runs_lose_no_row_of_a_rewritten_day(spark, sf0001):
     assert_same(gold, sf0001, sql, BUSINESS_GOLD)
 
 
+def test_partitions_written_by_each_run(spark, sf0001):
+    src = Sources(spark, sf0001)
+    root = new_work_dir(spark, "test-wh")
+    inputs = Inputs(src.raw_orders(), src.raw_customers(), src.order_statuses())
+    first, second = ({r["table_name"]: r["partitions_written"] for r in refresh(
+        spark, inputs, root, RunContext(full_refresh=full), tables=("bronze_orders",)).collect()} for full in (True, False))
+    days = {r[0] for r in src.raw_orders().select(F.to_date("updated_at")).distinct().collect()}
+    newest = max(d for d in days if d is not None)
+    assert first == {"bronze_orders": len(days)}
+    assert second == {"bronze_orders": sum(d is not None and (newest - d).days <= 3 for d in days)}
+
+
+def test_window_empties_dates_and_keeps_older_ones(spark):
+    """Made-up orders: one leaves the newest month, one in an old month changes."""
+    ctx, wh = RunContext(), Warehouse(spark, new_work_dir(spark, "test-wh"))
+
+    def silver(*rows):
+        return spark.createDataFrame(
+            [(o, "c", dt.date.fromisoformat(d) if d else None, a, "VALIDE") for o, d, a in rows],
+            "order_id string, customer_id string, order_date date, amount int, status_code string"
+        ).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+
+    wh.write("gold_daily_sales", L.gold_daily_sales(silver(
+        ("a", "2024-01-05", 1), ("b", "2024-03-02", 2), ("c", "2024-02-10", 3), ("d", None, 4)), ctx, deduplicate=False), dynamic=False)
+    start = refresh_newest_months(wh, silver(
+        ("a", "2024-01-05", 9), ("b", "2024-04-02", 2), ("c", "2024-02-11", 3), ("d", None, 8)), ctx)
+    assert start == dt.date(2024, 2, 1)
+    got = {str(r["order_date"]): int(r["revenue"]) for r in wh.read("gold_daily_sales").collect()}
+    assert got == {"2024-01-05": 1, "2024-02-11": 3, "2024-04-02": 2, "None": 4}
+
+
 def test_stop_after_failing_layer_and_resume(spark, sf0001):
     src = Sources(spark, sf0001)
     root = new_work_dir(spark, "test-wh3")

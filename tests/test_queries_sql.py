@@ -52,6 +52,7 @@ CASES = {
     "unknown_status_codes": (analytics.unknown_status_codes, R.UNKNOWN_STATUS_CODES_SQL),
     "silver_rejects": (analytics.silver_rejects, R.SILVER_REJECTS_SQL),
     "incremental_refresh_run": (runs.incremental_refresh_run, R.INCREMENTAL_REFRESH_RUN_SQL),
+    "windowed_gold_refresh": (runs.windowed_gold_refresh, R.WINDOWED_GOLD_REFRESH_SQL),
     "business_date_upsert": (upsert.business_date_upsert, R.BUSINESS_DATE_UPSERT_SQL),
 }
 
