@@ -18,6 +18,8 @@ from lakelayers.llm.textarrays import with_results
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Matches remembered in a process, and their greatest length.
 REMEMBERED, SHORT = 400_000, 40
+# Characters of the texts that are encoded together; a longer text is encoded alone and whole.
+TOGETHER = 4_000_000
 # Pairs of tokens of which a process remembers whether they fit.
 PAIRS = 1 << 18
 # Above every rank.
@@ -41,7 +43,8 @@ class Encoder(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks), default=0)
+        # The rank of each token, and -1 for what tokens only end with.
+        self._endings = {token[k:]: -1 for token in ranks for k in range(1, len(token))} | ranks
         self._halves: dict[int, tuple[int, int]] = {}
         self._known_fits = functools.lru_cache(PAIRS)(self.fits)
 
@@ -103,13 +106,14 @@ class Encoder(dict):
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of each prefix of data, the empty one (-1) first; known: those of its first prefixes."""
         last = list(known or [-1])
-        find, fits = self.ranks.get, self._known_fits
+        find, fits = self._endings.get, self._known_fits
         for end in range(len(last), len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = find(data[start:end])
-                if token is not None and fits(last[start], token):
-                    last.append(token)
-                    break
+            start, tokens = end - 1, []
+            while start >= 0 and (token := find(data[start:end])) is not None:
+                if token >= 0:
+                    tokens.append((last[start], token))
+                start -= 1
+            last.append(next(token for before, token in reversed(tokens) if fits(before, token)))
         return last
 
     def ids(self, data: bytes, last: list[int]) -> list[int]:
@@ -122,6 +126,19 @@ class Encoder(dict):
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, SPLIT.findall(text)))
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The encodings of texts. New matches are taken in order, and each goes on from the prefix that it shares with the last."""
+        split = [SPLIT.findall(text) for text in texts]
+        if len(self) > REMEMBERED:
+            self.clear()
+        data, last = b"", [-1]
+        for match in sorted({m for matches in split for m in matches if m not in self and len(m) <= SHORT}):
+            before, data = data, match.encode()
+            same = next((k for k, (a, b) in enumerate(zip(before, data)) if a != b), min(len(before), len(data)))
+            last = self.last_tokens(data, last[:same + 1])
+            self[match] = np.array(self.ids(data, last), "<u4").tobytes()
+        return [b"".join(map(self.__getitem__, matches)) for matches in split]
+
     def edited(self, text: str, ids: bytes, new: str) -> bytes:
         """The encoding of new, an edited form of text with the encoding ids, made anew only near the edit."""
         same = len(os.path.commonprefix([text, new]))
@@ -149,8 +166,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], drop: tuple[str, ...] = ())
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     def compute(batch: pa.RecordBatch) -> list:
-        one = shared.value
-        return [pa.array((one.encode(x.as_py() or "") for x in batch.column("text")), pa.binary())]
+        out, texts, size = [], [], 0
+        for x in batch.column("text"):
+            texts.append(x.as_py() or "")
+            size += len(texts[-1])
+            if size > TOGETHER:
+                out += shared.value.encode_all(texts)
+                texts, size = [], 0
+        return [pa.array(out + shared.value.encode_all(texts), pa.binary())]
 
     return with_results(docs, compute, "ids binary", drop)
 
