@@ -25,13 +25,44 @@ def _passages(text: str) -> Column:
                        lambda x: F.struct(x["level"].alias("level"), F.sha2(x["words"], 256).alias("hash"), F.length(x["words"]).alias("size")))
 
 
+def _levels(passages: Column) -> Column:
+    """(level, hash) of all that a message has at each level, its own text first."""
+    said = lambda level: F.transform(F.filter(passages, lambda x: x["level"] == level), lambda x: x["hash"])
+    return F.transform(F.array_sort(F.array_distinct(F.transform(passages, lambda x: x["level"]))),
+                       lambda level: F.struct(level.alias("level"), F.sha2(F.array_join(said(level), " "), 256).alias("hash")))
+
+
+def _clues(first: int) -> Column:
+    """(level, weight, hash, size) of what tells which message has its own text at level first.
+
+    A message's clues from level 0 and those from level 1 of a reply that quotes it are the same.
+    By weight: 3 is a text with what it quotes, the more levels the larger; 2 a passage
+    with all of the next level; 1 a text alone; 0 a passage alone.
+    """
+    clue = lambda level, weight, hash_, size: F.struct(level.cast("int").alias("level"), F.lit(weight).alias("weight"), hash_.alias("hash"), size.cast("long").alias("size"))
+    joined = lambda *parts: F.sha2(F.concat_ws(" ", *parts), 256)
+    last = lambda done: F.get(done, F.size(done) - 1)
+    texts = F.aggregate(F.filter("levels", lambda x: x["level"] >= first), F.array().cast("array<string>"),
+                        lambda done, x: F.array_append(done, joined(last(done), (x["level"] - first).cast("string"), x["hash"])),
+                        lambda done: F.when(F.size(done) > 0, F.array_append(done, joined(last(done), F.lit("end")))).otherwise(done))
+    parts = F.filter("passages", lambda x: x["level"] >= 1 if first else x["level"] == 0)
+    following = lambda x: F.array_join(F.transform(F.filter("levels", lambda y: y["level"] == x["level"] + 1), lambda y: y["hash"]), "")
+    return F.concat(F.transform(F.slice(texts, 1, 1), lambda x: clue(F.lit(first), 1, x, F.lit(1))),
+                    F.transform(F.slice(texts, 2, 1 << 30), lambda x, k: clue(F.lit(first), 3, x, k)),
+                    F.transform(parts, lambda x: clue(x["level"], 2, joined(x["hash"], F.lit("before"), following(x)), x["size"])),
+                    F.transform(parts, lambda x: clue(x["level"], 0, x["hash"], x["size"])))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """(message_id, thread_id, parent_id, depth, text) of every message (message_id, sent, text).
 
-    Each line of a message is a passage, at the level of its > marks. A quoted passage belongs to
-    the first message, by sent and then message_id, that has it as its own text. The parent is the
-    earlier message that wrote most of what a message quotes at level 1, counted in characters; if
-    none of it is found, of what it quotes at the next level, and so on (ties: the later message).
+    Each line of a message is a passage, at the level of its > marks. The parent is the earlier
+    message whose own text is what a message quotes at level 1, and which itself quotes what
+    follows at the next levels, as many of them as possible: so equal turns of several conversations are
+    told apart. Where no message has that text and quotes the next level, the parent is the one that wrote most of the
+    quoted passages, counted in characters: at level 1 if any is found there, else at the next
+    level, and so on; a message that quotes the same counts first (ties: the later message). Of messages that agree in all
+    this, the first by sent and then message_id is taken.
     thread_id is the message at the beginning of the chain of parents and depth the number of
     steps to it, so that rows sorted by thread_id, depth, sent and message_id read in reply order. text is what the
     message itself says, without quotations.
@@ -43,13 +74,13 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     order = F.struct("sent", "message_id")
     read = stored(messages.where("message_id is not null").groupBy("message_id").agg(F.min(F.struct("sent", "text")).alias("m"))
                   .select("message_id", "m.sent", F.coalesce("m.text", F.lit("")).alias("text"))
-                  .withColumn("passages", _passages("text")), "messages")
-    each = read.select("message_id", "sent", F.explode("passages").alias("p")).select("message_id", "sent", "p.*")
-    # One author for each passage, so a common one makes no more rows than there are quotations.
-    authors = each.where("level = 0").groupBy("hash").agg(F.min(order).alias("author"))
-    quoted = each.where("level > 0").join(authors, "hash").where(F.col("author") < order)
-    voices = quoted.groupBy("message_id", "level", "author").agg(F.sum("size").alias("size"))
-    parents = voices.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "size", "author"))["author"]["message_id"].alias("parent_id"))
+                  .withColumn("passages", _passages("text")).withColumn("levels", _levels(F.col("passages"))), "messages")
+    clues = lambda first: read.select("message_id", "sent", F.explode(_clues(first)).alias("c")).select("message_id", "sent", "c.*")
+    # One author for each clue, so a common one makes no more rows than there are quotations.
+    authors = clues(0).groupBy("weight", "hash").agg(F.min(order).alias("author"))
+    quoted = clues(1).join(authors, ["weight", "hash"]).where(F.col("author") < order)
+    voices = quoted.groupBy("message_id", "level", "weight", "author").agg(F.when(F.col("weight") == 3, F.max("size")).otherwise(F.sum("size")).alias("size"))
+    parents = voices.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "weight", "size", "author"))["author"]["message_id"].alias("parent_id"))
 
     linked = stored(read.select("message_id").join(parents, "message_id", "left"), "parents")
     # up: the farthest ancestor that a message knows, depth steps away. Each round doubles the

@@ -23,6 +23,19 @@ def test_reply_order(spark):
     assert got["i"][0] == "i" and len(got) == 10
 
 
+def test_equal_turns_of_several_conversations(spark):
+    rows = []
+    for c in "abc":
+        turns = [f"Question {c}?", "Yes.", "ok", "ok", f"Bye {c}"]
+        for k, turn in enumerate(turns):
+            quoted = [">" * (k - j) + " " + turns[j] for j in range(k)]
+            rows.append((f"{c}{k}", k, "\n".join([*quoted, turn]), None))
+    # Only part of the second turn is quoted, and another message consists of just that part.
+    rows += [("d0", 0, "Shall I?", None), ("d1", 1, "> Shall I?\nYes.\nBut not today.", None), ("d2", 2, ">> Shall I?\n> Yes.\nWell.", None)]
+    got = {r["message_id"]: (r["thread_id"], r["parent_id"]) for r in link_quotations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {m: (m[0] + "0", f"{m[0]}{k - 1}" if k else None) for m, k, *_ in rows}
+
+
 def test_long_chain(spark):
     rows = [(f"m{k}", k, (f"> line {k - 1}\n" if k else "") + f"line {k}", None) for k in range(70)]
     got = link_quotations(spark.createDataFrame(rows, SCHEMA)).collect()
