@@ -25,12 +25,17 @@ FOUND = re.compile(r"""
         (?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9]))
       | (?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])|[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9]))
       | (?P<social>[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-]))
-      | (?P<card>[0-9](?:[ -]?[0-9]){12,18}(?![0-9]))
       | (?P<phone>\([0-9]{3}\)[ ]?[0-9]{3}-[0-9]{4}(?![0-9]))
     )
+  | (?:(?<![0-9A-Za-z.+-])|(?<=[0-9]-))(?P<card>[0-9](?:[ -]?[0-9]){12,18}(?![0-9]))
   | (?P<international>(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9]))
 """, re.X)
 
+# Card numbers as they are printed: undivided, or in groups of 4 or of 4, 6 and the rest.
+PRINTED = re.compile(r"[2-6][0-9]{3}(?P<gap>[ -]?)(?:[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{1,4}(?:(?P=gap)[0-9]{1,3})??|[0-9]{6}(?P=gap)[0-9]{4,5})(?![0-9])")
+# The rest of a group of digits that begins no value; the next group may begin one.
+PASSED = re.compile("[0-9]*")
+
 # Every value has one of these; most texts have none.
 SIGN = re.compile("[0-9@]|AKIA")
 
@@ -117,11 +122,49 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return _like(text, key, kind, (_DIGITS,))
 
 
+def _valid_card(text: str) -> bool:
+    digits = re.sub("[^0-9]", "", text)
+    return len(digits) >= 13 and _check_digit(digits[:-1]) == digits[-1]
+
+
+def _printed_card(text: str, start: int) -> int | None:
+    """The end of the card number in printed form that begins at start."""
+    m = PRINTED.match(text, start)
+    return m.end() if m and _valid_card(m[0]) else None
+
+
+def _card_end(text: str, start: int, end: int) -> int | None:
+    """The end of the card number that begins a run of digits, which may hold other numbers too."""
+    if found := _printed_card(text, start):
+        return found
+    gaps = [k for k in range(start, end) if text[k] in " -"]
+    if any(_printed_card(text, k + 1) for k in gaps):
+        return None
+    return next((k for k in (end, *reversed(gaps)) if _valid_card(text[start:k])), None)
+
+
+def replaced(text: str, key: bytes) -> tuple[str, int]:
+    """text with its personal values replaced, and their number."""
+    out, done, at, count = [], 0, 0, 0
+    while m := FOUND.search(text, at):
+        start, end = m.span()
+        if m.lastgroup == "card":
+            end = _card_end(text, start, end)
+        new = end and _cached(m.lastgroup, text[start:end], key)
+        if new is None:
+            at = PASSED.match(text, start + 1).end() if m.lastgroup in ("card", "international") else m.end()
+            continue
+        out += text[done:start], new
+        done = at = end
+        count += 1
+    return "".join([*out, text[done:]]), count
+
+
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """docs with personal values in text replaced, and n_replaced, their number.
 
     These are e-mail addresses (their domain stays), telephone, payment card and social security numbers,
-    IP addresses, dates, access keys and hexadecimal secrets. Card numbers must have the right check digit, dates must
+    IP addresses, dates, access keys and hexadecimal secrets. Card numbers must have the right check digit, and are found beside other numbers too; dates must
     exist and lie in 1900 to 2099, parts of IP addresses be 255 at most; others stay as they are. The
     pseudonym of a value has its format, is valid again, and is the same in every document, so
     documents stay linked; no two values of a format share one. Who has the key can turn them
@@ -130,15 +173,9 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> list:
         texts, counts = [], []
         for text in batch.column("text").to_pylist():
-            done = []
-
-            def found(m: re.Match) -> str:
-                new = _cached(m.lastgroup, m[0], key)
-                done.append(new is not None)
-                return m[0] if new is None else new
-
-            texts.append(FOUND.sub(found, text) if text and SIGN.search(text) else text)
-            counts.append(sum(done))
+            new, count = replaced(text, key) if text and SIGN.search(text) else (text, 0)
+            texts.append(new)
+            counts.append(count)
         return [pa.array(texts, pa.string()), pa.array(counts, pa.int64())]
 
     kept = [c for c in docs.columns if c.lower() != "n_replaced"]
