@@ -25,7 +25,11 @@ FOUND = re.compile(r"""
         (?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9]))
       | (?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])|[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9]))
       | (?P<social>[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-]))
-      | (?P<phone>\([0-9]{3}\)[ ]?[0-9]{3}-[0-9]{4}(?![0-9]))
+      | (?P<phone>(?:
+            (?:1[ .-])?(?:\([0-9]{3}\)[ ]?|[0-9]{3}(?P<x>[ .-]))[0-9]{3}(?(x)(?P=x)|[ .-])[0-9]{4}
+          | 0[1-9](?P<y>[ .-])[0-9]{2}(?:(?P=y)[0-9]{2}){3}
+          | (?=\(?0(?:[ /)-]{0,2}[0-9]){8,10}(?![0-9]))(?:\(0[1-9][0-9]{0,3}\)[ ]?|0[1-9][0-9]{0,3}[ /-])[0-9]{3,8}(?:[ -][0-9]{2,4}){0,2}
+        )(?![0-9]|[.-][0-9]))
     )
   | (?:(?<![0-9A-Za-z.+-])|(?<=[0-9]-))(?P<card>[0-9](?:[ -]?[0-9]){12,18}(?![0-9]))
   | (?P<international>(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9]))
@@ -100,14 +104,19 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
             return None
         return ".".join(map(str, permuted(int.from_bytes(bytes(parts)), 1 << 32, key, kind).to_bytes(4)))
     if kind == "date":
-        style = "%Y-%m-%d" if text[4] == "-" else "%d/%m/%Y"
+        # Month first only where the day can't be: those dates are permuted among themselves.
+        month_first = text[2] == "/" and int(text[3:5]) > 12
+        style = "%Y-%m-%d" if text[4] == "-" else "%m/%d/%Y" if month_first else "%d/%m/%Y"
         try:
-            day = dt.datetime.strptime(text, style).toordinal()
+            day = dt.datetime.strptime(text, style).date()
         except ValueError:
             return None
-        if not FIRST_DAY <= day <= LAST_DAY:
+        if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
             return None
-        return dt.date.fromordinal(FIRST_DAY + permuted(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, kind)).strftime(style)
+        while True:
+            day = dt.date.fromordinal(FIRST_DAY + permuted(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, kind))
+            if day.day > 12 or not month_first:
+                return day.strftime(style)
     digits = re.sub("[^0-9]", "", text)
     if kind == "card":
         if _check_digit(digits[:-1]) != digits[-1]:
@@ -163,7 +172,7 @@ def replaced(text: str, key: bytes) -> tuple[str, int]:
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """docs with personal values in text replaced, and n_replaced, their number.
 
-    These are e-mail addresses (their domain stays), telephone, payment card and social security numbers,
+    These are e-mail addresses (their domain stays), telephone (with country code, or national in groups), payment card and social security numbers,
     IP addresses, dates, access keys and hexadecimal secrets. Card numbers must have the right check digit, and are found beside other numbers too; dates must
     exist and lie in 1900 to 2099, parts of IP addresses be 255 at most; others stay as they are. The
     pseudonym of a value has its format, is valid again, and is the same in every document, so
