@@ -12,8 +12,7 @@ from lakelayers.llm.textarrays import mix, unit_chunks
 # An n-gram packs ORDER characters of BITS bits: the last one lowest, 0 for the gap between words.
 # A context reaches back to the gap before the word; what lies before it is 0 too.
 ORDER, BITS = 5, 12
-# A model keeps one n-gram for each slot of this many hash bits, the most frequent one; the others'
-# probability comes from shorter n-grams. That bounds a model whatever the size of the corpus.
+# A model keeps every n-gram. An index by this many hash bits, or more for large models, finds most of them at once.
 SLOT_BITS = 21
 
 # Letters beyond the first 2,048 characters share as many codes.
@@ -40,7 +39,7 @@ def grams(units: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _counted(batches):
-    """(label, gram, slot, n) of a partition's texts, added up before they are shuffled."""
+    """(label, gram, n) of a partition's texts, added up before they are shuffled."""
     held: dict[int, list] = {}
     size = 0
 
@@ -52,8 +51,7 @@ def _counted(batches):
 
     def rows():
         for label, [(gram, n)] in held.items():
-            slot = (mix(gram) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), label, np.int32)), pa.array(gram.view(np.int64)), pa.array(slot), pa.array(n)], names=["label", "gram", "slot", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), label, np.int32)), pa.array(gram.view(np.int64)), pa.array(n)], names=["label", "gram", "n"])
 
     for batch in batches:
         label = batch.column("label").to_numpy(zero_copy_only=False)
@@ -115,13 +113,17 @@ class Model:
         hashes, values = self.tables[-1][:2]
         if not len(hashes):
             return np.full((len(packed), self.labels), -BITS * np.log(2), np.float32)
+        shift = np.uint64(64 - max(SLOT_BITS, len(hashes).bit_length() + 1))
         if self._slots is None:
-            self._slots = np.zeros(1 << SLOT_BITS, np.int32)
-            self._slots[hashes >> np.uint64(64 - SLOT_BITS)] = np.arange(len(hashes))
+            self._slots = np.zeros(1 << 64 - int(shift), np.int32)
+            self._slots[hashes >> shift] = np.arange(len(hashes))
         wanted = mix(packed)
-        at = self._slots[wanted >> np.uint64(64 - SLOT_BITS)]
+        at = self._slots[wanted >> shift]
         out = values[at]
-        missing = np.flatnonzero(hashes[at] != wanted)
+        other = np.flatnonzero(hashes[at] != wanted)
+        # Of n-grams that share a slot, the index has the last one.
+        out[other], known = self._found(0, packed[other], ORDER)
+        missing = other[~known]
         out[missing] = self._shorter(packed[missing], ORDER)
         return out
 
@@ -145,12 +147,13 @@ class Model:
 
 
 def fit(docs: DataFrame, labels: int, shared: bool = False) -> Model:
-    """The model of docs (label int from 0, text), counted over all of them."""
-    counts = docs.select("label", "text").mapInArrow(_counted, "label int, gram long, slot int, n long")
-    kept = (counts.groupBy("slot", "gram", "label").agg(F.sum("n").alias("n"))
-            .groupBy("slot", "gram").agg(F.sum("n").alias("total"), *(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(labels)))
-            .groupBy("slot").agg(F.max(F.struct("total", "gram", *(f"n{k}" for k in range(labels)))).alias("most"))
-            .select("most.gram", *(f"most.n{k}" for k in range(labels))).toArrow())
+    """The model of docs (label int from 0, text), counted over all of them.
+
+    The driver and each worker hold all distinct n-grams, with a number for each label.
+    """
+    counts = docs.select("label", "text").mapInArrow(_counted, "label int, gram long, n long")
+    kept = (counts.groupBy("gram").agg(*(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(labels)))
+            .toArrow())
     if not kept.num_rows:
         return Model(np.zeros(0, np.uint64), np.zeros((0, labels)))
     return Model(kept.column("gram").to_numpy().view(np.uint64), np.stack([kept.column(f"n{k}").to_numpy() for k in range(labels)], axis=1), shared)

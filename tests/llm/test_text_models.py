@@ -2,10 +2,14 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from lakelayers.llm import kneser_ney
 from lakelayers.llm.language import identify, learn_languages
 from lakelayers.llm.quality import quality
+from lakelayers.llm.textarrays import unit_chunks
 from lakelayers.llm.toxicity import toxicity
 
 PARTS = {"xx": ["ka", "ro", "mi", "tu", "na"], "yy": ["sch", "ung", "ein", "ver", "lich"], "ру": ["ва", "ост", "ни", "пре", "ко"]}
@@ -27,6 +31,16 @@ def test_languages(spark):
     assert not any(got[2000 + k]["accepted"] for k in (0, 1, 2, 4, 6)) and all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_every_n_gram_is_kept(spark):
+    pick = random.Random(4)
+    texts = [" ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(500)) for _ in range(80)]
+    model = kneser_ney.fit(spark.createDataFrame([(k % 2, t) for k, t in enumerate(texts)], "label int, text string"), 2)
+    packed = np.unique(np.concatenate([kneser_ney.grams(units, bounds)[0] for _, units, bounds in unit_chunks(pa.array(texts))]))
+    assert len(model.tables[-1][0]) == len(packed) > 100_000
+    hashes, values = model.tables[-1][:2]
+    assert (model.log_probabilities(packed) == values[np.searchsorted(hashes, kneser_ney.mix(packed))]).all()
+
+
 def test_nothing_learned(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     got = identify(spark.createDataFrame([(1, "ka ro")], "doc_id long, text string"), learn_languages(none)).collect()
