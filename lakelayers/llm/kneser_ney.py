@@ -20,9 +20,20 @@ _LETTERS = np.array([ord(low) if len(low := chr(u).lower()) == 1 and chr(u).isal
 _LETTERS = np.where(_LETTERS >= 2048, 2048 + _LETTERS % 2048, _LETTERS).astype(np.uint64)
 
 
+def _rare_letters(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The codes of characters beyond U+FFFF, given as surrogate pairs; they share those of other rare letters."""
+    points, at = np.unique(0x10000 + ((high.astype(np.int64) & 0x3FF) << 10) + (low & 0x3FF), return_inverse=True)
+    return np.array([2048 + ord(chr(u).lower()) % 2048 if chr(u).isalpha() else 0 for u in points.tolist()], np.uint64)[at]
+
+
 def grams(units: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An n-gram for each letter and word end of the texts, and each text's bounds in them."""
-    codes = np.insert(_LETTERS[units], bounds[1:], 0)  # a gap after each text
+    codes = _LETTERS[units]
+    pairs = np.flatnonzero((units & 0xFC00) == 0xD800)
+    if len(pairs):
+        codes[pairs + 1] = _rare_letters(units[pairs], units[pairs + 1])
+        codes, bounds = np.delete(codes, pairs), bounds - np.searchsorted(pairs, bounds)
+    codes = np.insert(codes, bounds[1:], 0)  # a gap after each text
     bounds = bounds + np.arange(len(bounds))
     keep = codes > 0
     keep[1:] |= keep[:-1]

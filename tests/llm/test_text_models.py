@@ -41,6 +41,17 @@ def test_every_n_gram_is_kept(spark):
     assert (model.log_probabilities(packed) == values[np.searchsorted(hashes, kneser_ney.mix(packed))]).all()
 
 
+def test_letters_beyond_the_first_plane():
+    adlam = "\U0001E900\U0001E901 \U0001E922"
+    (_, units, bounds), = unit_chunks(pa.array(["ka", adlam, "\U0001F600", "ro\U0001F600mi", ""]))
+    packed, ends = kneser_ney.grams(units, bounds)
+    assert np.diff(ends).tolist() == [3, 5, 0, 6, 0]
+    # Capital and small letters are the same.
+    assert packed[3] == packed[6] > 2048
+    (_, units, bounds), = unit_chunks(pa.array(["ro mi"]))
+    assert (kneser_ney.grams(units, bounds)[0] == packed[8:]).all()
+
+
 def test_nothing_learned(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     got = identify(spark.createDataFrame([(1, "ka ro")], "doc_id long, text string"), learn_languages(none)).collect()
