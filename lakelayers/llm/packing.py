@@ -5,46 +5,58 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakelayers.llm.byte_pairs import SPLIT, read_ranks
+
 CAPACITY = 1024
 # The id after each document's own.
 END_ID = 0
 # Documents are packed together until they have so many ids; what a task holds is bounded by that and its longest text.
 GROUP_IDS = 4_000_000
-# Distinct words whose ids a Python process keeps.
-REMEMBERED = 400_000
+# White space of such a length is encoded apart: the pattern's matching can't take it.
+_LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
+
+class TokenIds:
+    """Token ids of texts; what makes them is built once in each process."""
 
-# Tokens never reach over the place before a blank that a word follows.
-_WORD = re.compile(r"(?= \S)")
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
 
+    def __reduce__(self):
+        return TokenIds, (self.ranks,)
 
-class _Words(dict):
-    """The packed ids of words, each with the white space before it, made by a tokenizer when they are first met."""
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
 
-    def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        # The names of special tokens are ordinary text in a document.
-        self.tokenizer.encode_special_tokens = True
-        self.end = np.array([END_ID], "<u4").tobytes()
+    @cached_property
+    def split(self) -> tiktoken.Encoding:
+        return self._encoding(SPLIT.pattern)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        return self._encoding("(?s).+")
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _WORD.split(text))) + self.end
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of text, and the one that ends a document."""
+        parts, begin = [], 0
+        for blanks in _LONG_BLANKS.finditer(text) if len(text) >= 100_000 else ():
+            # The last blank belongs to the word after it, if there is one.
+            end = blanks.end() - (blanks.end() < len(text))
+            parts += [self.split.encode_to_numpy(text[begin:blanks.start()], disallowed_special=()),
+                      self.unsplit.encode_to_numpy(text[blanks.start():end], disallowed_special=())]
+            begin = end
+        parts += [self.split.encode_to_numpy(text[begin:], disallowed_special=()), [END_ID]]
+        return np.concatenate(parts).astype("<u4")
 
 
 def harmonic_layout(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
@@ -108,10 +120,10 @@ def harmonic_layout(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, ...
     return tuple(x[by_start] for x in pieces)
 
 
-def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY) -> DataFrame:
     """The pieces of all documents of docs (doc_id, text): doc_id, start, ids, doc_tokens, sequence_id and offset.
 
-    A document's ids are those that the tokenizer (a definition in JSON) gives its whole text, then 0;
+    A document's ids are those of its whole text by the ranks of tokens, without special ones, then 0;
     doc_tokens is their number. ids holds a piece's as little-endian unsigned 32-bit numbers, start tells
     how many come before it in the document, offset how many in the sequence. Sequences have `capacity`
     ids, but for a few whose lengths are powers of two.
@@ -119,30 +131,29 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame
     Each task packs its own documents, without a shuffle. A null or empty text has one piece, the id 0;
     repeated rows are packed once each; a null doc_id is kept. Other columns of docs aren't returned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(TokenIds(ranks))
     doc_id = docs.schema["doc_id"]
     schema = T.StructType([doc_id, *T.StructType.fromDDL(
         "start long, ids binary, doc_tokens long, sequence_id long, offset long").fields])
 
-    def laid_out(owners: list, texts: list[bytes], first: int) -> tuple[pa.RecordBatch, int]:
-        lengths = np.array([len(t) // 4 for t in texts], np.int64)
+    def laid_out(owners: list, texts: list[np.ndarray], first: int) -> tuple[pa.RecordBatch, int]:
+        lengths = np.array([len(t) for t in texts], np.int64)
         text, start, length, sequence, offset = harmonic_layout(lengths, capacity)
         # The pieces of a document follow each other, so all ids lie in one buffer in their order.
         places = np.concatenate([[0], np.cumsum(4 * length)]).astype(np.int64)
-        ids = pa.Array.from_buffers(pa.large_binary(), len(length), [None, pa.py_buffer(places), pa.py_buffer(b"".join(texts))])
+        ids = pa.Array.from_buffers(pa.large_binary(), len(length), [None, pa.py_buffer(places), pa.py_buffer(np.concatenate(texts))])
         return pa.RecordBatch.from_arrays(
             [pa.concat_arrays(owners).take(pa.array(text)), pa.array(start), ids.cast(pa.binary()), pa.array(lengths[text]),
              pa.array(first + sequence), pa.array(offset)], names=schema.names), first + int(sequence.max(initial=-1)) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(shared.value)
         # Numbers of sequences are unique, as those of each task begin at its own place.
         first, owners, texts, held = TaskContext.get().partitionId() << 40, [], [], 0
         for batch in batches:
             begin = 0
             for row, text in enumerate(batch.column("text")):
-                texts.append(words.encode(text.as_py() or ""))
-                held += len(texts[-1]) // 4
+                texts.append(shared.value.ids(text.as_py() or ""))
+                held += len(texts[-1])
                 if held >= GROUP_IDS:
                     owners.append(batch.column("doc_id")[begin:row + 1])
                     out, first = laid_out(owners, texts, first)
@@ -156,15 +167,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def read_tokenizer(path: str) -> str:
-    """The definition of a tokenizer in a JSON file."""
-    with open(path, encoding="utf-8") as file:
-        return file.read()
-
-
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1,024 ids; a checksum stands for the ids of each piece."""
-    tokenizer = read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    pieces = pack(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer)
+    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = pack(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks)
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lakelayers.llm import packing as P
+from lakelayers.llm.byte_pairs import read_ranks
 
 
 def check_layout(lengths, capacity):
@@ -48,14 +49,14 @@ def test_few_documents_are_cut():
 @pytest.mark.parametrize("group", [P.GROUP_IDS, 700])
 def test_ids_of_texts(spark, monkeypatch, group):
     monkeypatch.setattr(P, "GROUP_IDS", group)
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     pick = random.Random(5)
     parts = ["the ", "sea", "   ", "\n\n ", " 's", "'s", "Élan", "日本", "\t", "  ", "x1", "!?", " a", "<|endoftext|>", " b", " 🙂"]
-    texts = [None, "", " ", "x" * 5000, "no end " * 3000]
+    texts = [None, "", " ", "x" * 5000, "no end " * 3000, "a" + " " * 1_200_000 + "b" + "\n" * 110_000]
     texts += ["".join(pick.choice(parts) for _ in range(pick.choice([3, 40, 900]))) for _ in range(60)]
     rows = [(k, t, 1) for k, t in enumerate(texts)] + [(None, "no name", 1)]
-    got = P.pack(spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(3), P.read_tokenizer(path)).collect()
-    tokenizer = Tokenizer.from_file(path)
+    got = P.pack(spark.createDataFrame(rows, "doc_id long, text string, start int").repartition(3), read_ranks(path + ".tiktoken")).collect()
+    tokenizer = Tokenizer.from_file(path + ".json")
     tokenizer.encode_special_tokens = True
     for doc, text, _ in rows:
         pieces = sorted((r.start, r.ids) for r in got if r.doc_id == doc)
@@ -70,9 +71,9 @@ def test_ids_of_texts(spark, monkeypatch, group):
 
 
 def test_empty_table_and_repeated_rows(spark):
-    tokenizer = P.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    assert P.pack(spark.createDataFrame([], "doc_id long, text string"), tokenizer).count() == 0
-    twice = P.pack(spark.createDataFrame([(1, "same")] * 2, "doc_id long, text string"), tokenizer)
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert P.pack(spark.createDataFrame([], "doc_id long, text string"), ranks).count() == 0
+    twice = P.pack(spark.createDataFrame([(1, "same")] * 2, "doc_id long, text string"), ranks)
     assert twice.count() == 2
 
 
