@@ -39,9 +39,10 @@ def _grid_candidates(windows: np.ndarray, ends: np.ndarray, counts: np.ndarray):
     Texts lie one after another, the longest first, so that a period is tried on those long enough alone.
     """
     places, periods, held = [], [], 0
-    for q in range(1, int(counts[0]) // LEAST_PERIODS + 1):
-        long_enough = int(np.searchsorted(-counts, -LEAST_PERIODS * q, side="right"))
-        grid = windows[:ends[long_enough - 1]:q]
+    periods_tried = np.arange(1, int(counts[0]) // LEAST_PERIODS + 1)
+    long_enough = ends[np.searchsorted(-counts, -LEAST_PERIODS * periods_tried, side="right") - 1]
+    for q, end in zip(periods_tried.tolist(), long_enough.tolist()):
+        grid = windows[:end:q]
         hit = np.flatnonzero(grid[1:] == grid[:-1])
         if not len(hit):
             continue
