@@ -29,16 +29,18 @@ LAYER_OF = {"bronze_orders": "bronze", "bronze_customers": "bronze",
             "gold_daily_sales": "gold", "gold_customer_monthly": "gold"}
 
 
-def declared_checks(tables: dict[str, DataFrame], only_layer: str | None = None) -> DataFrame:
+def declared_checks(tables: dict[str, DataFrame], only_layer: str | None = None,
+                    only_table: str | None = None) -> DataFrame:
     """Failure count and pass flag of every declared check over the given tables.
 
     Not-null checks of one table share a single scan. Checks whose tables
     are not all given are skipped. ``only_layer`` keeps the checks of one
-    layer's tables.
+    layer's tables, ``only_table`` those of one table.
     """
     def wanted(table: str, *needs: str) -> bool:
         return (all(t in tables for t in (table, *needs))
-                and (only_layer is None or LAYER_OF[table] == only_layer))
+                and (only_layer is None or LAYER_OF[table] == only_layer)
+                and only_table in (None, table))
 
     parts: list[DataFrame] = []
     for table, cols in NOT_NULL.items():

@@ -711,3 +711,68 @@ SELECT CAST(updated_at AS DATE) AS day, count(*) AS rows,
        CAST({half_up("count(*) FILTER (WHERE customer_id IS NULL OR amount IS NULL) * 100",
                      "count(*)", 2)} AS DECIMAL(5,2)) AS rejected_pct
 FROM raw_orders GROUP BY 1"""
+
+# ---------------------------------------------------------------- upkeep
+
+_RAW_CUSTOMER_COLS = "customer_id, name, email, country, updated_at, landed_at"
+
+
+def _two_runs(table: str, columns: str, bounded: bool) -> str:
+    """Rows with whether a run before the split, or one after it, loads them; a bounded mark leaves later change times out."""
+    bound = " AND updated_at <= TIMESTAMP '2024-07-01'" if bounded else ""
+    return f"""
+SELECT {columns}, landed_at < TIMESTAMP '2024-07-01' OR coalesce(updated_at >= CAST(CAST((
+         SELECT coalesce(max(updated_at), TIMESTAMP '1900-01-01') FROM {table}
+         WHERE landed_at < TIMESTAMP '2024-07-01'{bound}) - INTERVAL 3 DAY AS DATE) AS TIMESTAMP), false) AS loaded
+FROM {table}"""
+
+
+CUSTOMER_KPI_REFRESH_RUN_SQL = _with(
+    loaded_orders=f"SELECT * FROM ({_two_runs('raw_orders', _RAW_COLS, True)}) WHERE loaded",
+    loaded_customers=f"SELECT * FROM ({_two_runs('raw_customers', _RAW_CUSTOMER_COLS, True)}) WHERE loaded",
+    silver_orders=SILVER_ORDERS_SQL.replace("FROM raw_orders", "FROM loaded_orders"),
+    silver_customers=SILVER_CUSTOMERS_SQL.replace("FROM raw_customers", "FROM loaded_customers"),
+    mart=GOLD_CUSTOMER_MONTHLY_SELECT) + "SELECT * EXCLUDE (year, month) FROM mart"
+
+MISSED_ROW_REPAIR_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS table_name, CAST(year(updated_at) AS INTEGER) AS year, CAST(month(updated_at) AS INTEGER) AS month,
+       CAST(day(updated_at) AS INTEGER) AS day, count(*) FILTER (WHERE NOT loaded) AS rows_missed, count(*) AS rows_stored
+FROM ({_two_runs(table, columns, False)}) GROUP BY ALL HAVING count(*) FILTER (WHERE NOT loaded) > 0"""
+    for name, table, columns in (("bronze_orders", "raw_orders", _RAW_COLS), ("bronze_customers", "raw_customers", _RAW_CUSTOMER_COLS)))
+
+CUSTOMER_ERASURE_SQL = _with(**_BOTH, inactive=INACTIVE_CUSTOMERS_SQL) + "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS table_name, count(*) AS rows_stored,
+       count(*) FILTER (WHERE customer_id IN (SELECT customer_id FROM inactive)) AS rows_erased FROM {table}"""
+    for name, table in (("bronze_customers", "raw_customers"), ("silver_customers", "silver_customers"),
+                        ("gold_customer_monthly", "gold_customer_monthly")))
+
+
+def _landed_early(sql: str) -> str:
+    for table in ("raw_orders", "raw_customers"):
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE landed_at < TIMESTAMP '2024-07-01')")
+    return sql
+
+
+REFRESH_WITH_UPSTREAM_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, {refreshed} AS refreshed, count(*) AS rows_stored "
+    f"FROM ({sql if refreshed else _landed_early(sql)})"
+    for name, refreshed, sql in (
+        ("bronze_orders", True, "SELECT 1 FROM raw_orders"), ("bronze_customers", False, "SELECT 1 FROM raw_customers"),
+        ("silver_orders", True, SILVER_ORDERS_SQL), ("silver_customers", False, SILVER_CUSTOMERS_SQL),
+        ("gold_daily_sales", True, GOLD_DAILY_SALES_SQL), ("gold_customer_monthly", False, GOLD_CUSTOMER_MONTHLY_SQL)))
+
+
+def _daily_runs(table: str) -> str:
+    """Rows with the midnight whose run first sees them, and whether it loads them."""
+    return f"""
+SELECT run_at, run_at = TIMESTAMP '2022-01-02' OR coalesce(updated_at >= CAST(CAST((
+         SELECT coalesce(max(p.updated_at), TIMESTAMP '1900-01-01') FROM {table} p
+         WHERE p.landed_at < t.run_at - INTERVAL 1 DAY) - INTERVAL 3 DAY AS DATE) AS TIMESTAMP), false) AS loaded
+FROM (SELECT *, greatest(TIMESTAMP '2022-01-02', date_trunc('day', landed_at) + INTERVAL 1 DAY) AS run_at FROM {table}) t"""
+
+
+REPLAY_PROGRESS_SQL = f"""
+SELECT run_at, count(*) FILTER (WHERE o) AS orders_landed, count(*) FILTER (WHERE o AND loaded) AS orders_loaded,
+       count(*) FILTER (WHERE NOT o) AS customers_landed, count(*) FILTER (WHERE NOT o AND loaded) AS customers_loaded
+FROM (SELECT true AS o, * FROM ({_daily_runs('raw_orders')}) UNION ALL SELECT false, * FROM ({_daily_runs('raw_customers')})
+      UNION ALL SELECT NULL, TIMESTAMP '2022-01-02', false) GROUP BY run_at"""

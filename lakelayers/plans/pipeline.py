@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,6 +45,15 @@ TABLE_LAYER = {
     "gold_daily_sales": "gold", "gold_customer_monthly": "gold",
 }
 ORDER_TABLES = ("bronze_orders", "silver_orders", "gold_daily_sales")
+# What each table is built from, in an order in which they can be refreshed.
+BUILT_FROM = {
+    "bronze_orders": (), "bronze_customers": (),
+    "silver_orders": ("bronze_orders",), "silver_customers": ("bronze_customers",),
+    "gold_daily_sales": ("silver_orders",), "gold_customer_monthly": ("silver_orders", "silver_customers"),
+}
+# Columns that tell who a customer is.
+PERSONAL_COLUMNS = {"bronze_customers": ("name", "email"), "silver_customers": ("name", "email", "email_masked"),
+                    "gold_customer_monthly": ("customer_name",)}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -61,8 +71,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Partitions that the last write of each table stored rows in.
+        # Partitions that the last write of each table stored rows in, and how many rows.
         self.partitions_written: dict[str, int] = {}
+        self.rows_written: dict[str, int] = {}
         apply_runtime_conf(spark)
 
     def path(self, table: str) -> str:
@@ -91,15 +102,41 @@ class Warehouse:
         schema, _ = S.LAYER_TABLES[table]
         return read_layer(self.spark, self.path(table), schema)
 
+    def erased_customers(self) -> DataFrame | None:
+        """Ids of the customers whose personal data no table may hold; None if there are none."""
+        state = read_state(self.spark, f"{self.root}/_erased/current.json")
+        return state and self.spark.read.schema("customer_id long").parquet(f"{self.root}/_erased/{state['version']}")
+
+    def erase_later(self, customers: DataFrame) -> None:
+        """Keep the ids in customers (customer_id): from now on, no table is written with their personal data."""
+        known = self.erased_customers()
+        ids = customers.select(F.col("customer_id").cast("long")).where("customer_id IS NOT NULL")
+        version = uuid.uuid4().hex
+        (ids if known is None else ids.union(known)).distinct().write.parquet(f"{self.root}/_erased/{version}")
+        # The list counts once it is whole.
+        write_state(self.spark, f"{self.root}/_erased/current.json", {"version": version})
+
+    def without_erased(self, table: str, df: DataFrame) -> DataFrame:
+        """df, which is to be stored in table, with nulls for the personal data of erased customers."""
+        personal = PERSONAL_COLUMNS.get(table)
+        erased = personal and self.erased_customers()
+        if not erased:
+            return df
+        marked = df.join(erased.select(F.col("customer_id").alias("_erased_id")),
+                         F.col("customer_id") == F.col("_erased_id"), "left")
+        return marked.select(*(F.when(F.col("_erased_id").isNull(), F.col(c)).alias(c) if c in personal else c
+                               for c in df.columns))
+
     def write(self, table: str, df: DataFrame, dynamic: bool,
-              months: list[dt.date | None] | None = None) -> dict:
+              months: list[dt.date | None] | None = None, as_of: dt.datetime | None = None) -> dict:
         """Write ``df`` and return metrics observed during the write itself.
 
         ``rows`` is the number of rows written and, for tables with change
         times, ``max_updated_at`` their greatest change time; no second pass
-        over the data is needed. Of ``months``, those without a row in ``df``
-        are left empty.
+        over the data is needed; change times after ``as_of`` don't count. Of
+        ``months``, those without a row in ``df`` are left empty.
         """
+        df = self.without_erased(table, df)
         if not dynamic:
             self.set_marks(table, None)
         schema, parts = S.LAYER_TABLES[table]
@@ -107,7 +144,9 @@ class Warehouse:
         metrics = [F.count(F.lit(1)).alias("rows"),
                    F.size(F.collect_set(F.struct(*parts))).alias("partitions")]
         if "updated_at" in S.columns(schema):
-            metrics.append(F.max("updated_at").alias("max_updated_at"))
+            changed = F.col("updated_at")
+            metrics.append(F.max(changed if as_of is None else F.when(changed <= ts_literal(as_of), changed))
+                           .alias("max_updated_at"))
         month = F.make_date("year", "month", F.lit(1))
         metrics += [F.count_if(month.eqNullSafe(F.lit(m).cast("date"))).alias(f"month_{k}")
                     for k, m in enumerate(months or [])]
@@ -120,12 +159,28 @@ class Warehouse:
             # No metrics are reported when nothing was written; the previous
             # mark then stays, which only makes the next cutoff earlier.
             found = {"rows": 0, "partitions": 0, "max_updated_at": None}
-        self.partitions_written[table] = found["partitions"]
+        self.partitions_written[table], self.rows_written[table] = found["partitions"], found["rows"]
         emptied = [(m and m.year, m and m.month) for k, m in enumerate(months or [])
                    if not found.get(f"month_{k}")]
         empty_partitions(df.select(*S.columns(schema)), self.path(table), parts, emptied)
         return found
 
+    def replace_partitions(self, table: str, df: DataFrame) -> None:
+        """Store rows made from the table itself in place of the partitions that they lie in.
+
+        They are kept aside first. Should the run stop halfway, finish_replacing() stores them again.
+        """
+        aside = f"{self.root}/_aside/{table}-{uuid.uuid4().hex}"
+        df.select(*S.columns(S.LAYER_TABLES[table][0])).write.parquet(aside)
+        write_state(self.spark, f"{self.root}/_aside/{table}.json", {"rows": aside})
+        self.finish_replacing(table)
+
+    def finish_replacing(self, table: str) -> None:
+        state = read_state(self.spark, f"{self.root}/_aside/{table}.json")
+        if state:
+            self.write(table, read_layer(self.spark, state["rows"], S.LAYER_TABLES[table][0]), dynamic=True)
+            write_state(self.spark, f"{self.root}/_aside/{table}.json", {})
+
     def stats(self, table: str, since: dt.datetime | None = None) -> DataFrame:
         schema, parts = S.LAYER_TABLES[table]
         return partition_stats(self.spark, self.path(table), schema, parts, since)
@@ -174,7 +229,7 @@ def _refresh_bronze(wh: Warehouse, table: str, raw: DataFrame, ctx: RunContext,
     cutoff = _cutoff(wh, table, ctx, guarded)
     rows = incremental_filter(raw, cutoff, full_refresh=cutoff is None)
     model = L.bronze_orders if table == "bronze_orders" else L.bronze_customers
-    written = wh.write(table, model(rows, ctx), dynamic=cutoff is not None)
+    written = wh.write(table, model(rows, ctx), dynamic=cutoff is not None, as_of=ctx.as_of)
     _store_self_mark(wh, table, cutoff, written)
 
 
@@ -185,7 +240,7 @@ def _refresh_silver(wh: Warehouse, table: str, statuses: DataFrame, ctx: RunCont
     rows = incremental_filter(wh.read(source), cutoff, full_refresh=cutoff is None,
                               day_partitioned=True)
     df = L.silver_orders(rows, statuses) if table == "silver_orders" else L.silver_customers(rows)
-    written = wh.write(table, df, dynamic=cutoff is not None)
+    written = wh.write(table, df, dynamic=cutoff is not None, as_of=ctx.as_of)
     _store_self_mark(wh, table, cutoff, written)
 
 
@@ -195,62 +250,78 @@ def _since(mark: dt.datetime | None, lookback_days: int) -> dt.datetime:
     return dt.datetime(cut.year, cut.month, cut.day)
 
 
-def affected_order_months(silver_orders: DataFrame, since: dt.datetime,
-                          changed_customers: DataFrame | None = None) -> list[dt.date | None]:
-    """Months (None: undated) of every version of the orders changed at or after ``since``.
+def months_to_recompute(order_versions: DataFrame, changed_orders: DataFrame,
+                        changed_customers: DataFrame | None = None) -> list[dt.date | None]:
+    """Months (None: undated) of every version of changed orders.
 
     An order's business date may differ between versions, so the months its
     older versions sit in are affected too. With ``changed_customers``, so is
     every month in which one of these ordered. The result is bounded by the
     calendar.
     """
-    changed = F.coalesce(F.col("updated_at") >= ts_literal(since), F.lit(False))
-    month = F.struct(month_start("order_date").alias("month_start"))
-    per_order = (silver_orders.groupBy("order_id")
-                 .agg(F.max(changed).alias("changed"), F.collect_set(month).alias("months"))
-                 .where("changed").select(F.explode("months.month_start").alias("month_start")))
+    month = month_start("order_date").alias("month_start")
+    months = order_versions.join(changed_orders, "order_id", "left_semi").select(month)
     if changed_customers is not None:
-        per_order = per_order.union(silver_orders.join(changed_customers, "customer_id", "left_semi")
-                                    .select(month_start("order_date")))
-    return [r[0] for r in per_order.distinct().collect()]
+        months = months.union(order_versions.join(changed_customers, "customer_id", "left_semi").select(month))
+    return [r[0] for r in months.distinct().collect()]
 
 
 def current_orders_in_months(silver_orders: DataFrame,
                              months: list[dt.date | None]) -> DataFrame:
     """Current version of each order whose current business date falls in ``months``.
 
-    Versions are chosen over the whole history of every order, never from
-    the versions inside the months alone.
+    Only orders with some version in these months are looked at, but over
+    their whole history: versions are never chosen from the months alone.
     """
     month = month_start("order_date")
     inside = F.coalesce(month.isin([m for m in months if m is not None]), F.lit(False))
-    return L.current_orders(silver_orders).where(inside | month.isNull() if None in months else inside)
+    if None in months:
+        inside = inside | month.isNull()
+    candidates = silver_orders.where(inside).select("order_id").distinct()
+    return L.current_orders(silver_orders.join(candidates, "order_id", "left_semi")).where(inside)
 
 
-def _refresh_gold(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) -> None:
+def recompute_months(wh: Warehouse, table: str, months: list[dt.date | None] | None, ctx: RunContext) -> None:
+    """Store a Gold mart anew from Silver: all of it, or only the given months."""
     orders = wh.read("silver_orders")
-    customers = wh.read("silver_customers") if table == "gold_customer_monthly" else None
+    current = L.current_orders(orders) if months is None else current_orders_in_months(orders, months)
+    if table == "gold_daily_sales":
+        df = L.gold_daily_sales(current, ctx, deduplicate=False)
+    else:
+        df = L.gold_customer_monthly(current, L.current_customers(wh.read("silver_customers")), ctx, deduplicate=False)
+    wh.write(table, df, dynamic=months is not None, months=months)
+
+
+def _refresh_gold(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) -> None:
     marks = None if ctx.full_refresh and not guarded else wh.marks(table)
     months = None
     if marks is not None:
-        changed = None
-        if customers is not None:
+        changed_customers = None
+        if table == "gold_customer_monthly":
             since = _since(marks.get("silver_customers"), ctx.lookback_days)
-            changed = incremental_filter(customers, since, day_partitioned=True).select("customer_id").distinct()
-        months = affected_order_months(orders, _since(marks.get("silver_orders"), ctx.lookback_days), changed)
+            changed_customers = incremental_filter(wh.read("silver_customers"), since, day_partitioned=True).select("customer_id")
+        # Bronze holds every version; Silver may have dropped the one that an order's old month was known from.
+        versions = wh.read("bronze_orders" if wh.exists("bronze_orders") else "silver_orders")
+        since = _since(marks.get("silver_orders"), ctx.lookback_days)
+        changed_orders = incremental_filter(versions, since, day_partitioned=True).select("order_id")
+        months = months_to_recompute(versions, changed_orders, changed_customers)
     # The inputs' marks are taken before the write: a rerun recomputes from the same point.
-    sources = ["silver_orders"] if customers is None else ["silver_orders", "silver_customers"]
-    new_marks = {name: (wh.marks(name) or {}).get(SELF_MARK) for name in sources}
-    current = L.current_orders(orders) if months is None else current_orders_in_months(orders, months)
-    if customers is None:
-        df = L.gold_daily_sales(current, ctx, deduplicate=False)
-    else:
-        df = L.gold_customer_monthly(current, L.current_customers(customers), ctx,
-                                     deduplicate=False)
-    wh.write(table, df, dynamic=months is not None, months=months)
+    new_marks = {name: (wh.marks(name) or {}).get(SELF_MARK) for name in BUILT_FROM[table]}
+    recompute_months(wh, table, months, ctx)
     wh.set_marks(table, new_marks)
 
 
+def refresh_table(wh: Warehouse, table: str, inputs: Inputs, ctx: RunContext, guarded: bool = False) -> None:
+    """Refresh one table from those it is built from, fully or by changes as ctx says."""
+    if TABLE_LAYER[table] == "bronze":
+        raw = inputs.raw_orders if table == "bronze_orders" else inputs.raw_customers
+        _refresh_bronze(wh, table, raw, ctx, guarded)
+    elif TABLE_LAYER[table] == "silver":
+        _refresh_silver(wh, table, inputs.order_statuses, ctx, guarded)
+    else:
+        _refresh_gold(wh, table, ctx, guarded)
+
+
 def layer_checks(wh: Warehouse, layer: str) -> DataFrame:
     """The declared checks of one layer's tables, as a failure report."""
     from lakelayers.plans.checks import declared_checks
@@ -273,14 +344,7 @@ def refresh(spark: SparkSession, inputs: Inputs, root: str, ctx: RunContext,
               and (tables is None or t in tables)]
     for layer in LAYERS:
         for table in [t for t in chosen if TABLE_LAYER[t] == layer]:
-            guarded = table in guarded_tables
-            if layer == "bronze":
-                raw = inputs.raw_orders if table == "bronze_orders" else inputs.raw_customers
-                _refresh_bronze(wh, table, raw, ctx, guarded)
-            elif layer == "silver":
-                _refresh_silver(wh, table, inputs.order_statuses, ctx, guarded)
-            else:
-                _refresh_gold(wh, table, ctx, guarded)
+            refresh_table(wh, table, inputs, ctx, guarded=table in guarded_tables)
         if stop_on_failed_checks and any(TABLE_LAYER[t] == layer for t in chosen):
             failed = layer_checks(wh, layer).where(~F.col("passed")).count()
             if failed:
