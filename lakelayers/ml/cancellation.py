@@ -93,10 +93,15 @@ FEATURES_PREFIX = "f_"
 
 def train_and_score(features: DataFrame, labels: DataFrame, train_before: dt.date,
                     seed: int = 7) -> DataFrame:
-    """Fit on orders dated before ``train_before``; score every labelled order."""
+    """Fit on orders dated before ``train_before``; score every labelled order.
+
+    Without an order to learn from, every score is 0.
+    """
     data = features.join(labels, "order_id")
     feats = [c for c in features.columns if c.startswith(FEATURES_PREFIX)]
     train = data.where(F.col("order_date") < F.lit(train_before))
+    if train.isEmpty():
+        return data.select("order_id", F.lit(0.0).alias("score"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4,

@@ -19,6 +19,8 @@ from lakelayers.plans import builds
 from lakelayers.sources.readers import Sources
 
 Z_95 = 1.96
+FORECAST = ("forecast_date date, revenue_forecast decimal(28,2), revenue_low decimal(28,2), "
+            "revenue_high decimal(28,2)")
 
 
 def calendar_features(df: DataFrame, date_col: str, origin) -> DataFrame:
@@ -37,9 +39,11 @@ def daily_revenue_forecast(spark: SparkSession, base_dir: str, horizon_days: int
 
 
 def forecast(daily: DataFrame, horizon_days: int) -> DataFrame:
-    """Forecast for the days after the last one of a series (order_date, revenue)."""
+    """Forecast for the days after the last one of a series (order_date, revenue); none for an empty series."""
     spark = daily.sparkSession
     bounds = daily.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], FORECAST)
     train = calendar_features(daily, "order_date", bounds["lo"])
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["dow", "moy"], outputCols=["dow_v", "moy_v"]),

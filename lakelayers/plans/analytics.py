@@ -210,7 +210,7 @@ def orders_with_customer_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_customers_monthly(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
-    """The ``top`` customers by revenue in each month, with their share of the month."""
+    """The ``top`` customers by revenue in each month, with their share of the month (null if its revenue is 0)."""
     gold = builds.gold_customer_monthly_frame(Sources(spark, base_dir), RunContext()).where(
         F.col("month_start").isNotNull())
     totals = gold.groupBy("month_start").agg(F.sum("revenue").alias("_total"))
@@ -220,7 +220,7 @@ def top_customers_monthly(spark: SparkSession, base_dir: str, top: int = 10) ->
                          F.row_number().over(w).alias("rank")).where(F.col("rank") <= top)
     j = ranked.join(totals, "month_start")
     return j.select("month_start", F.col("rank").cast("int"), "customer_id", "revenue",
-                    (F.col("revenue").cast("double") / F.col("_total").cast("double"))
+                    F.try_divide(F.col("revenue").cast("double"), F.col("_total").cast("double"))
                     .alias("revenue_share"))
 
 

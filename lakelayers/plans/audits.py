@@ -18,7 +18,7 @@ from lakelayers.functions import (
 )
 from lakelayers.operators.incremental import (
     affected_partition_reload as reload_dates, high_water_mark as hwm, incremental_filter as inc,
-    mark_values,
+    mark_values, window_start,
 )
 from lakelayers.operators.joins import small_side
 from lakelayers.plans import layers as L
@@ -66,16 +66,17 @@ def _changed_orders(raw: DataFrame, split: dt.datetime, lookback_days: int) -> D
     return raw.where((F.col("landed_at") >= ts_literal(split)) & (F.col("updated_at") >= since))
 
 
-def _window_months(raw: DataFrame, split: dt.datetime, lookback_days: int) -> DataFrame:
-    """Months with orders from the first of the month of (newest stored date - lookback) on."""
-    stored = L.reject_incomplete_orders(_landed_before(raw, split))
-    newest = stored.agg(F.max(parse_iso_date("order_date"))).first()[0]
-    months = (L.reject_incomplete_orders(raw)
-              .select(month_start(parse_iso_date("order_date")).alias("month_start")).distinct())
-    if newest is None:
-        return months.where(F.col("month_start").isNotNull())
-    start = (newest - dt.timedelta(days=lookback_days)).replace(day=1)
-    return months.where(F.col("month_start") >= F.lit(start))
+def _window_months(src: Sources, split: dt.datetime, lookback_days: int) -> DataFrame:
+    """Months with current orders from the first of the month of (newest stored date - lookback) on.
+
+    A mart holds each order under its current version's date only, before the split and now.
+    """
+    def current_dates(raw: DataFrame) -> DataFrame:
+        return L.silver_orders(L.bronze_orders(raw, RunContext()), src.order_statuses()).select("order_date")
+
+    newest = current_dates(_landed_before(src.raw_orders(), split)).agg(F.max("order_date")).first()[0]
+    months = current_dates(src.raw_orders()).select(month_start("order_date").alias("month_start")).distinct()
+    return months.where(F.col("month_start") >= F.lit(window_start(newest, lookback_days)))
 
 
 def month_recompute_window(spark: SparkSession, base_dir: str, split: dt.datetime = DEFAULT_SPLIT,
@@ -86,10 +87,10 @@ def month_recompute_window(spark: SparkSession, base_dir: str, split: dt.datetim
     minus the lookback. ``window``: months from the first of the month of
     the newest stored business date minus the lookback.
     """
-    raw = Sources(spark, base_dir).raw_orders()
-    changed = (_changed_orders(raw, split, lookback_days)
+    src = Sources(spark, base_dir)
+    changed = (_changed_orders(src.raw_orders(), split, lookback_days)
                .select(month_start(parse_iso_date("order_date")).alias("month_start")).distinct())
-    window = _window_months(raw, split, lookback_days)
+    window = _window_months(src, split, lookback_days)
     return (changed.select(F.lit("changed").alias("mode"), "month_start")
             .unionByName(window.select(F.lit("window").alias("mode"), "month_start")))
 
@@ -97,10 +98,10 @@ def month_recompute_window(spark: SparkSession, base_dir: str, split: dt.datetim
 def stale_gold_months(spark: SparkSession, base_dir: str, split: dt.datetime = DEFAULT_SPLIT,
                       lookback_days: int = 3) -> DataFrame:
     """Months with changed orders that the newest-date window would not recompute."""
-    raw = Sources(spark, base_dir).raw_orders()
-    changed = _changed_orders(raw, split, lookback_days).select(
+    src = Sources(spark, base_dir)
+    changed = _changed_orders(src.raw_orders(), split, lookback_days).select(
         month_start(parse_iso_date("order_date")).alias("month_start"), "order_id")
-    window = _window_months(raw, split, lookback_days).select(F.col("month_start").alias("_w"))
+    window = _window_months(src, split, lookback_days).select(F.col("month_start").alias("_w"))
     stale = changed.join(window, changed["month_start"].eqNullSafe(window["_w"]), "left_anti")
     return stale.groupBy("month_start").agg(F.count_distinct("order_id").alias("changed_orders"))
 

@@ -275,12 +275,12 @@ WHERE landed_at >= TIMESTAMP '2024-07-01'
   AND updated_at >= (SELECT coalesce(max(updated_at), TIMESTAMP '1900-01-01') - INTERVAL 3 DAY
                      FROM raw_orders WHERE landed_at < TIMESTAMP '2024-07-01'
                        AND customer_id IS NOT NULL AND amount IS NOT NULL)"""
+# The mart holds orders under the date of their current version, before the split and now.
 _WINDOW = f"""
-SELECT DISTINCT CAST(date_trunc('month', {_ISO_DATE}) AS DATE) AS month_start FROM raw_orders
-WHERE customer_id IS NOT NULL AND amount IS NOT NULL
-  AND {_ISO_DATE} >= (SELECT CAST(date_trunc('month', max({_ISO_DATE}) - INTERVAL 3 DAY) AS DATE)
-                      FROM raw_orders WHERE landed_at < TIMESTAMP '2024-07-01'
-                        AND customer_id IS NOT NULL AND amount IS NOT NULL)"""
+SELECT DISTINCT CAST(date_trunc('month', order_date) AS DATE) AS month_start FROM ({SILVER_ORDERS_SQL})
+WHERE order_date >= (SELECT CAST(date_trunc('month', coalesce(max(order_date), DATE '1900-01-01') - INTERVAL 3 DAY) AS DATE)
+                     FROM ({SILVER_ORDERS_SQL.replace(
+                         "FROM raw_orders", "FROM (SELECT * FROM raw_orders WHERE landed_at < TIMESTAMP '2024-07-01')")}))"""
 
 MONTH_RECOMPUTE_WINDOW_SQL = f"""
 SELECT DISTINCT 'changed' AS mode, month_start FROM ({_CHANGED})

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakelayers.context import RunContext
@@ -26,11 +27,19 @@ from lakelayers.functions import month_partition_columns, normalize_string
 from lakelayers.operators.dedup import deduplicate_latest, newest_first
 from lakelayers.plans import layers as L
 from lakelayers.sources import schemas as S
+from lakelayers.sources.readers import read_layer
 from lakelayers.sources.sinks import empty_partitions, table_exists, write_partitioned
 from lakelayers.streaming.ingest import landed_stream
 
 STATE_COLUMNS = ["order_id", "customer_id", "order_date", "amount", "status_code", "status_label",
                  "updated_at", "landed_at", "_amount_text", "_status_text", "year", "month"]
+STATE = T.StructType([
+    *(S.SILVER_ORDERS[c] for c in STATE_COLUMNS[:7]), T.StructField("landed_at", S.NTZ),
+    T.StructField("_amount_text", T.StringType()), T.StructField("_status_text", T.StringType()),
+    *(S.SILVER_ORDERS[c] for c in S.MONTH_PARTITIONS)])
+MART = T.StructType([f for f in S.GOLD_DAILY_SALES if f.name != "_loaded_at"])
+SPLIT_ROWS = T.StructType([*S.RAW_ORDERS, T.StructField("batch_id", T.LongType())])
+BATCH_MARKS = T.StructType([T.StructField("max_updated_at", S.NTZ), T.StructField("batch_id", T.LongType())])
 CURRENT_COLUMNS = ["order_id", "customer_id", "order_date", "amount", "status_code",
                    "status_label", "updated_at"]
 
@@ -59,6 +68,11 @@ def _staged(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that batches write to; empty while none of them had a row for it."""
+    return read_layer(spark, path, schema) if table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 class OrderState:
     """Paths of the order-state table, the daily mart and the staging area under one root."""
 
@@ -87,7 +101,7 @@ class OrderState:
             new = batch_versions(batch, self.statuses)
             months = new.select("year", "month")
             if not first:
-                stored = spark.read.parquet(self.state_path)
+                stored = _stored(spark, self.state_path, STATE)
                 months = months.union(stored.join(new.select("order_id").distinct(), "order_id", "left_semi")
                                       .select("year", "month"))
             return months.distinct()
@@ -99,7 +113,7 @@ class OrderState:
             new = batch_versions(batch, self.statuses)
             if first:
                 return deduplicate_latest(new, ["order_id"], _state_order())
-            old = spark.read.parquet(self.state_path).select(*STATE_COLUMNS)
+            old = _stored(spark, self.state_path, STATE).select(*STATE_COLUMNS)
             old = old.join(months, old["year"].eqNullSafe(months["year"])
                            & old["month"].eqNullSafe(months["month"]), "left_semi")
             return deduplicate_latest(old.unionByName(new), ["order_id"], _state_order())
@@ -116,10 +130,10 @@ class OrderState:
             empty_partitions(mart, self.mart_path, S.MONTH_PARTITIONS, emptied)
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.state_path).select(*CURRENT_COLUMNS)
+        return _stored(self.spark, self.state_path, STATE).select(*CURRENT_COLUMNS)
 
     def daily_sales(self) -> DataFrame:
-        return self.spark.read.parquet(self.mart_path).drop("year", "month")
+        return _stored(self.spark, self.mart_path, MART).drop("year", "month")
 
 
 def run_order_state(spark: SparkSession, landing_dir: str, statuses: DataFrame, root: str,
@@ -171,10 +185,7 @@ class LateQuarantine:
         self.lateness_days = lateness_days
 
     def _earlier_max(self, batch_id: int):
-        path = f"{self.root}/_batch_max"
-        if not table_exists(self.spark, path):
-            return None
-        marks = self.spark.read.parquet(path)
+        marks = _stored(self.spark, f"{self.root}/_batch_max", BATCH_MARKS)
         return marks.where(F.col("batch_id") < batch_id).agg(F.max("max_updated_at")).first()[0]
 
     def split_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -201,7 +212,7 @@ class LateQuarantine:
         write_partitioned(mark, f"{self.root}/_batch_max", ["batch_id"])
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/quarantine").select(*S.columns(S.RAW_ORDERS))
+        return _stored(self.spark, f"{self.root}/quarantine", SPLIT_ROWS).select(*S.columns(S.RAW_ORDERS))
 
 
 def run_late_quarantine(spark: SparkSession, landing_dir: str, root: str, lateness_days: int = 3,

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lakelayers.session import new_work_dir
 from lakelayers.sources import schemas as S
 from lakelayers.streaming.state import LateQuarantine, OrderState, StatusCounts
@@ -38,3 +40,18 @@ def test_first_row_is_never_late(spark):
     late = LateQuarantine(spark, new_work_dir(spark, "late"))
     late.split_batch(orders(spark, (1, "2024-01-01", DAY(1), DAY(20)), (2, "2024-01-01", DAY(19), DAY(21)), (3, "2024-01-01", DAY(2), DAY(22))), 0)
     assert [r["order_id"] for r in late.quarantine().collect()] == [3]
+
+
+def test_batches_without_a_row_to_keep(spark, sf0001):
+    """A first batch of rejected rows, and one in which nothing is late."""
+    statuses = spark.read.parquet(f"{sf0001}/order_statuses.parquet")
+    state = OrderState(spark, new_work_dir(spark, "rejected"), statuses, with_mart=True)
+    assert state.current().count() == state.daily_sales().count() == 0
+    good = orders(spark, (1, "2024-01-05", DAY(5), DAY(6)))
+    state.merge_batch(good.withColumn("customer_id", F.lit(None).cast("long")), 0)
+    assert state.current().count() == state.daily_sales().count() == 0
+    state.merge_batch(good, 1)
+    assert state.current().count() == state.daily_sales().count() == 1
+    late = LateQuarantine(spark, new_work_dir(spark, "on-time"))
+    late.split_batch(good, 0)
+    assert late.quarantine().count() == 0
