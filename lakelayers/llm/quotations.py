@@ -10,11 +10,15 @@ from lakelayers.llm.components import stored
 
 def quote_level(line: Column) -> Column:
     """How many > a line begins with, white space between them left out."""
-    return F.length(F.regexp_replace(F.regexp_extract(line, r"^(\s*>)*", 0), r"\s", ""))
+    return F.length(F.regexp_replace(F.regexp_extract(line, r"^[\s>]*", 0), "[^>]", ""))
 
 
 def unquoted(line: Column) -> Column:
-    return F.regexp_replace(line, r"^(\s*>)+ ?", "")
+    return F.regexp_replace(line, r"^[\s>]*> ?", "")
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
 
 
 def _passages(text: str) -> Column:
@@ -22,14 +26,14 @@ def _passages(text: str) -> Column:
     plain = lambda line: F.regexp_replace(F.lower(unquoted(line)), r"[^\p{L}\p{N}]+", " ")
     lines = F.transform(F.split(text, "\n"), lambda x: F.struct(quote_level(x).alias("level"), F.trim(plain(x)).alias("words")))
     return F.transform(F.filter(lines, lambda x: x["words"] != ""),
-                       lambda x: F.struct(x["level"].alias("level"), F.sha2(x["words"], 256).alias("hash"), F.length(x["words"]).alias("size")))
+                       lambda x: F.struct(x["level"].alias("level"), _digest(x["words"]).alias("hash"), F.length(x["words"]).alias("size")))
 
 
 def _levels(passages: Column) -> Column:
     """(level, hash) of all that a message has at each level, its own text first."""
-    said = lambda level: F.transform(F.filter(passages, lambda x: x["level"] == level), lambda x: x["hash"])
+    said = lambda level: F.transform(F.filter(passages, lambda x: x["level"] == level), lambda x: F.hex(x["hash"]))
     return F.transform(F.array_sort(F.array_distinct(F.transform(passages, lambda x: x["level"]))),
-                       lambda level: F.struct(level.alias("level"), F.sha2(F.array_join(said(level), " "), 256).alias("hash")))
+                       lambda level: F.struct(level.alias("level"), _digest(F.array_join(said(level), " ")).alias("hash")))
 
 
 def _clues(first: int) -> Column:
@@ -40,16 +44,16 @@ def _clues(first: int) -> Column:
     with all of the next level; 1 a text alone; 0 a passage alone.
     """
     clue = lambda level, weight, hash_, size: F.struct(level.cast("int").alias("level"), F.lit(weight).alias("weight"), hash_.alias("hash"), size.cast("long").alias("size"))
-    joined = lambda *parts: F.sha2(F.concat_ws(" ", *parts), 256)
+    joined = lambda *parts: _digest(F.concat_ws(" ", *parts))
     last = lambda done: F.get(done, F.size(done) - 1)
-    texts = F.aggregate(F.filter("levels", lambda x: x["level"] >= first), F.array().cast("array<string>"),
-                        lambda done, x: F.array_append(done, joined(last(done), (x["level"] - first).cast("string"), x["hash"])),
-                        lambda done: F.when(F.size(done) > 0, F.array_append(done, joined(last(done), F.lit("end")))).otherwise(done))
+    texts = F.aggregate(F.filter("levels", lambda x: x["level"] >= first), F.array().cast("array<binary>"),
+                        lambda done, x: F.array_append(done, joined(F.hex(last(done)), (x["level"] - first).cast("string"), F.hex(x["hash"]))),
+                        lambda done: F.when(F.size(done) > 0, F.array_append(done, joined(F.hex(last(done)), F.lit("end")))).otherwise(done))
     parts = F.filter("passages", lambda x: x["level"] >= 1 if first else x["level"] == 0)
-    following = lambda x: F.array_join(F.transform(F.filter("levels", lambda y: y["level"] == x["level"] + 1), lambda y: y["hash"]), "")
+    following = lambda x: F.array_join(F.transform(F.filter("levels", lambda y: y["level"] == x["level"] + 1), lambda y: F.hex(y["hash"])), "")
     return F.concat(F.transform(F.slice(texts, 1, 1), lambda x: clue(F.lit(first), 1, x, F.lit(1))),
                     F.transform(F.slice(texts, 2, 1 << 30), lambda x, k: clue(F.lit(first), 3, x, k)),
-                    F.transform(parts, lambda x: clue(x["level"], 2, joined(x["hash"], F.lit("before"), following(x)), x["size"])),
+                    F.transform(parts, lambda x: clue(x["level"], 2, joined(F.hex(x["hash"]), F.lit("before"), following(x)), x["size"])),
                     F.transform(parts, lambda x: clue(x["level"], 0, x["hash"], x["size"])))
 
 
@@ -75,12 +79,26 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     read = stored(messages.where("message_id is not null").groupBy("message_id").agg(F.min(F.struct("sent", "text")).alias("m"))
                   .select("message_id", "m.sent", F.coalesce("m.text", F.lit("")).alias("text"))
                   .withColumn("passages", _passages("text")).withColumn("levels", _levels(F.col("passages"))), "messages")
-    clues = lambda first: read.select("message_id", "sent", F.explode(_clues(first)).alias("c")).select("message_id", "sent", "c.*")
-    # One author for each clue, so a common one makes no more rows than there are quotations.
-    authors = clues(0).groupBy("weight", "hash").agg(F.min(order).alias("author"))
-    quoted = clues(1).join(authors, ["weight", "hash"]).where(F.col("author") < order)
-    voices = quoted.groupBy("message_id", "level", "weight", "author").agg(F.when(F.col("weight") == 3, F.max("size")).otherwise(F.sum("size")).alias("size"))
-    parents = voices.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "weight", "size", "author"))["author"]["message_id"].alias("parent_id"))
+
+    def parents_of(replies: DataFrame, whole: bool) -> DataFrame:
+        """(message_id, parent_id) found by whole messages with what they quote, or by all other clues."""
+        def clues(df: DataFrame, first: int) -> DataFrame:
+            wanted = F.filter(_clues(first), lambda c: (c["weight"] == 3) == F.lit(whole))
+            return df.select("message_id", "sent", F.explode(wanted).alias("c")).select("message_id", "sent", "c.*")
+
+        quoted = clues(replies, 1)
+        # Only what is quoted is looked up. One author for each clue, so a common one makes no more rows than there are quotations.
+        said = clues(read, 0).join(quoted.select("weight", "hash").distinct(), ["weight", "hash"], "left_semi")
+        authors = said.groupBy("weight", "hash").agg(F.min(order).alias("author"))
+        found = quoted.join(authors, ["weight", "hash"]).where(F.col("author") < order)
+        voices = found.groupBy("message_id", "level", "weight", "author").agg(F.when(F.col("weight") == 3, F.max("size")).otherwise(F.sum("size")).alias("size"))
+        return voices.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "weight", "size", "author"))["author"]["message_id"].alias("parent_id"))
+
+    # No other clue outweighs a whole message, so single passages matter only where none is found.
+    replies = read.where(F.exists("levels", lambda x: x["level"] > 0))
+    known = stored(parents_of(replies, True), "whole")
+    open_replies = stored(replies.join(known, "message_id", "left_anti"), "open")
+    parents = known if open_replies.isEmpty() else known.union(parents_of(open_replies, False))
 
     linked = stored(read.select("message_id").join(parents, "message_id", "left"), "parents")
     # up: the farthest ancestor that a message knows, depth steps away. Each round doubles the

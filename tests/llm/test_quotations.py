@@ -12,7 +12,7 @@ def test_reply_order(spark):
         ("c", 3, ">> Shall we meet on Monday?\n> Monday is fine.\nGood, see you.", None),
         ("d", 4, "> > Monday is fine.\n> lost text\nI come too.", None),
         ("e", 5, "Another matter", None), ("f", 6, None, None), ("g", 7, "", None), ("h", 8, "> nobody said this", None),
-        ("i", 9, "Shall we meet on Monday?", None), ("j", None, "x " * 50_000, None), (None, 3, "lost", None), ("e", 5, "Another matter", None),
+        ("i", 9, "Shall we meet on Monday?", None), ("j", None, "x " * 50_000, None), ("k", 10, ">" * 100_000 + " deep\n" + " >" * 50_000, None), (None, 3, "lost", None), ("e", 5, "Another matter", None),
     ]
     got = {r["message_id"]: (r["thread_id"], r["parent_id"], r["depth"], r["text"]) for r in link_quotations(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got["a"] == ("a", None, 0, "Shall we meet on Monday?\nOr later?")
@@ -20,7 +20,7 @@ def test_reply_order(spark):
     assert got["c"] == ("a", "b", 2, "Good, see you.")
     assert got["d"] == ("a", "b", 2, "I come too.")
     assert got["h"] == ("h", None, 0, "") and got["f"] == ("f", None, 0, "")
-    assert got["i"][0] == "i" and len(got) == 10
+    assert got["i"][0] == "i" and len(got) == 11
 
 
 def test_equal_turns_of_several_conversations(spark):

@@ -30,5 +30,23 @@ def test_mined_rules(spark):
     assert got[120] == (None, "block") and got[121] == (None, "allow")
 
 
+def test_segments_and_parameters_anywhere(spark):
+    """What tells the verdicts apart stands deep in the path, or in a later parameter."""
+    rules = [("known.net", "/a/bad/", "block"), ("known.net", "/a/good/", "allow"), ("known.org", "/x/y/z/b/", "block"), ("known.org", "/x/y/z/g/", "allow")]
+    urls = [f"http://known.net/a/{'bad' if k % 2 else 'good'}/{k}" for k in range(80)]
+    urls += [f"http://known.org/x/y/z/{'b' if k % 2 else 'g'}/?page={k}&{'ref' if k % 2 else 'id'}=1#top" for k in range(80)]
+    # Long paths must not make endless combinations.
+    urls += ["http://known.net/a/good/" + "/".join(f"s{chr(97 + k)}" for k in range(26))] * 20
+    new = {"http://new.fr/a/bad/1": "block", "http://new.fr/a/good/1": "allow", "http://new.fr/q/?page=2&ref=x": "block", "http://new.fr/q/?page=2&id=x": "allow"}
+    pages = spark.createDataFrame(list(enumerate([*urls, *new])), "page_id long, url string")
+    got = {r["url"]: (r["rule"], r["verdict"]) for r in judge(pages, rules).collect()}
+    assert {u: got[u] for u in new} == {u: (None, v) for u, v in new.items()}
+
+
+def test_no_url_judged_by_given_rules(spark):
+    pages = spark.createDataFrame([(1, "http://b.fr/x", 5), (1, "http://b.fr/x", 5)], "page_id long, url string, _TOKENS int")
+    assert [(r["rule"], r["verdict"]) for r in judge(pages.drop("_TOKENS")).collect()] == [(None, "allow")] * 2
+
+
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], "page_id long, url string")).count() == 0
