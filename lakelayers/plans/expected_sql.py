@@ -776,3 +776,21 @@ SELECT run_at, count(*) FILTER (WHERE o) AS orders_landed, count(*) FILTER (WHER
        count(*) FILTER (WHERE NOT o) AS customers_landed, count(*) FILTER (WHERE NOT o AND loaded) AS customers_loaded
 FROM (SELECT true AS o, * FROM ({_daily_runs('raw_orders')}) UNION ALL SELECT false, * FROM ({_daily_runs('raw_customers')})
       UNION ALL SELECT NULL, TIMESTAMP '2022-01-02', false) GROUP BY run_at"""
+
+
+# Every landed day's state in full, compared with the day before it.
+SALES_RESTATEMENT_LOG_SQL = f"""
+WITH days AS (SELECT DISTINCT CAST(landed_at AS DATE) AS landed_day FROM raw_orders),
+seen AS (SELECT d.landed_day, r.* FROM days d JOIN raw_orders r ON CAST(r.landed_at AS DATE) <= d.landed_day),
+silver AS ({SILVER_ORDERS_SQL.replace("FROM raw_orders", "FROM seen").replace("SELECT order_id,", "SELECT landed_day, order_id,")
+            .replace("PARTITION BY order_id", "PARTITION BY landed_day, order_id")}),
+states AS (SELECT landed_day, order_date, {DAILY_MEASURES} FROM silver GROUP BY landed_day, order_date),
+steps AS (SELECT landed_day, lag(landed_day) OVER (ORDER BY landed_day) AS before FROM days),
+pairs AS (SELECT landed_day, order_date, 1 AS sign, * EXCLUDE (landed_day, order_date) FROM states
+          UNION ALL SELECT p.landed_day, s.order_date, -1, s.* EXCLUDE (landed_day, order_date) FROM steps p JOIN states s ON s.landed_day = p.before)
+SELECT landed_day, order_date, {", ".join(f"CAST(sum(sign * coalesce({m}, 0)) AS {t}) AS {m}_change" for m, t in (
+    ("order_count", "BIGINT"), ("customer_count", "BIGINT"), ("revenue", "DECIMAL(28,2)"),
+    ("validated_revenue", "DECIMAL(28,2)"), ("cancelled_count", "BIGINT")))}
+FROM pairs GROUP BY landed_day, order_date
+HAVING order_count_change <> 0 OR customer_count_change <> 0 OR revenue_change <> 0 OR validated_revenue_change <> 0
+    OR cancelled_count_change <> 0"""
