@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakelayers.context import RunContext
 from lakelayers.functions import month_start
 from lakelayers.plans import builds
+from lakelayers.session import new_work_dir
 from lakelayers.sources.readers import Sources
 
 # log2 of the HLL sketch's register count: 2^14 registers, about 0.8 % standard error.
@@ -107,3 +108,40 @@ def approx_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     src = Sources(spark, base_dir)
     return column_profile(src.raw_orders(), "raw_orders").unionByName(
         column_profile(src.raw_customers(), "raw_customers"))
+
+
+# log2 of the registers in each date's summary: about 1.2 % standard error.
+SUMMARY_LG_K = 13
+DASHBOARD_DAYS = (7, 30, 90, 365)
+
+
+def daily_customer_summaries(orders: DataFrame) -> DataFrame:
+    """One mergeable summary of the customers for each order date; undated orders are left out."""
+    return (orders.where("order_date IS NOT NULL").groupBy("order_date")
+            .agg(F.hll_sketch_agg(F.col("customer_id").cast("bigint"), F.lit(SUMMARY_LG_K)).alias("customers")))
+
+
+def active_customers(summaries: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Estimated distinct customers of each range (range_start, range_end), both dates included.
+
+    Any range is answered from the summaries alone; there is one for each date, so their number and
+    size are bounded by the calendar. Equal ranges give one row, a range without orders 0.
+    """
+    asked = ranges.select("range_start", "range_end").distinct()
+    dated = asked.where("range_start <= range_end").select("*", F.explode(F.sequence("range_start", "range_end")).alias("order_date"))
+    merged = dated.join(F.broadcast(summaries), "order_date").groupBy("range_start", "range_end").agg(F.hll_union_agg("customers").alias("customers"))
+    return (asked.join(merged, ["range_start", "range_end"], "left")
+            .select("range_start", "range_end", F.coalesce(F.hll_sketch_estimate("customers"), F.lit(0)).alias("active_customers")))
+
+
+def active_customer_ranges(spark: SparkSession, base_dir: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Active customers in the given ranges, or in those of 7, 30, 90 and 365 days that end with each order date."""
+    path = f"{new_work_dir(spark, 'customer-summaries')}/daily"
+    summaries = daily_customer_summaries(builds.silver_orders_frame(Sources(spark, base_dir), RunContext()))
+    summaries.write.parquet(path)
+    summaries = spark.read.schema("order_date date, customers binary").parquet(path)
+    if ranges is None:
+        days = F.explode(F.array(*map(F.lit, DASHBOARD_DAYS)))
+        ranges = summaries.select(F.col("order_date").alias("range_end"), days.alias("days")).select(
+            F.date_sub("range_end", F.col("days") - 1).alias("range_start"), "range_end")
+    return active_customers(summaries, ranges)
