@@ -794,3 +794,9 @@ SELECT landed_day, order_date, {", ".join(f"CAST(sum(sign * coalesce({m}, 0)) AS
 FROM pairs GROUP BY landed_day, order_date
 HAVING order_count_change <> 0 OR customer_count_change <> 0 OR revenue_change <> 0 OR validated_revenue_change <> 0
     OR cancelled_count_change <> 0"""
+
+
+ORDER_DATE_LOOKUP_SQL = f"""
+SELECT a.order_id, a.order_date AS stored_date, b.order_date AS previous_date,
+       CASE WHEN b.order_id IS NULL THEN 'new' WHEN a.order_date IS NOT DISTINCT FROM b.order_date THEN 'kept' ELSE 'moved' END AS change
+FROM ({SILVER_ORDERS_SQL}) a LEFT JOIN ({_landed_early(SILVER_ORDERS_SQL)}) b ON a.order_id = b.order_id"""

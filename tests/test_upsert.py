@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelayers.context import RunContext
+from lakelayers.plans import expected_sql as R
 from lakelayers.plans import upsert
-from lakelayers.plans.upsert import affected_dates, upsert_by_business_date
+from lakelayers.plans.upsert import OrderDates, upsert_by_business_date
 from lakelayers.session import new_work_dir
 from lakelayers.sources import schemas as S
 from lakelayers.sources.readers import read_layer
+from oracle import assert_same
 
 T = dt.datetime
 
@@ -65,14 +67,20 @@ def test_moved_order_leaves_its_old_date(spark):
                     (3, dt.date(2024, 1, 1)), (4, dt.date(2024, 1, 2)), (5, None)}
 
 
-def test_affected_dates_are_those_of_changed_rows_and_their_orders(spark):
-    stored = read_layer(spark, _first_load(spark), S.SILVER_ORDERS_BY_DATE)
-    changed = F.col("updated_at") >= F.lit(T(2024, 2, 1))
-    raw = _raw(spark, FIRST + SECOND_KEEPS_DATES)
-    assert set(affected_dates(raw, stored, changed)) == {
-        dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3), None}
-    assert set(affected_dates(_raw(spark, FIRST + SECOND_EMPTIES_A_DATE), stored, changed)) == {
-        dt.date(2024, 1, 2), dt.date(2024, 1, 5)}
+def test_lookup_tells_the_dates_that_orders_leave(spark):
+    path = _first_load(spark)
+    lookup = OrderDates(spark, path)
+    moving = _raw(spark, SECOND_KEEPS_DATES + [(99, *SECOND_KEEPS_DATES[0][1:])])
+    assert {r[0] for r in lookup.dates_of(moving).collect()} == {dt.date(2024, 1, 1), None}
+    upsert_by_business_date(spark, _raw(spark, FIRST + SECOND_KEEPS_DATES), _statuses(spark), path, RunContext(full_refresh=False))
+    want = {(1, dt.date(2024, 1, 3)), (2, dt.date(2024, 1, 2)), (3, dt.date(2024, 1, 1)), (4, dt.date(2024, 1, 2)), (5, None)}
+    assert {tuple(r)[:2] for r in lookup.read().collect()} == want
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_lookup_matches_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same(upsert.order_date_lookup(spark, folder), folder, R.ORDER_DATE_LOOKUP_SQL)
 
 
 def _files(spark, path):
