@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.llm.textarrays import byte_chunks, with_results, word_hashes
+from lakelayers.llm.textarrays import MULTIPLIER, byte_chunks, mix, unused, with_results, word_hashes
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least this share of its words lies in passages of items.
@@ -42,23 +42,35 @@ def _frequencies(vocabulary):
 
 
 class _Windows:
-    """The distinct windows of a block of items, found by their rarest word."""
+    """The distinct windows of a block of items, found by their rarest word; they are kept as places in the items' words."""
 
     def __init__(self, ids: list, words: np.ndarray, bounds: np.ndarray, frequency: np.ndarray):
-        owners: dict[tuple, set] = {}
-        rarest: dict[tuple, int] = {}
-        for item, start, end in zip(ids, bounds, bounds[1:]):
-            for a in range(start, max(start, end - WINDOW_WORDS) + 1) if end > start else ():
-                window = tuple(words[a:min(a + WINDOW_WORDS, end)].tolist())
-                owners.setdefault(window, set()).add(item)
-                rarest[window] = int(np.argmin(frequency[a:a + len(window)]))
-        windows = sorted(owners, key=lambda w: w[rarest[w]])
-        self.owners = [sorted(str(x) for x in owners[w] if x is not None) for w in windows]
-        self.place = np.array([rarest[w] for w in windows], np.int64)
-        self.size = np.array([len(w) for w in windows], np.int64)
-        self.words = np.array([w + (0,) * (WINDOW_WORDS - len(w)) for w in windows], np.uint64).reshape(-1, WINDOW_WORDS)
-        self.keys, self.first = np.unique(self.words[np.arange(len(windows)), self.place], return_index=True)
-        self.first = np.append(self.first, len(windows))
+        length = np.diff(bounds)
+        count = np.where(length > 0, np.maximum(length - WINDOW_WORDS, 0) + 1, 0)
+        item = np.repeat(np.arange(len(ids)), count)
+        start = bounds[item] + np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+        size = np.minimum(length[item], WINDOW_WORDS)
+        content, place, least = mix(size.astype(np.uint64)), np.zeros(len(item), np.int64), np.full(len(item), np.iinfo(np.int64).max)
+        for k in range(WINDOW_WORDS):
+            at, inside = np.minimum(start + k, len(words) - 1), size > k
+            content[inside] += mix(words[at[inside]]) * np.uint64(pow(MULTIPLIER, 2 * k + 1, 1 << 64))
+            rarer = inside & (frequency[at] < least) if len(words) else inside
+            place[rarer], least[rarer] = k, frequency[at[rarer]]
+        _, first, same = np.unique(content, return_index=True, return_inverse=True)
+        order = np.argsort(words[start[first] + place[first]], kind="stable") if len(first) else first
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.item_words, self.start, self.size, self.place = words, start[first][order], size[first][order], place[first][order]
+        self.keys, self.first = np.unique(words[self.start + self.place] if len(order) else words[:0], return_index=True)
+        self.first = np.append(self.first, len(order))
+        # The items of each window, one after another.
+        pairs = np.unique(np.stack([rank[same], item]), axis=1) if len(item) else np.zeros((2, 0), np.int64)
+        self.names, self._items = [None if x is None else str(x) for x in ids], pairs[1]
+        self._items_from = np.searchsorted(pairs[0], np.arange(len(order) + 1))
+
+    def owners(self, window: int) -> list[str]:
+        found = (self.names[k] for k in self._items[self._items_from[window]:self._items_from[window + 1]].tolist())
+        return [name for name in found if name is not None]
 
     def occurrences(self, words: np.ndarray, bounds: np.ndarray):
         """(window, position) of all occurrences in the texts, a bounded number of candidates at a time."""
@@ -75,15 +87,16 @@ class _Windows:
             fits = (start >= bounds[text_of]) & (start + self.size[window] <= bounds[text_of + 1])
             window, start = window[fits], start[fits]
             for k in range(WINDOW_WORDS):
-                same = (k >= self.size[window]) | (words[np.minimum(start + k, len(words) - 1)] == self.words[window, k])
+                wanted = self.item_words[np.minimum(self.start[window] + k, len(self.item_words) - 1)]
+                same = (k >= self.size[window]) | (words[np.minimum(start + k, len(words) - 1)] == wanted)
                 window, start = window[same], start[same]
             yield window, start
 
 
-def _mark(index, batch: pa.RecordBatch) -> list:
+def _mark(index, hit_words: str, batch: pa.RecordBatch) -> list:
     """n_words, the words hit so far (a bit for each) and the items found so far."""
     count, hits, items = np.zeros(batch.num_rows, np.int64), [], []
-    earlier = "hit_words" in batch.schema.names
+    earlier = hit_words in batch.schema.names
     for row, words, bounds in _words(batch.column("text")):
         count[row:row + len(bounds) - 1] = np.diff(bounds)
         covered, found = np.zeros(len(words) + 1, np.int64), {}
@@ -92,12 +105,12 @@ def _mark(index, batch: pa.RecordBatch) -> list:
             np.add.at(covered, start + index.value.size[window], -1)
             text = np.searchsorted(bounds, start, side="right") - 1
             for t, w in np.unique(np.stack([text, window]), axis=1).T.tolist():
-                found.setdefault(t, set()).update(index.value.owners[w])
+                found.setdefault(t, set()).update(index.value.owners(w))
         covered = np.cumsum(covered) > 0
         for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
             bits, names = np.packbits(covered[a:b]), found.get(k, set())
             if earlier:
-                bits = bits | np.frombuffer(batch.column("hit_words")[row + k].as_py(), np.uint8)
+                bits = bits | np.frombuffer(batch.column(hit_words)[row + k].as_py(), np.uint8)
                 names = names | set(batch.column("items")[row + k].as_py())
             hits.append(bits.tobytes())
             items.append(sorted(names))
@@ -120,7 +133,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, drop: tuple[str, ...] =
     spark = docs.sparkSession
     items = benchmark.where("text is not null").select("item_id", "text")
     blocks = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
-    result = docs
+    result, hit_words = docs, unused("hit_words", docs)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow().combine_chunks()
         texts = part.column("text").combine_chunks() if part.num_rows else pa.array([], pa.string())
@@ -133,9 +146,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, drop: tuple[str, ...] =
             frequency[np.searchsorted(vocabulary, counts.column("word").to_numpy().view(np.uint64))] = counts.column("n").to_numpy()
         index = spark.sparkContext.broadcast(_Windows(part.column("item_id").to_pylist(), words, bounds, frequency[at]))
         last = block == blocks - 1
-        result = with_results(result, partial(_mark, index), "n_words long, n_hit long, hit_words binary, items array<string>",
+        result = with_results(result, partial(_mark, index, hit_words), f"n_words long, n_hit long, {hit_words} binary, items array<string>",
                               drop=drop if last else ())
-    return (result.drop("hit_words")
+    return (result.drop(hit_words)
             .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= LEAST_PERCENT * F.col("n_words"))))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,9 @@ ORDER, BITS = 5, 12
 SLOT_BITS = 21
 
 # Letters beyond the first 2,048 characters share as many codes.
-_LETTERS = np.array([ord(low) if len(low := chr(u).lower()) == 1 and chr(u).isalpha() else 0 for u in range(1 << 16)])
+_LETTERS = np.array([ord(chr(u).lower()[0]) if chr(u).isalpha() or unicodedata.category(chr(u))[0] == "M" else 0 for u in range(1 << 16)])
+# Accents and vowel signs belong to the letter before them, and count for nothing without one.
+_MARKS = np.array([unicodedata.category(chr(u))[0] == "M" for u in range(1 << 16)])
 _LETTERS = np.where(_LETTERS >= 2048, 2048 + _LETTERS % 2048, _LETTERS).astype(np.uint64)
 
 
@@ -28,12 +32,18 @@ def _rare_letters(high: np.ndarray, low: np.ndarray) -> np.ndarray:
 
 def grams(units: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An n-gram for each letter and word end of the texts, and each text's bounds in them."""
-    codes = _LETTERS[units]
+    codes, marks = _LETTERS[units], _MARKS[units]
+    marks = marks if marks.any() else None
     pairs = np.flatnonzero((units & 0xFC00) == 0xD800)
     if len(pairs):
         codes[pairs + 1] = _rare_letters(units[pairs], units[pairs + 1])
         codes, bounds = np.delete(codes, pairs), bounds - np.searchsorted(pairs, bounds)
+        marks = None if marks is None else np.delete(marks, pairs)
     codes = np.insert(codes, bounds[1:], 0)  # a gap after each text
+    if marks is not None:
+        marks = np.insert(marks, bounds[1:], False)
+        letter = np.maximum.accumulate(np.where(marks, 0, np.arange(len(codes))))
+        codes[marks & ((codes[letter] == 0) | marks[letter])] = 0
     bounds = bounds + np.arange(len(bounds))
     keep = codes > 0
     keep[1:] |= keep[:-1]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import hashlib
+import ipaddress
 import re
 
 import pyarrow as pa
@@ -20,9 +21,11 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).too
 FOUND = re.compile(r"""
     (?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
   | (?P<secret>(?<=[=:\s"'])(?=[0-9]*[a-f])[0-9a-f]{16,128}(?![0-9A-Za-z]))
+  | (?P<iban>(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[ ]?[0-9A-Z]{4}){2,7}(?:[ ]?[0-9A-Z]{1,3})?(?![0-9A-Za-z]))
+  | (?P<ipv6>(?<![0-9A-Za-z:.])(?=[0-9A-Fa-f]{0,4}:[0-9A-Fa-f]{0,4}:)[0-9A-Fa-f:]{4,39}(?![0-9A-Za-z:]))
   | (?P<access>(?<![0-9A-Za-z])AKIA[0-9A-Z]{16}(?![0-9A-Za-z]))
   | (?<![0-9A-Za-z.+-])(?:
-        (?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9]))
+        (?P<ip>(?<![Vv]ersion[ ])(?<![Rr]elease[ ])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9]))
       | (?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])|[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9]))
       | (?P<social>[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-]))
       | (?P<phone>(?:
@@ -41,7 +44,7 @@ PRINTED = re.compile(r"[2-6][0-9]{3}(?P<gap>[ -]?)(?:[0-9]{4}(?P=gap)[0-9]{4}(?P
 PASSED = re.compile("[0-9]*")
 
 # Every value has one of these; most texts have none.
-SIGN = re.compile("[0-9@]|AKIA")
+SIGN = re.compile("[0-9@]|AKIA|::")
 
 _LOWER, _UPPER, _DIGITS, _HEX = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "0123456789abcdef"
 
@@ -103,6 +106,17 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
         if max(parts) > 255:
             return None
         return ".".join(map(str, permuted(int.from_bytes(bytes(parts)), 1 << 32, key, kind).to_bytes(4)))
+    if kind == "ipv6":
+        try:
+            ipaddress.IPv6Address(text)
+        except ValueError:
+            return None
+        # A single group, as in ::1, names no machine of its own.
+        return _like(text, key, kind, (_HEX.upper() if text == text.upper() else _HEX,)) if len(re.findall("[^:]+", text)) > 1 else None
+    if kind == "iban":
+        # The country stays; its check digits follow from the rest.
+        rest = _like(text[4:], key, text[:2], (_DIGITS, _UPPER))
+        return f"{text[:2]}{98 - _account_number(text[:2] + '00' + rest) % 97:02d}{rest}"
     if kind == "date":
         # Month first only where the day can't be: those dates are permuted among themselves.
         month_first = text[2] == "/" and int(text[3:5]) > 12
@@ -131,6 +145,18 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return _like(text, key, kind, (_DIGITS,))
 
 
+def _account_number(text: str) -> int:
+    """What an IBAN's check digits are computed from; it leaves 1 when divided by 97."""
+    text = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4]))
+
+
+def _iban_end(text: str, start: int, end: int) -> int | None:
+    """The end of the IBAN at start; capital words may follow it."""
+    ends = (end, *(k for k in range(end - 1, start + 14, -1) if text[k] == " "))
+    return next((k for k in ends if _account_number(text[start:k]) % 97 == 1), None)
+
+
 def _valid_card(text: str) -> bool:
     digits = re.sub("[^0-9]", "", text)
     return len(digits) >= 13 and _check_digit(digits[:-1]) == digits[-1]
@@ -159,9 +185,12 @@ def replaced(text: str, key: bytes) -> tuple[str, int]:
         start, end = m.span()
         if m.lastgroup == "card":
             end = _card_end(text, start, end)
+        elif m.lastgroup == "iban":
+            end = _iban_end(text, start, end)
         new = end and _cached(m.lastgroup, text[start:end], key)
         if new is None:
-            at = PASSED.match(text, start + 1).end() if m.lastgroup in ("card", "international") else m.end()
+            # Other values may lie in what only looked like a longer one.
+            at = PASSED.match(text, start + 1).end() if m.lastgroup in ("card", "international") else start + 4 if m.lastgroup == "iban" else m.end()
             continue
         out += text[done:start], new
         done = at = end
@@ -173,7 +202,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """docs with personal values in text replaced, and n_replaced, their number.
 
     These are e-mail addresses (their domain stays), telephone (with country code, or national in groups), payment card and social security numbers,
-    IP addresses, dates, access keys and hexadecimal secrets. Card numbers must have the right check digit, and are found beside other numbers too; dates must
+    account numbers (IBAN), IP addresses of both versions, dates, access keys and hexadecimal secrets. Card and account numbers must have the right check digits, and are found beside other numbers too; dates must
     exist and lie in 1900 to 2099, parts of IP addresses be 255 at most; others stay as they are. The
     pseudonym of a value has its format, is valid again, and is the same in every document, so
     documents stay linked; no two values of a format share one. Who has the key can turn them

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.llm.textarrays import MULTIPLIER, mix, unit_chunks, with_results, word_hashes
+from lakelayers.llm.textarrays import MULTIPLIER, mix, unit_chunks, unused, with_results, word_hashes
 
 # Labelled documents of each class that the vectors are trained on, at most.
 MOST_LABELLED = 2_000
@@ -117,8 +117,9 @@ def quality(docs: DataFrame, labels: DataFrame, drop: tuple[str, ...] = ()) -> D
         model = (outputs[:, 1] - outputs[:, 0]).astype(np.float32), float(offsets[1] - offsets[0] + usual)
     else:
         model = np.zeros(1 << BUCKET_BITS, np.float32), -50.0
-    return (with_results(docs, _logit(spark.sparkContext.broadcast(model)), "logit double", drop)
-            .withColumn("score", 1 / (1 + F.exp(-F.col("logit")))).drop("logit")
+    logit = unused("logit", docs)
+    return (with_results(docs, _logit(spark.sparkContext.broadcast(model)), f"{logit} double", drop)
+            .withColumn("score", 1 / (1 + F.exp(-F.col(logit)))).drop(logit)
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 

@@ -37,6 +37,14 @@ def with_results(df: DataFrame, compute: Callable[[pa.RecordBatch], list], ddl:
     return df.mapInArrow(run, T.StructType(kept + fields))
 
 
+def unused(name: str, df: DataFrame) -> str:
+    """A name for a helper column, unlike those of df."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def byte_chunks(column: pa.Array, limit: int = CHUNK_UNITS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, UTF-8 bytes, bounds of the texts in them) of consecutive rows; a null text is empty."""
     if column.null_count:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.llm import kneser_ney
-from lakelayers.llm.textarrays import unit_chunks, with_results
+from lakelayers.llm.textarrays import unit_chunks, unused, with_results
 
 # Labelled documents of each class that the models learn from, at most.
 MOST_LABELLED = 50_000
@@ -63,8 +63,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, drop: tuple[str, ...] = ()) ->
     seen = with_results(sample.where(apart), _ratio(model), "ratio double", drop=("text", "doc_id")).toArrow()
     x, y = seen.column("ratio").to_numpy(), seen.column("label").to_numpy()
     slope, offset = _threshold(x, y) if 0 < y.sum() < len(y) else (0.0, -50.0)
-    score = 1 / (1 + F.exp(-(F.col("ratio") * slope + offset)))
-    return (with_results(docs, _ratio(model), "ratio double", drop).withColumn("score", score).drop("ratio")
+    ratio = unused("ratio", docs)
+    score = 1 / (1 + F.exp(-(F.col(ratio) * slope + offset)))
+    return (with_results(docs, _ratio(model), f"{ratio} double", drop).withColumn("score", score).drop(ratio)
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 

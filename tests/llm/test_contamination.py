@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakelayers.llm import contamination as C
 
@@ -47,10 +48,10 @@ def made_up_tables():
 def test_equals_plain_search(spark, monkeypatch, block):
     monkeypatch.setattr(C, "BLOCK_BYTES", block)
     docs, items = made_up_tables()
-    got = C.contamination(spark.createDataFrame(docs, "doc_id long, text string, Items string"),
+    got = C.contamination(spark.createDataFrame(docs, "doc_id long, text string, Hit_Words string").withColumn("Items", F.lit(1)),
                           spark.createDataFrame(items, "item_id long, text string"), drop=("text",))
-    assert got.columns == ["doc_id", "n_words", "n_hit", "items", "contaminated"]
-    assert {(r[0], r[1], r[2], tuple(r[3]), r[4]) for r in got.collect()} == brute(docs, items)
+    assert got.columns == ["doc_id", "Hit_Words", "n_words", "n_hit", "items", "contaminated"]
+    assert {(r[0], r[2], r[3], tuple(r[4]), r[5]) for r in got.collect()} == brute(docs, items)
 
 
 def test_empty_tables(spark):

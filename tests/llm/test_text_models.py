@@ -52,6 +52,22 @@ def test_letters_beyond_the_first_plane():
     assert (kneser_ney.grams(units, bounds)[0] == packed[8:]).all()
 
 
+def test_accents_and_vowel_signs_stay_in_words():
+    (_, units, bounds), = unit_chunks(pa.array(["हिन्दी", "\u0130", "\u0301\u0301 1\u0301", "a\u0301\u0302b", "\u0301"]))
+    _, ends = kneser_ney.grams(units, bounds)
+    # Each word's characters and its end.
+    assert np.diff(ends).tolist() == [7, 2, 0, 5, 0]
+
+
+@pytest.mark.parametrize("learn, column", [(toxicity, "toxic"), (quality, "quality")])
+def test_other_columns_stay(spark, learn, column):
+    rows = spark.createDataFrame([(1, "ka ro", 5, 6), (2, "mi tu", 7, 8)], "doc_id long, text string, Ratio int, logit int")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], f"doc_id long, {column} int")
+    got = learn(rows, labels)
+    assert got.columns == ["doc_id", "text", "Ratio", "logit", "score", "predicted"]
+    assert {(r.Ratio, r.logit) for r in got.collect()} == {(5, 6), (7, 8)}
+
+
 def test_nothing_learned(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     got = identify(spark.createDataFrame([(1, "ka ro")], "doc_id long, text string"), learn_languages(none)).collect()
