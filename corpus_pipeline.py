@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,30 +29,32 @@ def _together(docs: DataFrame, apart: DataFrame, **changed: Column) -> DataFrame
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set lang to the language found; drop documents that fit no language, or have no letter."""
+    """Set lang to the language found; drop documents that fit no language, or have no letter, null texts among them."""
     found = identify(_apart(docs), learn_languages(docs))
     return _together(docs, found.where("accepted"), lang=F.col("lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates; rows without a doc_id stay."""
+    """Keep the document with the smallest doc_id of each group of near duplicates; rows without a doc_id, a text or a word stay."""
     copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark in sf_dir."""
+    """Drop documents that hold passages of the benchmark in sf_dir; null texts hold none."""
     found = contamination(_apart(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return _together(docs, found.where("not contaminated"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal values in text by pseudonyms."""
+    """Replace personal values in text by pseudonyms; null texts stay, equal values in repeated rows get equal ones."""
+    if PSEUDONYM_KEY == EXAMPLE_KEY:
+        warnings.warn("PSEUDONYM_KEY is not set: anyone can turn these pseudonyms back, so use them for trials only")
     return _together(docs, pseudonymise(_apart(docs), PSEUDONYM_KEY), n_chars=F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in place of text, packed as little-endian unsigned 32-bit numbers, and their number."""
+    """Token ids in place of text, packed as little-endian unsigned 32-bit numbers, and their number; null texts have none."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     rest = [F.col("document")[c].alias(c) for c in docs.columns if c not in ("text", "ids", "n_tokens")]
     return encode(_apart(docs), ranks, drop=("text",)).select(*rest, "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
