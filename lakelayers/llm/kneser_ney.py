@@ -170,7 +170,8 @@ class Model:
 def fit(docs: DataFrame, labels: int, shared: bool = False) -> Model:
     """The model of docs (label int from 0, text), counted over all of them.
 
-    The driver and each worker hold all distinct n-grams, with a number for each label.
+    The driver and each worker hold all distinct n-grams, with a number for each label, so callers
+    bound the documents that they give.
     """
     counts = docs.select("label", "text").mapInArrow(_counted, "label int, gram long, n long")
     kept = (counts.groupBy("gram").agg(*(F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(labels)))

@@ -11,6 +11,8 @@ from lakelayers.llm import kneser_ney
 from lakelayers.llm.textarrays import unit_chunks, with_results
 
 UNKNOWN = "und"
+# Labelled documents of each language that the model learns from, about. This bounds the model, which every worker holds.
+MOST_LABELLED = 100_000
 # One of so many labelled documents isn't counted, but shows what entropy to expect of new texts.
 CALIBRATION_SHARE = 8
 # A text is rejected if its entropy lies so many deviations, and so many nats, above the language's mean.
@@ -63,13 +65,20 @@ def identify(docs: DataFrame, known: LanguageModel, drop: tuple[str, ...] = ())
                         "lang_pred string, score double, entropy double, n_letters long, accepted boolean", drop)
 
 
-def learn_languages(docs: DataFrame) -> LanguageModel:
-    """The languages of docs (text, lang); rows without either are left out."""
+def _some(docs: DataFrame, number: dict[str, int], most: int) -> DataFrame:
+    """docs without those beyond about so many texts of each language; number has the rows of each. Equal texts stay or go together."""
+    shares = [F.when(F.col("lang") == lang, F.lit(int((1 << 30) * most / n))) for lang, n in number.items() if n > most]
+    return docs.where(F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1 << 30)) < F.coalesce(*shares, F.lit(1 << 30))) if shares else docs
+
+
+def learn_languages(docs: DataFrame, most: int = MOST_LABELLED) -> LanguageModel:
+    """The languages of docs (text, lang), from about so many texts of each at most; rows without either are left out."""
     docs = docs.select("text", "lang").where("text is not null and lang is not null")
-    languages = sorted(r[0] for r in docs.select("lang").distinct().collect())
-    number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1 if languages else F.lit(0)
+    number = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    languages, docs = sorted(number), _some(docs, number, most)
+    label = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1 if languages else F.lit(0)
     apart = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
-    known = LanguageModel(languages, kneser_ney.fit(docs.where(~apart).select(number.cast("int").alias("label"), "text"), max(1, len(languages))))
+    known = LanguageModel(languages, kneser_ney.fit(docs.where(~apart).select(label.cast("int").alias("label"), "text"), max(1, len(languages))))
     sure = F.least("n_letters", F.lit(MOST_LETTERS))
     seen = identify(docs.where(apart), known, drop=("text",)).where("lang = lang_pred")
     moments = seen.groupBy("lang").agg(F.sum(sure).alias("n"), F.sum(sure * F.col("entropy")).alias("x"), F.sum(sure * F.col("entropy") ** 2).alias("xx"), F.count("*").alias("docs")).collect()
