@@ -762,6 +762,31 @@ REFRESH_WITH_UPSTREAM_SQL = "\nUNION ALL\n".join(
         ("gold_daily_sales", True, GOLD_DAILY_SALES_SQL), ("gold_customer_monthly", False, GOLD_CUSTOMER_MONTHLY_SQL)))
 
 
+RUN_ROLLBACK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, year, month, {day} AS day, count(*) AS row_count FROM ({_landed_early(sql)}) GROUP BY ALL"
+    for name, day, sql in (
+        *((f"bronze_{name}", "day", f"SELECT CAST(year(updated_at) AS INTEGER) AS year, CAST(month(updated_at) AS INTEGER) AS month, "
+           f"CAST(day(updated_at) AS INTEGER) AS day FROM raw_{name}") for name in ("orders", "customers")),
+        ("silver_orders", "day", SILVER_ORDERS_SQL), ("silver_customers", "day", SILVER_CUSTOMERS_SQL),
+        ("gold_daily_sales", "NULL", GOLD_DAILY_SALES_SQL), ("gold_customer_monthly", "NULL", GOLD_CUSTOMER_MONTHLY_SQL)))
+
+_LISTED = "EXISTS (SELECT 1 FROM legacy_fact_orders l WHERE l.order_id = s.order_id)"
+
+SOURCE_DELETION_SYNC_SQL = _with(**_BASE) + f"""
+SELECT order_date, count(*) FILTER (WHERE NOT listed) AS deleted_orders,
+       CAST(sum(amount) FILTER (WHERE NOT listed) AS DECIMAL(28,2)) AS deleted_revenue,
+       count(*) FILTER (WHERE listed) AS order_count, CAST(sum(amount) FILTER (WHERE listed) AS DECIMAL(28,2)) AS revenue
+FROM (SELECT *, {_LISTED} AS listed FROM silver_orders s) GROUP BY order_date HAVING deleted_orders > 0"""
+
+_OLDER_LABELS = SILVER_ORDERS_SQL.replace(
+    "JOIN order_statuses", "JOIN (SELECT * FROM order_statuses WHERE status_code NOT IN ('EXPEDIE', 'REMBOURSE'))")
+
+STATUS_LABEL_REFRESH_SQL = _with(**_BASE, older=_OLDER_LABELS) + """
+SELECT s.year, s.month, s.day, count(*) AS row_count,
+       count(*) FILTER (WHERE s.status_label IS DISTINCT FROM o.status_label) AS rows_relabelled
+FROM silver_orders s JOIN older o USING (order_id) GROUP BY ALL HAVING rows_relabelled > 0"""
+
+
 def _daily_runs(table: str) -> str:
     """Rows with the midnight whose run first sees them, and whether it loads them."""
     return f"""

@@ -60,6 +60,14 @@ def silver_order_versions(bronze: DataFrame, statuses: DataFrame) -> DataFrame:
                                 "status_label")
 
 
+def order_version_order() -> list:
+    return newest_first(
+        "updated_at", F.col("landed_at").desc_nulls_last(), F.col("_amount_text").asc_nulls_last(),
+        F.col("_status_text").asc_nulls_last(),
+        # Rows equal in all of the above: prefer a readable business date.
+        F.col("order_date").asc_nulls_last())
+
+
 def silver_orders(bronze: DataFrame, statuses: DataFrame) -> DataFrame:
     """Newest clean version per order, partitioned by change day.
 
@@ -68,11 +76,7 @@ def silver_orders(bronze: DataFrame, statuses: DataFrame) -> DataFrame:
     arrival, then the smaller amount and status text.
     """
     versions = silver_order_versions(bronze, statuses)
-    latest = deduplicate_latest(versions, ["order_id"], newest_first(
-        "updated_at", F.col("landed_at").desc_nulls_last(), F.col("_amount_text").asc_nulls_last(),
-        F.col("_status_text").asc_nulls_last(),
-        # Rows equal in all of the above: prefer a readable business date.
-        F.col("order_date").asc_nulls_last()))
+    latest = deduplicate_latest(versions, ["order_id"], order_version_order())
     return latest.select(
         "order_id", "customer_id", "order_date", F.col("amount_dec").alias("amount"),
         "status_code", "status_label", "updated_at", "_loaded_at", "_run_id",

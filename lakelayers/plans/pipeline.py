@@ -127,6 +127,11 @@ class Warehouse:
         return marked.select(*(F.when(F.col("_erased_id").isNull(), F.col(c)).alias(c) if c in personal else c
                                for c in df.columns))
 
+    def deleted_orders(self) -> DataFrame | None:
+        """Ids of the orders that the source has deleted, which Silver may not hold; None if there are none."""
+        state = read_state(self.spark, f"{self.root}/_deleted/current.json")
+        return state and self.spark.read.schema("order_id long").parquet(f"{self.root}/_deleted/{state['version']}/ids")
+
     def write(self, table: str, df: DataFrame, dynamic: bool,
               months: list[dt.date | None] | None = None, as_of: dt.datetime | None = None) -> dict:
         """Write ``df`` and return metrics observed during the write itself.
@@ -137,6 +142,9 @@ class Warehouse:
         ``months``, those without a row in ``df`` are left empty.
         """
         df = self.without_erased(table, df)
+        deleted = self.deleted_orders() if table == "silver_orders" else None
+        if deleted is not None:
+            df = df.join(deleted, "order_id", "left_anti")
         if not dynamic:
             self.set_marks(table, None)
         schema, parts = S.LAYER_TABLES[table]
@@ -206,7 +214,7 @@ class ChecksFailed(RuntimeError):
 SELF_MARK = "self"
 
 
-def _cutoff(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) -> dt.datetime | None:
+def load_cutoff(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) -> dt.datetime | None:
     """Floored cutoff of a loaded target, or None for a full load."""
     marks = None if ctx.full_refresh and not guarded else wh.marks(table)
     return None if marks is None else _since(marks[SELF_MARK], ctx.lookback_days)
@@ -226,7 +234,7 @@ def _store_self_mark(wh: Warehouse, table: str, cutoff: dt.datetime | None,
 
 def _refresh_bronze(wh: Warehouse, table: str, raw: DataFrame, ctx: RunContext,
                     guarded: bool) -> None:
-    cutoff = _cutoff(wh, table, ctx, guarded)
+    cutoff = load_cutoff(wh, table, ctx, guarded)
     rows = incremental_filter(raw, cutoff, full_refresh=cutoff is None)
     model = L.bronze_orders if table == "bronze_orders" else L.bronze_customers
     written = wh.write(table, model(rows, ctx), dynamic=cutoff is not None, as_of=ctx.as_of)
@@ -235,7 +243,7 @@ def _refresh_bronze(wh: Warehouse, table: str, raw: DataFrame, ctx: RunContext,
 
 def _refresh_silver(wh: Warehouse, table: str, statuses: DataFrame, ctx: RunContext,
                     guarded: bool) -> None:
-    cutoff = _cutoff(wh, table, ctx, guarded)
+    cutoff = load_cutoff(wh, table, ctx, guarded)
     source = "bronze_orders" if table == "silver_orders" else "bronze_customers"
     rows = incremental_filter(wh.read(source), cutoff, full_refresh=cutoff is None,
                               day_partitioned=True)
@@ -292,19 +300,24 @@ def recompute_months(wh: Warehouse, table: str, months: list[dt.date | None] | N
     wh.write(table, df, dynamic=months is not None, months=months)
 
 
-def _refresh_gold(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) -> None:
+def changed_months(wh: Warehouse, table: str, ctx: RunContext, guarded: bool = False) -> list[dt.date | None] | None:
+    """Months of a Gold mart that a refresh stores anew; None for all of them."""
     marks = None if ctx.full_refresh and not guarded else wh.marks(table)
-    months = None
-    if marks is not None:
-        changed_customers = None
-        if table == "gold_customer_monthly":
-            since = _since(marks.get("silver_customers"), ctx.lookback_days)
-            changed_customers = incremental_filter(wh.read("silver_customers"), since, day_partitioned=True).select("customer_id")
-        # Bronze holds every version; Silver may have dropped the one that an order's old month was known from.
-        versions = wh.read("bronze_orders" if wh.exists("bronze_orders") else "silver_orders")
-        since = _since(marks.get("silver_orders"), ctx.lookback_days)
-        changed_orders = incremental_filter(versions, since, day_partitioned=True).select("order_id")
-        months = months_to_recompute(versions, changed_orders, changed_customers)
+    if marks is None:
+        return None
+    changed_customers = None
+    if table == "gold_customer_monthly":
+        since = _since(marks.get("silver_customers"), ctx.lookback_days)
+        changed_customers = incremental_filter(wh.read("silver_customers"), since, day_partitioned=True).select("customer_id")
+    # Bronze holds every version; Silver may have dropped the one that an order's old month was known from.
+    versions = wh.read("bronze_orders" if wh.exists("bronze_orders") else "silver_orders")
+    since = _since(marks.get("silver_orders"), ctx.lookback_days)
+    changed_orders = incremental_filter(versions, since, day_partitioned=True).select("order_id")
+    return months_to_recompute(versions, changed_orders, changed_customers)
+
+
+def _refresh_gold(wh: Warehouse, table: str, ctx: RunContext, guarded: bool) -> None:
+    months = changed_months(wh, table, ctx, guarded)
     # The inputs' marks are taken before the write: a rerun recomputes from the same point.
     new_marks = {name: (wh.marks(name) or {}).get(SELF_MARK) for name in BUILT_FROM[table]}
     recompute_months(wh, table, months, ctx)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,13 +73,17 @@ def empty_partitions(df: DataFrame, path: str, partition_cols: list[str],
     ``df`` gives the table's columns. A dynamic overwrite can only replace
     partitions that it has rows for.
     """
-    for values in partitions:
+    nothing = df.sparkSession.createDataFrame([], df.drop(*partition_cols).schema).coalesce(1)
+
+    def empty(values: tuple) -> None:
         folder = "/".join([path, *(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
                                    for c, v in zip(partition_cols, values))])
         if table_exists(df.sparkSession, folder):
-            nothing = df.sparkSession.createDataFrame([], df.drop(*partition_cols).schema)
-            (nothing.coalesce(1).write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").parquet(folder))
+            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+    # Each is a tiny write of its own, so several run at once.
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(empty, partitions))
 
 
 def partition_stats(spark: SparkSession, path: str, schema: T.StructType,
