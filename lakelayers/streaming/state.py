@@ -2,17 +2,16 @@
 
 Each micro-batch is handled by ``foreachBatch`` with plain DataFrame code:
 
-* the current state of every order is kept in a table partitioned by the
-  order's business month; a batch reads only the months its versions carry
-  and those where its orders are stored so far, merges its versions, and
-  rewrites those months. The winner is
-  fixed by change time, so a version arriving after a newer one never
-  replaces it.
-* the daily sales mart is recomputed for the same months from the merged
-  state, so late versions correct the days they belong to.
-* every merge is first written to a staging folder keyed by batch id; a
-  restarted batch reuses a completed staging result, so replays are
-  idempotent.
+* the current state of every order is kept in a table with a partition for
+  each batch. A batch merges its versions with what is stored of the same
+  orders and stores these orders' new state, which replaces their rows in
+  earlier partitions; other orders are neither shuffled nor written again.
+  The winner is fixed by change time, so a version arriving after a newer one
+  never replaces it.
+* the daily sales mart is kept by differences: a batch adds what its orders
+  count now and takes away what they counted before, on whatever days.
+* a batch reads earlier partitions only and replaces its own, so a restarted
+  batch gives the same tables.
 """
 
 from __future__ import annotations
@@ -23,21 +22,24 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakelayers.context import RunContext
-from lakelayers.functions import month_partition_columns, normalize_string
+from lakelayers.functions import normalize_string
 from lakelayers.operators.dedup import deduplicate_latest, newest_first
+from lakelayers.operators.joins import with_likely_keys
 from lakelayers.plans import layers as L
 from lakelayers.sources import schemas as S
 from lakelayers.sources.readers import read_layer
-from lakelayers.sources.sinks import empty_partitions, table_exists, write_partitioned
+from lakelayers.sources.sinks import table_exists, write_partitioned
 from lakelayers.streaming.ingest import landed_stream
 
-STATE_COLUMNS = ["order_id", "customer_id", "order_date", "amount", "status_code", "status_label",
-                 "updated_at", "landed_at", "_amount_text", "_status_text", "year", "month"]
 STATE = T.StructType([
-    *(S.SILVER_ORDERS[c] for c in STATE_COLUMNS[:7]), T.StructField("landed_at", S.NTZ),
-    T.StructField("_amount_text", T.StringType()), T.StructField("_status_text", T.StringType()),
-    *(S.SILVER_ORDERS[c] for c in S.MONTH_PARTITIONS)])
-MART = T.StructType([f for f in S.GOLD_DAILY_SALES if f.name != "_loaded_at"])
+    *(S.SILVER_ORDERS[c] for c in ("order_id", "customer_id", "order_date", "amount", "status_code", "status_label", "updated_at")),
+    T.StructField("landed_at", S.NTZ), T.StructField("_amount_text", T.StringType()), T.StructField("_status_text", T.StringType()),
+    T.StructField("batch_id", T.LongType())])
+# How a batch changed what a customer's orders of one date add up to, and what those of all customers do.
+SUMS = {"order_count": "long", "revenue": "decimal(28,2)", "amount_count": "long", "validated_revenue": "decimal(28,2)",
+        "cancelled_count": "long"}
+CUSTOMER_CHANGES = "order_date date, customer_id long, " + ", ".join(f"{c} {t}" for c, t in SUMS.items()) + ", batch_id long"
+DAY_CHANGES = CUSTOMER_CHANGES.replace("customer_id", "customer_count")
 SPLIT_ROWS = T.StructType([*S.RAW_ORDERS, T.StructField("batch_id", T.LongType())])
 BATCH_MARKS = T.StructType([T.StructField("max_updated_at", S.NTZ), T.StructField("batch_id", T.LongType())])
 CURRENT_COLUMNS = ["order_id", "customer_id", "order_date", "amount", "status_code",
@@ -57,8 +59,7 @@ def batch_versions(batch: DataFrame, statuses: DataFrame) -> DataFrame:
     v = L.silver_order_versions(L.bronze_orders(batch, ctx), statuses)
     return v.select("order_id", "customer_id", "order_date", F.col("amount_dec").alias("amount"),
                     "status_code", "status_label", "updated_at", "landed_at", "_amount_text",
-                    "_status_text",
-                    *[c.alias(n) for n, c in month_partition_columns("order_date").items()])
+                    "_status_text")
 
 
 def _staged(spark: SparkSession, path: str, build) -> DataFrame:
@@ -68,13 +69,23 @@ def _staged(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A table that batches write to; empty while none of them had a row for it."""
     return read_layer(spark, path, schema) if table_exists(spark, path) else spark.createDataFrame([], schema)
 
 
+def _order_sums(orders: DataFrame, sign: int) -> DataFrame:
+    """What each order adds to its date, or takes away from it."""
+    amount = F.col("amount") * F.lit(sign)
+    return orders.select(
+        "order_date", "customer_id", F.lit(sign).alias("order_count"), F.coalesce(amount, F.lit(0)).alias("revenue"),
+        F.when(amount.isNotNull(), sign).otherwise(0).alias("amount_count"),
+        F.when((F.col("status_code") == L.VALIDATED_STATUS) & amount.isNotNull(), amount).otherwise(0).alias("validated_revenue"),
+        F.when(F.col("status_code") == L.CANCELLED_STATUS, sign).otherwise(0).alias("cancelled_count"))
+
+
 class OrderState:
-    """Paths of the order-state table, the daily mart and the staging area under one root."""
+    """The order-state table and the daily mart under one root."""
 
     def __init__(self, spark: SparkSession, root: str, statuses: DataFrame,
                  with_mart: bool = False):
@@ -83,57 +94,52 @@ class OrderState:
         self.statuses = statuses
         self.with_mart = with_mart
 
-    @property
-    def state_path(self) -> str:
-        return f"{self.root}/order_state"
+    def _read(self, table: str, schema: T.StructType | str) -> DataFrame:
+        return _stored(self.spark, f"{self.root}/{table}", schema)
 
-    @property
-    def mart_path(self) -> str:
-        return f"{self.root}/daily_sales"
+    def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
+        (df.drop("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(f"{self.root}/{table}/batch_id={batch_id}"))
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-
-        first = not table_exists(spark, self.state_path)
-        staging = f"{self.root}/_staging/batch_id={batch_id}"
-
-        def touched() -> DataFrame:
-            new = batch_versions(batch, self.statuses)
-            months = new.select("year", "month")
-            if not first:
-                stored = _stored(spark, self.state_path, STATE)
-                months = months.union(stored.join(new.select("order_id").distinct(), "order_id", "left_semi")
-                                      .select("year", "month"))
-            return months.distinct()
-
-        # Stored first: a restarted batch must still know the months that orders have left.
-        months = _staged(spark, f"{staging}/months", touched)
-
-        def build() -> DataFrame:
-            new = batch_versions(batch, self.statuses)
-            if first:
-                return deduplicate_latest(new, ["order_id"], _state_order())
-            old = _stored(spark, self.state_path, STATE).select(*STATE_COLUMNS)
-            old = old.join(months, old["year"].eqNullSafe(months["year"])
-                           & old["month"].eqNullSafe(months["month"]), "left_semi")
-            return deduplicate_latest(old.unionByName(new), ["order_id"], _state_order())
-
-        merged = _staged(spark, f"{staging}/state", build)
-        kept = {tuple(r) for r in merged.select("year", "month").distinct().collect()}
-        emptied = [tuple(r) for r in months.select("year", "month").collect() if tuple(r) not in kept]
-        write_partitioned(merged.select(*STATE_COLUMNS), self.state_path, S.MONTH_PARTITIONS)
-        empty_partitions(merged.select(*STATE_COLUMNS), self.state_path, S.MONTH_PARTITIONS, emptied)
+        new = batch_versions(batch, self.statuses).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        earlier = self._read("order_state", STATE).where(F.col("batch_id") < batch_id)
+        # A few orders that the batch lacks come along; they are stored as they were.
+        known = with_likely_keys(earlier, batch, "order_id")
+        self._write(deduplicate_latest(known.unionByName(new), ["order_id"], _state_order()), "order_state", batch_id)
         if self.with_mart:
-            mart = L.daily_sales_measures(merged).select(
-                "*", *[c.alias(n) for n, c in month_partition_columns("order_date").items()])
-            write_partitioned(mart, self.mart_path, S.MONTH_PARTITIONS)
-            empty_partitions(mart, self.mart_path, S.MONTH_PARTITIONS, emptied)
+            self._correct_days(deduplicate_latest(known, ["order_id"], [F.col("batch_id").desc()]), batch_id)
+
+    def _correct_days(self, replaced: DataFrame, batch_id: int) -> None:
+        """Store how a batch, whose orders' earlier state is given, changes the sums of each date."""
+        now = self._read("order_state", STATE).where(F.col("batch_id") == batch_id)
+        key = ["order_date", "customer_id"]
+        changes = (_order_sums(now, 1).union(_order_sums(replaced, -1)).groupBy(*key)
+                   .agg(*(F.sum(c).cast(t).alias(c) for c, t in SUMS.items())))
+        self._write(changes, "customer_changes", batch_id)
+        stored = self._read("customer_changes", CUSTOMER_CHANGES)
+        changes = stored.where(F.col("batch_id") == batch_id)
+        before = with_likely_keys(stored.where(F.col("batch_id") < batch_id), changes, *key)
+        # A customer counts on a date while any of their orders is dated on it.
+        is_new = F.col("batch_id") == batch_id
+        counts = (before.union(changes).groupBy(*key)
+                  .agg(F.sum("order_count").alias("_now"), F.sum(F.when(is_new, 0).otherwise(F.col("order_count"))).alias("_before"))
+                  .select("order_date", ((F.col("_now") > 0).cast("long") - (F.col("_before") > 0).cast("long")).alias("customer_count"),
+                          *(F.lit(0).cast(t).alias(c) for c, t in SUMS.items())))
+        days = counts.union(changes.select("order_date", F.lit(0).cast("long"), *SUMS)).groupBy("order_date").agg(
+            *(F.sum(c).cast(t).alias(c) for c, t in {"customer_count": "long", **SUMS}.items()))
+        self._write(days.coalesce(1), "daily_changes", batch_id)
 
     def current(self) -> DataFrame:
-        return _stored(self.spark, self.state_path, STATE).select(*CURRENT_COLUMNS)
+        """The state of each order: what the last batch that had it stored."""
+        stored = self._read("order_state", STATE).select(*CURRENT_COLUMNS, "batch_id")
+        return deduplicate_latest(stored, ["order_id"], [F.col("batch_id").desc()]).drop("batch_id")
 
     def daily_sales(self) -> DataFrame:
-        return _stored(self.spark, self.mart_path, MART).drop("year", "month")
+        """The daily mart: the sums of all changes, of which each batch has one row a date."""
+        sums = self._read("daily_changes", DAY_CHANGES).groupBy("order_date").agg(
+            *(F.sum(c).cast(t).alias(c) for c, t in {"customer_count": "long", **SUMS}.items())).where("order_count > 0")
+        return L.daily_measures(sums.withColumn("revenue", F.when(F.col("amount_count") > 0, F.col("revenue"))))
 
 
 def run_order_state(spark: SparkSession, landing_dir: str, statuses: DataFrame, root: str,

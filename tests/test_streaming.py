@@ -29,6 +29,18 @@ def test_order_moves_to_another_month(spark, sf0001):
         assert sorted(str(r["order_date"]) for r in state.daily_sales().collect()) == ["2024-02-05", "2024-03-05"]
 
 
+def test_batches_leave_other_orders_alone(spark, sf0001):
+    """A batch that changes one order of a month doesn't store the month's others again."""
+    statuses, root = spark.read.parquet(f"{sf0001}/order_statuses.parquet"), new_work_dir(spark, "few")
+    state = OrderState(spark, root, statuses, with_mart=True)
+    state.merge_batch(orders(spark, *((k, "2024-01-05", DAY(5), DAY(6)) for k in range(200))), 0)
+    state.merge_batch(orders(spark, (7, "2024-01-08", DAY(9), DAY(10)), (8, "2024-01-08", DAY(2), DAY(10))), 1)
+    assert spark.read.parquet(f"{root}/order_state").count() < 210
+    assert state.current().count() == 200
+    sales = {str(r["order_date"]): (r["order_count"], r["customer_count"], float(r["revenue"])) for r in state.daily_sales().collect()}
+    assert sales == {"2024-01-05": (199, 1, 1990.0), "2024-01-08": (1, 1, 10.0)}
+
+
 def test_counts_keep_late_files(spark):
     counts = StatusCounts(spark, new_work_dir(spark, "counts"))
     counts.add_batch(orders(spark, (1, "2024-01-05", DAY(5), DAY(20)), (2, "2024-01-05", DAY(5), DAY(20))), 0)
