@@ -41,6 +41,17 @@ def test_batches_leave_other_orders_alone(spark, sf0001):
     assert sales == {"2024-01-05": (199, 1, 1990.0), "2024-01-08": (1, 1, 10.0)}
 
 
+def test_state_without_a_mart_grows_by_changed_orders(spark, sf0001):
+    """Late and repeated versions neither replace a newer one nor make the month's other orders be stored again."""
+    statuses, root = spark.read.parquet(f"{sf0001}/order_statuses.parquet"), new_work_dir(spark, "grows")
+    state = OrderState(spark, root, statuses)
+    state.merge_batch(orders(spark, *((k, "2024-01-05", DAY(5), DAY(6)) for k in range(200))), 0)
+    for batch_id in (1, 2):
+        state.merge_batch(orders(spark, (7, "2024-02-08", DAY(2), DAY(10))), batch_id)
+    assert spark.read.parquet(f"{root}/order_state").count() < 210
+    assert {(r["order_id"], str(r["order_date"])) for r in state.current().collect()} == {(k, "2024-01-05") for k in range(200)}
+
+
 def test_counts_keep_late_files(spark):
     counts = StatusCounts(spark, new_work_dir(spark, "counts"))
     counts.add_batch(orders(spark, (1, "2024-01-05", DAY(5), DAY(20)), (2, "2024-01-05", DAY(5), DAY(20))), 0)
