@@ -5,6 +5,10 @@ import pytest
 from lakelayers.context import RunContext
 from lakelayers.plans import builds
 from lakelayers.plans import expected_sql as R
+from lakelayers.plans import layers as L
+from lakelayers.plans.pipeline import Warehouse, refresh_table
+from lakelayers.plans.runs import inputs_landed_before
+from lakelayers.session import new_work_dir
 from lakelayers.sources.readers import Sources
 from oracle import assert_same
 
@@ -48,3 +52,21 @@ def test_bronze_keeps_every_row(spark, sf0001):
 def test_flagship_totals(spark, sf0001):
     df = builds.gold_daily_sales_build(spark, sf0001)
     assert_same(df, sf0001, R.GOLD_DAILY_SALES_SQL, BUSINESS["gold_daily_sales"])
+
+
+def test_marts_need_no_version_choice_after_a_full_load(spark, sf0001):
+    """Silver has one row per order then; an incremental write may add versions, which the marts must choose from again."""
+    inputs = inputs_landed_before(Sources(spark, sf0001), None)
+    wh = Warehouse(spark, new_work_dir(spark, "single"))
+    for table in ("bronze_orders", "silver_orders"):
+        refresh_table(wh, table, inputs, RunContext())
+    assert wh.one_version_each("silver_orders")
+    wh.write("silver_orders", wh.read("silver_orders").limit(1), dynamic=True)
+    assert not wh.one_version_each("silver_orders")
+
+
+def test_versions_are_chosen_before_they_are_cleaned(spark, sf0001):
+    """The shuffle for the choice carries no cleaned columns or labels."""
+    src = Sources(spark, sf0001)
+    plan = L.silver_orders(L.bronze_orders(src.raw_orders(), RunContext()), src.order_statuses())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("row_number")
