@@ -4,8 +4,8 @@ Each micro-batch is handled by ``foreachBatch`` with plain DataFrame code:
 
 * the current state of every order is kept in a table with a partition for
   each batch. A batch merges its versions with what is stored of the same
-  orders and stores these orders' new state, which replaces their rows in
-  earlier partitions; other orders are neither shuffled nor written again.
+  orders and stores the new state of those that it changes, which replaces
+  their rows in earlier partitions; other orders are not written again.
   The winner is fixed by change time, so a version arriving after a newer one
   never replaces it.
 * the daily sales mart is kept by differences: a batch adds what its orders
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakelayers.context import RunContext
 from lakelayers.functions import normalize_string
 from lakelayers.operators.dedup import deduplicate_latest, newest_first
-from lakelayers.operators.joins import with_likely_keys
+from lakelayers.operators.joins import null_safe_semi_join, with_likely_keys
 from lakelayers.plans import layers as L
 from lakelayers.sources import schemas as S
 from lakelayers.sources.readers import read_layer
@@ -104,15 +104,18 @@ class OrderState:
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = batch_versions(batch, self.statuses).withColumn("batch_id", F.lit(batch_id).cast("long"))
         earlier = self._read("order_state", STATE).where(F.col("batch_id") < batch_id)
-        # A few orders that the batch lacks come along; they are stored as they were.
+        # Orders that the batch lacks come along, more of them the larger it is. They aren't stored again, nor are those
+        # whose newest version was known before: their earlier row still holds.
         known = with_likely_keys(earlier, batch, "order_id")
-        self._write(deduplicate_latest(known.unionByName(new), ["order_id"], _state_order()), "order_state", batch_id)
+        newest = deduplicate_latest(known.unionByName(new), ["order_id"], _state_order())
+        self._write(newest.where(F.col("batch_id") == batch_id), "order_state", batch_id)
         if self.with_mart:
             self._correct_days(deduplicate_latest(known, ["order_id"], [F.col("batch_id").desc()]), batch_id)
 
     def _correct_days(self, replaced: DataFrame, batch_id: int) -> None:
-        """Store how a batch, whose orders' earlier state is given, changes the sums of each date."""
+        """Store how a batch changes the sums of each date, given the earlier state of its orders, and perhaps of others."""
         now = self._read("order_state", STATE).where(F.col("batch_id") == batch_id)
+        replaced = null_safe_semi_join(replaced, now, "order_id", "order_id")
         key = ["order_date", "customer_id"]
         changes = (_order_sums(now, 1).union(_order_sums(replaced, -1)).groupBy(*key)
                    .agg(*(F.sum(c).cast(t).alias(c) for c, t in SUMS.items())))

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from lakelayers.operators import joins
 from lakelayers.session import new_work_dir
 from lakelayers.sources import schemas as S
 from lakelayers.streaming.state import LateQuarantine, OrderState, StatusCounts
@@ -52,6 +53,19 @@ def test_state_without_a_mart_grows_by_changed_orders(spark, sf0001):
     assert {(r["order_id"], str(r["order_date"])) for r in state.current().collect()} == {(k, "2024-01-05") for k in range(200)}
 
 
+def test_orders_that_share_a_bit_with_changed_ones_are_not_stored_again(spark, sf0001, monkeypatch):
+    """With many orders, the map of a batch's keys fills up and lets others through."""
+    monkeypatch.setattr(joins, "KEY_MAP_BITS", 2)
+    statuses, root = spark.read.parquet(f"{sf0001}/order_statuses.parquet"), new_work_dir(spark, "full-map")
+    state = OrderState(spark, root, statuses, with_mart=True)
+    state.merge_batch(orders(spark, *((k, "2024-01-05", DAY(5), DAY(6)) for k in range(200))), 0)
+    changed = [(k, "2024-01-08", DAY(9), DAY(10)) for k in range(8)]
+    state.merge_batch(orders(spark, *changed, (9, "2024-01-08", DAY(2), DAY(10))), 1)
+    assert spark.read.parquet(f"{root}/order_state").count() == 208
+    sales = {str(r["order_date"]): (r["order_count"], r["customer_count"], float(r["revenue"])) for r in state.daily_sales().collect()}
+    assert sales == {"2024-01-05": (192, 1, 1920.0), "2024-01-08": (8, 1, 80.0)}
+
+
 def test_counts_keep_late_files(spark):
     counts = StatusCounts(spark, new_work_dir(spark, "counts"))
     counts.add_batch(orders(spark, (1, "2024-01-05", DAY(5), DAY(20)), (2, "2024-01-05", DAY(5), DAY(20))), 0)
