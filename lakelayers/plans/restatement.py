@@ -23,6 +23,9 @@ LOG = "landed_day date, order_date date, " + ", ".join(f"{m}_change {t}" for m,
 MART = "order_date date, " + ", ".join(f"{m} {t}" for m, t in MEASURES.items())
 VERSIONS = ("order_id long, updated_at timestamp_ntz, landed_at timestamp_ntz, order_date date, customer_id long, "
             "amount decimal(18,2), status_code string")
+# An order's current version at the end of a day that changed it, the one before, and whether the update that stored it logged that day.
+_VERSION = "struct<" + VERSIONS.removeprefix("order_id long, ") + ">"
+STATES = f"order_id long, landed_day date, now {_VERSION}, before {_VERSION}, is_new boolean"
 
 
 def versions_of(raw_orders: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -48,10 +51,11 @@ def current_by_day(versions: DataFrame) -> DataFrame:
     return states.withColumn("before", F.lag("now").over(so_far)).where(~F.col("now").eqNullSafe(F.col("before")))
 
 
-def daily_changes(versions: DataFrame) -> DataFrame:
-    """How each day's arrivals changed the measures of every order date (null is one too); only rows with a change."""
-    states = current_by_day(versions)
+def daily_changes(states: DataFrame) -> DataFrame:
+    """How each day's arrivals changed the measures of every order date (null is one too), from the orders' states by day.
 
+    Only rows with a change.
+    """
     def share(column: str, sign: int) -> DataFrame:
         v = F.col(column)
         amount = F.coalesce(v["amount"], F.lit(0)) * F.lit(sign)
@@ -62,7 +66,9 @@ def daily_changes(versions: DataFrame) -> DataFrame:
             amount.alias("revenue"), validated.alias("validated_revenue"), cancelled.alias("cancelled_count"))
 
     sums = [F.sum(c).alias(c) for c in ("order_count", "revenue", "validated_revenue", "cancelled_count")]
-    per_customer = share("now", 1).union(share("before", -1)).groupBy("landed_day", "order_date", "customer_id").agg(*sums)
+    # Dealt out once, for the sums by day as well as for the running count.
+    shares = share("now", 1).union(share("before", -1)).repartition("order_date", "customer_id")
+    per_customer = shares.groupBy("landed_day", "order_date", "customer_id").agg(*sums)
     # A customer counts on a date while any of their orders is dated on it.
     orders = F.sum("order_count").over(Window.partitionBy("order_date", "customer_id").orderBy("landed_day"))
     counted = per_customer.withColumn("customer_count", (orders > 0).cast("int") - (orders > F.col("order_count")).cast("int"))
@@ -106,7 +112,7 @@ class RestatementLog:
         arrived = self.spark.read.schema(VERSIONS).parquet(f"{path}/arrived")
 
         # Only customers on dates that an arrived version enters or leaves matter.
-        known = self._parts("versions", VERSIONS)
+        known = self._parts("states", STATES).where("is_new").select("order_id", "now.*")
         place = F.struct("order_date", "customer_id").alias("place")
         changed = known.join(arrived.select("order_id").distinct(), "order_id", "left_semi")
         touched = changed.select(place).union(arrived.select(place)).distinct()
@@ -114,8 +120,10 @@ class RestatementLog:
         relevant = known.join(neighbours, "order_id", "left_semi").union(arrived)
         is_new = lambda day: F.lit(True) if state["until"] is None else day >= F.lit(dt.datetime.fromisoformat(state["until"]).date())
 
-        daily_changes(relevant).where(is_new(F.col("landed_day"))).write.parquet(f"{path}/log")
-        current_by_day(relevant).where(is_new(F.col("landed_day"))).select("order_id", "now.*").write.parquet(f"{path}/versions")
+        # The log and later updates read the states, so they are worked out once.
+        current_by_day(relevant).withColumn("is_new", is_new(F.col("landed_day"))).write.parquet(f"{path}/states")
+        states = self.spark.read.schema(STATES).parquet(f"{path}/states")
+        daily_changes(states).where(is_new(F.col("landed_day"))).write.parquet(f"{path}/log")
         log = self.spark.read.schema(LOG).parquet(f"{path}/log")
         both = log.select("order_date", *(F.col(f"{m}_change").alias(m) for m in MEASURES)).union(self.daily_sales())
         (both.groupBy("order_date").agg(*(F.sum(m).cast(t).alias(m) for m, t in MEASURES.items())).where("order_count > 0")

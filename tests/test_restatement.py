@@ -34,3 +34,12 @@ def test_mart_equals_a_full_build_after_stops(spark, odd, monkeypatch):
         log.update(src.raw_orders(), until)
     assert_same(log.daily_sales().fillna(0, ["revenue"]), odd, f"""SELECT order_date, order_count, customer_count,
         coalesce(revenue, 0) AS revenue, validated_revenue, cancelled_count FROM ({R.GOLD_DAILY_SALES_SQL})""")
+
+
+def test_an_update_works_out_the_states_once(spark, sf0001, monkeypatch):
+    src, calls = Sources(spark, sf0001), []
+    states_of = restatement.current_by_day
+    monkeypatch.setattr(restatement, "current_by_day", lambda versions: calls.append(1) or states_of(versions))
+    log = restatement.RestatementLog(spark, new_work_dir(spark, "test-once"), src.order_statuses())
+    log.update(src.raw_orders(), dt.datetime(2023, 1, 1))
+    assert log.log().count() > 0 and len(calls) == 1
