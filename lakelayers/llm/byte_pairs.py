@@ -18,8 +18,6 @@ from lakelayers.llm.textarrays import with_results
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Matches remembered in a process, and their greatest length.
 REMEMBERED, SHORT = 400_000, 40
-# Characters of the texts that are encoded together; a longer text is encoded alone and whole.
-TOGETHER = 4_000_000
 # Pairs of tokens of which a process remembers whether they fit.
 PAIRS = 1 << 18
 # Above every rank.
@@ -166,16 +164,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], drop: tuple[str, ...] = ())
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     def compute(batch: pa.RecordBatch) -> list:
-        out, texts, size = [], [], 0
-        for x in batch.column("text"):
-            texts.append(x.as_py() or "")
-            size += len(texts[-1])
-            if size > TOGETHER:
-                out += shared.value.encode_all(texts)
-                texts, size = [], 0
-        return [pa.array(out + shared.value.encode_all(texts), pa.binary())]
+        return [pa.array(shared.value.encode_all([x.as_py() or "" for x in batch.column("text")]), pa.binary())]
 
-    return with_results(docs, compute, "ids binary", drop)
+    return with_results(docs, compute, "ids binary", drop, by="text")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], drop: tuple[str, ...] = ()) -> DataFrame:
@@ -189,7 +180,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], drop: tuple[str, ...] =
         find = shared.value.__getitem__
         return [pa.array((b"".join(map(find, np.frombuffer(x.as_buffer() or b"", "<u4").tolist())) for x in batch.column("ids")), pa.binary())]
 
-    return with_results(encoded, compute, "decoded binary", drop)
+    return with_results(encoded, compute, "decoded binary", drop, by="ids")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

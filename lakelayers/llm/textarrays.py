@@ -6,22 +6,38 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Code units handled at a time; a longer text is handled alone and whole.
 CHUNK_UNITS = 1 << 20
 
+# Bytes of a column that are handled at a time where results are as large as what they are made from.
+PART_BYTES = 4_000_000
+
 MULTIPLIER = 0x9E3779B97F4A7C15
 _powers: dict[int, np.ndarray] = {}
 
 
+def parts(batch: pa.RecordBatch, column: str, limit: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of batch in order, in parts with up to limit bytes in a text or binary column; a longer value is alone and whole."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    row = 0
+    while row < len(ends):
+        before = ends[row - 1] if row else 0
+        end = max(row + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        yield batch.slice(row, end - row)
+        row = end
+
+
 def with_results(df: DataFrame, compute: Callable[[pa.RecordBatch], list], ddl: str,
-                 drop: tuple[str, ...] = ()) -> DataFrame:
+                 drop: tuple[str, ...] = (), by: str | None = None) -> DataFrame:
     """df with the columns of ddl, which compute() makes from each Arrow batch.
 
     A column of df with the name of a result (in any case) gives way to it; those in drop are read
-    but not returned.
+    but not returned. With by, a text or binary column, a batch is handled and returned in parts of
+    about PART_BYTES in it, so a worker never holds the results of a whole batch of long texts.
     """
     fields = T.StructType.fromDDL(ddl).fields
     gone = {f.name.lower() for f in fields} | {c.lower() for c in drop}
@@ -29,7 +45,7 @@ def with_results(df: DataFrame, compute: Callable[[pa.RecordBatch], list], ddl:
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in (parts(whole, by) if by else (whole,))):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(n) for n in names] + [pa.array(x) if isinstance(x, np.ndarray) else x for x in compute(batch)],
                 names=names + [f.name for f in fields])

@@ -3,10 +3,12 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from lakelayers.llm import byte_pairs as B
+from lakelayers.llm.textarrays import PART_BYTES, parts, with_results
 
 TEXTS = ["", None, "Hello world's  end\n\n  we'll see", "a" * 3000, " " * 5000 + "x", "été ñandú 日本語 😀 ½ ²", "x\x1cy\x85z　 \t", "1234567 12.5%%% &&&",
          "'re 'r e'll", "ththeren " * 30_000, "\r\n\r\n a", "\x00\x01", "Ωmega Ωmega"]
@@ -55,3 +57,13 @@ def test_appended_bytes_continue(ranks):
 
 def test_empty_table(spark, ranks):
     assert B.encode(spark.createDataFrame([], "doc_id long, text string"), ranks).count() == 0
+
+
+def test_long_texts_are_handled_in_parts(spark):
+    texts = ["a" * 5, None, "b" * (PART_BYTES + 1), "", "é" * (PART_BYTES // 2), "c"]
+    batch = pa.RecordBatch.from_pydict({"k": list(range(len(texts))), "text": texts})
+    assert [p.column("k").to_pylist() for p in parts(batch, "text")] == [[0, 1], [2], [3, 4], [5]]
+
+    docs = spark.range(0, 20, 1, 1).selectExpr("id", f"repeat('a', {PART_BYTES // 4}) AS text")
+    held = with_results(docs, lambda rows: [pa.array([rows.num_rows] * rows.num_rows, pa.int64())], "held long", drop=("text",), by="text")
+    assert sorted(map(tuple, held.collect())) == [(k, 4) for k in range(20)]
