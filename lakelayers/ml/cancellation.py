@@ -24,7 +24,9 @@ from lakelayers.functions import normalize_string, parse_amount, parse_iso_date
 from lakelayers.operators.dedup import deduplicate_latest
 from lakelayers.plans import builds
 from lakelayers.plans import layers as L
+from lakelayers.session import new_work_dir
 from lakelayers.sources.readers import Sources
+from lakelayers.sources.sinks import materialize
 
 # Known status codes, each becoming one indicator feature of the first version.
 STATUS_CODES = ["EN_COURS", "VALIDE", "EXPEDIE", "LIVRE", "ANNULE", "REMBOURSE"]
@@ -97,7 +99,9 @@ def train_and_score(features: DataFrame, labels: DataFrame, train_before: dt.dat
 
     Without an order to learn from, every score is 0.
     """
-    data = features.join(labels, "order_id")
+    # Training reads the rows several times, so they are worked out once and stored.
+    spark = features.sparkSession
+    data = materialize(spark, features.join(labels, "order_id"), "table", "order_features", new_work_dir(spark, "order_features"))
     feats = [c for c in features.columns if c.startswith(FEATURES_PREFIX)]
     train = data.where(F.col("order_date") < F.lit(train_before))
     if train.isEmpty():

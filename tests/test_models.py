@@ -116,3 +116,18 @@ def test_few_distinct_customers_are_segments_of_their_own(spark):
     found = {r["customer_id"]: r["segment"] for r in segments.segment(segments.customer_features(mart)).collect()}
     assert found == {k: 3 - k % 3 for k in range(9)}
     assert segments.segment(segments.customer_features(mart.limit(0))).count() == 0
+
+
+def test_features_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        seen.add(1)
+        return float(x % 3)
+
+    features = spark.range(60).select(F.col("id").alias("order_id"), F.lit(dt.date(2024, 1, 1)).alias("order_date"),
+                                      F.udf(counted, "double")("id").alias("f_x"))
+    labels = spark.range(60).select(F.col("id").alias("order_id"), (F.col("id") % 3 == 0).cast("double").alias("label"))
+    scores = {r["order_id"]: r["score"] for r in cancellation.train_and_score(features, labels, dt.date(2024, 7, 1)).collect()}
+    assert len(scores) == 60 and scores[0] > 0.5 > scores[1]
+    assert seen.value == 60
