@@ -1,11 +1,14 @@
 """The six layer models against expected-result SQL, at sf0.01 and on the odd rows."""
 
+import datetime as dt
+
 import pytest
 
 from lakelayers.context import RunContext
 from lakelayers.plans import builds
 from lakelayers.plans import expected_sql as R
 from lakelayers.plans import layers as L
+from lakelayers.plans import pipeline as P
 from lakelayers.plans.pipeline import Warehouse, refresh_table
 from lakelayers.plans.runs import inputs_landed_before
 from lakelayers.session import new_work_dir
@@ -70,3 +73,17 @@ def test_versions_are_chosen_before_they_are_cleaned(spark, sf0001):
     src = Sources(spark, sf0001)
     plan = L.silver_orders(L.bronze_orders(src.raw_orders(), RunContext()), src.order_statuses())._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join LeftOuter") < plan.index("row_number")
+
+
+def test_versions_are_chosen_only_for_orders_with_several(spark, monkeypatch):
+    day = dt.date(2024, 5, 2)
+    rows = [(k, day, dt.datetime(2024, 5, 3), "VALIDE") for k in range(20)]
+    rows += [(3, dt.date(2024, 6, 1), dt.datetime(2024, 6, 2), "ANNULE"), (4, day, dt.datetime(2024, 6, 2), "ANNULE"), (30, None, None, "VALIDE")]
+    silver = spark.createDataFrame([(*r, r[2], None) for r in rows], "order_id long, order_date date, updated_at timestamp_ntz, "
+                                   "status_code string, _loaded_at timestamp_ntz, amount decimal(18,2)")
+    looked_at, choose = [], L.current_orders
+    monkeypatch.setattr(L, "current_orders", lambda df: looked_at.extend(r["order_id"] for r in df.collect()) or choose(df))
+    found = P.current_orders_in_months(silver, [dt.date(2024, 5, 1)])
+    assert sorted((r["order_id"], r["status_code"]) for r in found.collect()) == [
+        (k, "ANNULE" if k == 4 else "VALIDE") for k in range(20) if k != 3]
+    assert sorted(looked_at) == [3, 3, 4, 4]
