@@ -1,7 +1,7 @@
 """Column functions on small rows built here, including malformed values."""
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
@@ -77,3 +77,12 @@ def test_amount_with_a_final_newline_is_unreadable(spark):
     from lakelayers.functions.casts import parse_amount
     df = spark.createDataFrame([("12.5",), ("12.5\n",)], "t string")
     assert [r[0] is None for r in df.select(parse_amount("t")).collect()] == [False, True]
+
+
+def test_means_of_small_and_large_sums_round_alike(spark):
+    """Sums that fit a long are divided as such, which is many times as fast; larger ones as decimals."""
+    cents = [10 ** 15 - 1, 10 ** 15, 10 ** 15 + 1, -(10 ** 15) + 1, -(10 ** 15) - 1, 5, -5, 0]
+    rows = [(Decimal(c).scaleb(-2), n) for c in cents for n in (1, 2, 3, 10, 7)]
+    df = spark.createDataFrame(rows, "s decimal(28,2), n long").select("s", "n", mean_half_up("s", "n").alias("m"))
+    assert [r["m"] for r in df.collect()] == [(s / n).quantize(Decimal("0.01"), ROUND_HALF_UP) for s, n in rows]
+    assert " div " in df._jdf.queryExecution().optimizedPlan().toString()
