@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakelayers.context import RunContext
 from lakelayers.plans import builds
@@ -12,6 +13,7 @@ from lakelayers.plans import pipeline as P
 from lakelayers.plans.pipeline import Warehouse, refresh_table
 from lakelayers.plans.runs import inputs_landed_before
 from lakelayers.session import new_work_dir
+from lakelayers.sources import schemas as S
 from lakelayers.sources.readers import Sources
 from oracle import assert_same
 
@@ -87,3 +89,27 @@ def test_versions_are_chosen_only_for_orders_with_several(spark, monkeypatch):
     assert sorted((r["order_id"], r["status_code"]) for r in found.collect()) == [
         (k, "ANNULE" if k == 4 else "VALIDE") for k in range(20) if k != 3]
     assert sorted(looked_at) == [3, 3, 4, 4]
+
+
+@pytest.fixture
+def monthly(spark):
+    """A loaded warehouse with one order in each of four months and one undated, all made up."""
+    dates = ["2024-01-05", "2024-02-05", "2024-03-05", "2024-04-05", None]
+    rows = [(k, 7, d, "10.00", "VALIDE", dt.datetime(2024, 5, 1), dt.datetime(2024, 5, 1)) for k, d in enumerate(dates)]
+    inputs = P.Inputs(spark.createDataFrame(rows, S.RAW_ORDERS), spark.createDataFrame([], S.RAW_CUSTOMERS),
+                      spark.createDataFrame([("VALIDE", "Valid", False, 1)], S.ORDER_STATUSES))
+    wh = Warehouse(spark, new_work_dir(spark, "monthly"))
+    for table in ("bronze_orders", "silver_orders", "gold_daily_sales"):
+        refresh_table(wh, table, inputs, RunContext())
+    return wh
+
+
+def test_months_without_rows_are_emptied_and_watched_together(monthly, monkeypatch):
+    watched, observe = [], type(monthly.read("gold_daily_sales")).observe
+    monkeypatch.setattr(type(monthly.read("gold_daily_sales")), "observe", lambda df, o, *m: watched.append(len(m)) or observe(df, o, *m))
+    months = [dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1), None]
+    left = monthly.read("gold_daily_sales").where("month = 2").localCheckpoint()
+    monthly.write("gold_daily_sales", left, dynamic=True, months=months[:1])
+    monthly.write("gold_daily_sales", left, dynamic=True, months=months)
+    assert watched[0] == watched[1]
+    assert sorted(r["month"] for r in monthly.read("gold_daily_sales").collect()) == [2, 4]
