@@ -67,6 +67,7 @@ def _apply_deletions(wh: Warehouse, folder: str, statuses: DataFrame, ctx: RunCo
         return
     table, parts = "silver_orders", S.LAYER_TABLES["silver_orders"][1]
     wh.finish_replacing(table)
+    single = wh.one_version_each(table)
     stored = wh.read(table)
     again = wh.read("bronze_orders").join(changed.join(deleted, "order_id", "left_anti"), "order_id", "left_semi")
     again = L.silver_orders(again, statuses).join(stored, "order_id", "left_anti").select(stored.columns)
@@ -77,6 +78,8 @@ def _apply_deletions(wh: Warehouse, folder: str, statuses: DataFrame, ctx: RunCo
     rest = wh.read(table)
     emptied = rest.join(deleted, "order_id", "left_semi").select(*parts).distinct().collect()
     empty_partitions(rest, wh.path(table), parts, map(tuple, emptied))
+    # Orders only left, or came back with one version, so the marts needn't choose versions again.
+    wh.set_one_version_each(table, single)
     months = months_to_recompute(wh.read("bronze_orders"), changed)
     for mart in ("gold_daily_sales", "gold_customer_monthly"):
         if wh.exists(mart):

@@ -135,3 +135,13 @@ def test_labels_follow_the_lookup(spark, wh):
     assert {r.order_id: r.status_label for r in wh.read("silver_orders").collect()} == {1: "Confirmed", 2: "LIVRE", 3: "perdu ", 4: "livre"}
     assert {r.order_id: r._loaded_at for r in wh.read("silver_orders").collect()} == stamps
     assert corrections.relabel_orders(wh).count() == corrections.relabel_orders(wh, new).count() == 0
+
+
+def test_silver_still_has_one_version_each_after_deletions(spark, wh):
+    """So the marts needn't choose versions among all orders again."""
+    given = inputs(spark, MORE)
+    refresh(spark, given, wh.root, FULL, statistics=False)
+    for listed in ([1, 3, 4], [1, 2, 3, 4]):
+        corrections.sync_deletions(wh, spark.createDataFrame([(k,) for k in listed], "order_id long"), given.order_statuses, FULL).collect()
+        assert wh.one_version_each("silver_orders")
+        assert sorted(r["order_id"] for r in wh.read("silver_orders").collect()) == listed
