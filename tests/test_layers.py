@@ -113,3 +113,17 @@ def test_months_without_rows_are_emptied_and_watched_together(monthly, monkeypat
     monthly.write("gold_daily_sales", left, dynamic=True, months=months)
     assert watched[0] == watched[1]
     assert sorted(r["month"] for r in monthly.read("gold_daily_sales").collect()) == [2, 4]
+
+
+def test_history_is_not_searched_for_months_if_all_have_changes(monthly, monkeypatch):
+    changes = RunContext(full_refresh=False)
+    months = {dt.date(2024, k, 1) for k in (1, 2, 3, 4)} | {None}
+    searched, search = [], P.months_to_recompute
+    monkeypatch.setattr(P, "months_to_recompute", lambda *a: searched.append(1) or search(*a))
+    assert set(P.changed_months(monthly, "gold_daily_sales", changes)) == months and not searched
+    # An order that moves to May was in January before.
+    row = monthly.read("bronze_orders").where("order_id = 0").withColumn("order_date", F.lit(dt.date(2024, 5, 2)))
+    moved = row.withColumn("updated_at", F.lit(dt.datetime(2024, 6, 9)).cast("timestamp_ntz")).withColumn("month", F.lit(6)).withColumn("day", F.lit(9))
+    monthly.write("bronze_orders", moved.localCheckpoint(), dynamic=True)
+    monthly.set_marks("gold_daily_sales", {"silver_orders": dt.datetime(2024, 6, 9)})
+    assert sorted(P.changed_months(monthly, "gold_daily_sales", changes)) == [dt.date(2024, 1, 1), dt.date(2024, 5, 1)] and searched
